@@ -75,7 +75,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def is_late(loaded_at: Column | str = "loaded_at", month: Column | str = "mes_competencia") -> Column:
+def utc_month(timestamp: Column | str) -> Column:
+    """The UTC month of an instant."""
+    return F.substring(utc_date(timestamp).cast("string"), 1, 7)
+
+
+def is_late() -> Column:
     """Whether a record was loaded after the end of its month. A record without a month is not late."""
-    load_month = F.substring(utc_date(loaded_at).cast("string"), 1, 7)
-    return F.coalesce(load_month > as_column(month), F.lit(False))
+    return F.coalesce(utc_month("loaded_at") > F.col("mes_competencia"), F.lit(False))

@@ -33,13 +33,13 @@ def strip(value: Column | str) -> Column:
 def clean_value(value: Column | str) -> Column:
     """Remove every double quote, then outer white space. An empty result is null.
 
-    Nearly all values hold no quote and start and end with a visible ASCII character. Passing those
-    through untouched makes cleaning several times cheaper.
+    Nearly all values hold no quote and start and end with a visible ASCII character, and pass through
+    untouched. The expression is also kept to few nodes on purpose: Spark copies it into every filter on
+    the column, and the JVM does not compile generated methods beyond 8,000 bytes.
     """
     text = as_column(value)
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    already_clean = text.between("!", "~") & last_byte.between(b"!", b"~") & ~text.contains('"')
-    return F.when(already_clean, text).otherwise(strip(F.replace(text, F.lit('"'))))
+    already_clean, has_content = text.rlike(r'\A[!#-~][^"]*+(?<=[!-~])\z'), text.rlike(r'(?U)[^\s"]')
+    return F.when(already_clean, text).when(has_content, F.btrim(F.replace(text, F.lit('"')), F.lit(WHITE_SPACE)))
 
 
 def zero_fill(value: Column | str, width: int) -> Column:

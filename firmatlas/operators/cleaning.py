@@ -52,7 +52,7 @@ def period_from_path(df: DataFrame, path_column: str) -> DataFrame:
     return df.withColumn("mes_competencia", month_from_path(path_column))
 
 
-def clean_records(records: DataFrame, path_column: str = "source_path") -> DataFrame:
+def clean_records(records: DataFrame, path_column: str = "source_path", already_clean: Sequence[str] = ()) -> DataFrame:
     """Clean whichever registry fields the records have, and add their month. Other columns stay as they are."""
-    fields = [name for name in records.columns if name in REGISTRY_FIELDS]
+    fields = [name for name in records.columns if name in REGISTRY_FIELDS and name not in already_clean]
     return period_from_path(normalize_keys(clean_text(records, fields)), path_column)

@@ -65,9 +65,10 @@ def audit_extracts(lines: DataFrame, rules: Rules = DEFAULT_RULES, min_rows: int
     """Seven checks per file. ``observed`` counts faults, except for volume, where it counts rows."""
     format_faults = (~F.col("has_bom")).cast("int") + (~F.col("delimiter").eqNullSafe(EXPECTED_DELIMITER)).cast("int")
     code_faults, area_faults = map(_data_rows, _type_faults().values())
+    listed = has_listed_activity(rules.activity_codes, F.trim("CNAE_PRINCIPAL"), "CNAE_SECUNDARIO")
     checks = {
         "columns": F.sum(F.array_size(_missing_columns())),
-        "activity": _data_rows(~has_listed_activity(rules.activity_codes, "CNAE_PRINCIPAL", "CNAE_SECUNDARIO")),
+        "activity": _data_rows(~listed),
         "municipality": _data_rows(is_blank(NAME)),
         "official": _data_rows(_lacks_official_data()),
         "structure": F.sum(format_faults),

@@ -31,7 +31,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Groups:
     return aggregate_groups(ends, "node", F.min("lower_end")["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: Groups) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: Groups) -> DataFrame:
     for end in "ab":
         edges = leaders.attach(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("leader", end)
     return edges
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _distinct_edges(edges)
     while remaining:
         passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges, remaining = _distinct_edges(_contract(edges, passes[-1]))
+        edges, remaining = _distinct_edges(_merge_into_leaders(edges, passes[-1]))
 
     labels = edges.toDF("node", "component").limit(0)
     for leaders in reversed(passes):

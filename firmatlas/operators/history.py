@@ -6,15 +6,16 @@ follow therefore hold at most one row per calendar month, however many records a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmatlas.functions.activities import has_listed_activity
 from firmatlas.functions.measures import changed_fields, percent
 from firmatlas.functions.months import month_at, month_index
-from firmatlas.operators.geography import enrich_geography
+from firmatlas.operators.geography import PLACE_KEY, enrich_geography
 from firmatlas.operators.ranking import last_per_key
-from firmatlas.operators.selection import select_silver
+from firmatlas.operators.selection import has_activity, is_selected
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import SITE_KEY
 
@@ -33,25 +34,32 @@ def _follows_previous_month() -> Column:
     return month_index(F.lag(MONTH).over(_timeline())).eqNullSafe(month_index(MONTH) - 1)
 
 
-def dated_site_records(clean: DataFrame) -> DataFrame:
-    """The cleaned records that name both their site and their month."""
+def _dated_site_records(clean: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The records that name both their site and their month, cut to the ``fields`` that have to be shuffled."""
     company, site = map(F.col, SITE_KEY)
-    return clean.where(company.isNotNull() & site.isNotNull() & F.col(MONTH).isNotNull())
+    dated = clean.where(company.isNotNull() & site.isNotNull() & F.col(MONTH).isNotNull())
+    return dated.select(*SITE_KEY, MONTH, *ARRIVAL_ORDER, *fields)
 
 
-def corrected_snapshots(clean: DataFrame) -> DataFrame:
+def corrected_snapshots(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """One record per site and month: the last to arrive, so that corrections replace what they correct."""
-    return last_per_key(dated_site_records(clean), [*SITE_KEY, MONTH], ARRIVAL_ORDER)
+    return last_per_key(_dated_site_records(clean, fields), [*SITE_KEY, MONTH], ARRIVAL_ORDER)
 
 
-def current_records(clean: DataFrame) -> DataFrame:
+def current_records(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """One record per site: the last to arrive for its latest month."""
-    return last_per_key(dated_site_records(clean), SITE_KEY, [MONTH, *ARRIVAL_ORDER])
+    return last_per_key(_dated_site_records(clean, fields), SITE_KEY, [MONTH, *ARRIVAL_ORDER])
+
+
+def current_selected_sites(clean: DataFrame, fields: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sites whose current record passes the business filter."""
+    judged = clean.withColumn("selected", is_selected(rules))
+    return current_records(judged, [*fields, "selected"]).where("selected").drop("selected")
 
 
 def snapshot_changes(clean: DataFrame) -> DataFrame:
     """The sites added, dropped or changed between each month and the one before, if both were delivered."""
-    delivered = dated_site_records(clean).agg(F.collect_set(month_index(MONTH))).scalar()
+    delivered = _dated_site_records(clean).agg(F.collect_set(month_index(MONTH))).scalar()
     index, record = month_index(MONTH), F.struct("record_id", *TRACKED_FIELDS)
     steps = corrected_snapshots(clean).select(
         *SITE_KEY,
@@ -81,12 +89,12 @@ def snapshot_changes(clean: DataFrame) -> DataFrame:
 
 def site_periods(clean: DataFrame) -> DataFrame:
     """Runs of consecutive months in which a site's status, primary activity and place stayed the same."""
-    latest_month = dated_site_records(clean).agg(F.max(month_index(MONTH))).scalar()
+    latest_month = _dated_site_records(clean).agg(F.max(month_index(MONTH))).scalar()
     state = F.struct(*PERIOD_FIELDS)
     continues = _follows_previous_month() & F.lag(state).over(_timeline()).eqNullSafe(state)
     run_start = F.max(F.when(~F.col("continues"), F.col(MONTH))).over(_timeline())
     return (
-        corrected_snapshots(clean)
+        corrected_snapshots(clean, PERIOD_FIELDS)
         .withColumn("continues", continues)
         .withColumn("valid_from", run_start)
         .withColumn("goes_on", F.lead("continues", default=False).over(_timeline()))
@@ -103,11 +111,12 @@ def site_periods(clean: DataFrame) -> DataFrame:
 
 def status_transitions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month, the status that sites with a listed activity a month earlier moved from and to."""
-    pairs = corrected_snapshots(clean).select(
+    judged = clean.withColumn("listed", has_activity(rules))
+    pairs = corrected_snapshots(judged, ["situacao_cadastral", "listed"]).select(
         MONTH,
         F.lag("situacao_cadastral").over(_timeline()).alias("from_status"),
         F.col("situacao_cadastral").alias("to_status"),
-        (_follows_previous_month() & F.lag(has_listed_activity(rules.activity_codes)).over(_timeline())).alias("kept"),
+        (_follows_previous_month() & F.lag("listed").over(_timeline())).alias("kept"),
     )
     counts = pairs.where("kept").groupBy(MONTH, "from_status", "to_status").agg(F.count("*").alias("site_count"))
     from_same_status = F.sum("site_count").over(Window.partitionBy(MONTH, "from_status"))
@@ -116,7 +125,8 @@ def status_transitions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def relocation_flows(clean: DataFrame, crosswalk: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Moves of selected sites between official municipalities. Unresolved or inactive months are passed over."""
-    gold = enrich_geography(select_silver(corrected_snapshots(clean), rules), crosswalk)
+    snapshots = corrected_snapshots(clean.withColumn("selected", is_selected(rules)), [*PLACE_KEY, "selected"])
+    gold = enrich_geography(snapshots.where("selected"), crosswalk)
     located = gold.select(*SITE_KEY, MONTH, F.col("codigo_ibge_7").alias("to_code")).where("to_code IS NOT NULL")
     moves = located.withColumn("from_code", F.lag("to_code").over(_timeline())).where("from_code <> to_code")
     return moves.groupBy("from_code", "to_code").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -27,6 +27,7 @@ from firmatlas.workspace import broadcast_if_small, checkpoint, materialize, obs
 
 TRAIN, TEST, UNKNOWN = "train", "test", "unknown"
 ADDRESS_FIELDS = ("cep", "bairro", "ddd_1", "uf")
+PROFILE_FIELDS = ("situacao_cadastral", "nome_fantasia", "cnae_principal", "cnae_secundario")
 HASHED_FEATURES = 2**16
 KMEANS_STARTS = 3
 KMEANS_ATTEMPTS = 10
@@ -87,12 +88,11 @@ def accuracy() -> Column:
 def score_lookalikes(sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score from 0 to 1 how much each active company resembles those with a listed activity.
 
-    A logistic regression reads the words of the trade name and the unlisted activity codes of the
-    company's first active site. Listed codes are the label, so they are never inputs.
+    A naive Bayes model, which trains in one pass, reads the words of the trade name and the unlisted
+    activity codes of the company's first active site. Listed codes are the label, so never inputs.
     """
-    columns = [*SITE_KEY, "nome_fantasia", "cnae_principal", "cnae_secundario"]
     words = F.regexp_extract_all(F.coalesce(fold_name("nome_fantasia"), F.lit("")), F.lit(r"\p{L}+"), 0)
-    companies = first_per_key(filter_active(sites, rules).select(*columns), ["cnpj_basico"], ["cnpj_ordem"]).select(
+    companies = first_per_key(filter_active(sites, rules), ["cnpj_basico"], ["cnpj_ordem"]).select(
         "cnpj_basico",
         F.when(_is_held_out(), TEST).otherwise(TRAIN).alias("role"),
         has_listed_activity(rules.activity_codes).alias("is_logistics"),
@@ -107,8 +107,7 @@ def score_lookalikes(sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     encoded = hashing.transform(companies).withColumn("label", label.cast("double"))
-    learner = LogisticRegression(regParam=2 / examples, standardization=False, maxIter=30, tol=1e-4)
-    scored = learner.fit(encoded.where(trains)).transform(encoded)
+    scored = NaiveBayes().fit(encoded.where(trains)).transform(encoded)
     return scored.select("cnpj_basico", "role", "is_logistics", vector_to_array("probability")[1].alias("score"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.graphs import connected_components, page_rank
-from firmatlas.operators.history import current_records
-from firmatlas.operators.selection import filter_key_present, is_selected, select_silver
+from firmatlas.operators.history import current_selected_sites
+from firmatlas.operators.selection import filter_key_present, is_selected
 from firmatlas.operators.skew import aggregate_groups
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import SITE_KEY
@@ -58,7 +58,7 @@ def contact_groups(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def branch_links(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One link per current selected branch, from its municipality to that of its head office, if they differ."""
     kind, place = F.col("matriz_filial"), F.col("cod_mun_rfb")
-    sites = select_silver(current_records(clean), rules).where(place.isNotNull())
+    sites = current_selected_sites(clean, ["matriz_filial", "cod_mun_rfb"], rules).where(place.isNotNull())
     sites = materialize(sites.select(*SITE_KEY, kind, place), "current_sites")
     head = F.min_by(place, F.when(kind == HEAD_OFFICE, F.col("cnpj_ordem")))
     branches = aggregate_groups(sites, "cnpj_basico", head.alias("target")).attach(sites.where(kind == BRANCH))

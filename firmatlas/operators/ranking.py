@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import as_column
 from firmatlas.operators.skew import salt
+from firmatlas.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -70,6 +71,17 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> D
     return ranked(df, *keys)
 
 
+def with_total_before(df: DataFrame, order: Sequence[str], value: Column | str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows. Only one subtotal per partition meets in a single task."""
+    ranges = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranges.groupBy("_range").agg(F.sum(value).alias("_subtotal"))
+    starts = subtotals.select("_range", F.sum("_subtotal").over(earlier.orderBy("_range")).alias("_start"))
+    within = ranges.withColumn(name, F.sum(value).over(earlier.partitionBy("_range").orderBy(*order)))
+    before = F.coalesce("_start", F.lit(0)) + F.coalesce(name, F.lit(0))
+    return within.join(starts, "_range").select(*df.columns, before.alias(name))
+
+
 def head_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The first and last ``n`` rows by a key, as ``side`` head and tail, each side numbered in key order."""
     sides = {"head": F.asc_nulls_last(key), "tail": F.desc_nulls_first(key)}

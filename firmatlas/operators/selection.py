@@ -26,9 +26,14 @@ def has_key() -> Column:
     return F.col("cnpj_basico").isNotNull()
 
 
+def has_activity(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a cleaned record has a listed activity, by the chosen rule. Never null."""
+    return (has_bounded_activity if rules.comma_bounded else has_listed_activity)(rules.activity_codes)
+
+
 def is_selected(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a cleaned record belongs in Silver. Never null."""
-    return is_active(rules) & has_key() & has_listed_activity(rules.activity_codes)
+    return is_active(rules) & has_key() & has_activity(rules)
 
 
 def rejection_reason(rules: Rules = DEFAULT_RULES) -> Column:
@@ -36,7 +41,7 @@ def rejection_reason(rules: Rules = DEFAULT_RULES) -> Column:
     return (
         F.when(~is_active(rules), INACTIVE)
         .when(~has_key(), MISSING_KEY)
-        .when(~has_listed_activity(rules.activity_codes), UNLISTED_ACTIVITY)
+        .when(~has_activity(rules), UNLISTED_ACTIVITY)
     )
 
 
@@ -67,7 +72,8 @@ def active_records(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def select_silver(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Apply the whole business filter to cleaned records."""
-    return filter_codes_tokens(active_records(clean, rules), rules)
+    filter_codes = filter_codes_regex if rules.comma_bounded else filter_codes_tokens
+    return filter_codes(active_records(clean, rules), rules)
 
 
 def warn_nothing_kept(rules: Rules) -> None:

@@ -8,9 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.activities import secondary_tokens
 from firmatlas.functions.text import is_digits
-from firmatlas.rules import DEFAULT_RULES, Rules
 
 # 2^15 registers take 16 KiB and give a standard error of 0.6%.
 HLL_LOG_REGISTERS = 15
@@ -19,9 +17,6 @@ HLL_LOG_REGISTERS = 15
 QUANTILE_ACCURACY = 1000
 EARLIEST_OPENING = date(1900, 1, 1)
 
-# With this many counters a frequency is off by less than 0.05% of all occurrences.
-TRACKED_TOKENS = 6000
-
 
 def sketch_companies(active: DataFrame) -> DataFrame:
     """Per state and month, the exact ``row_count`` and a HyperLogLog ``sketch`` of the companies."""
@@ -49,16 +44,3 @@ def age_quantiles(sites: DataFrame, as_of: date, percentiles: Sequence[int] = (2
     states = ages.groupBy("uf").agg(F.count("*").alias("site_count"), quantiles.alias("age_days"))
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "age_days")
     return states.select("uf", "site_count", F.inline(pairs)).select("uf", "percentile", "site_count", "age_days")
-
-
-def frequent_activities(clean: DataFrame, min_share: float = 0.0045, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The secondary activities that make up an estimated ``min_share`` of all secondary tokens."""
-    tokens = clean.select(F.explode(secondary_tokens()).alias("token"))
-    possible = int(1 / min_share) + 1
-    leaders = F.call_function("approx_top_k", "token", F.lit(possible), F.lit(max(TRACKED_TOKENS, possible)))
-    return (
-        tokens.agg(F.count("*").alias("occurrences"), leaders.alias("leaders"))
-        .select("occurrences", F.inline("leaders").alias("activity_code", "approx_count"))
-        .where(F.col("approx_count") >= F.col("occurrences") * min_share)
-        .select("activity_code", "approx_count", F.col("activity_code").isin(*rules.activity_codes).alias("is_listed"))
-    )

@@ -55,6 +55,24 @@ def suggest_exceptions(problems: DataFrame, official: DataFrame, prefix: int = 8
     return exact.unionByName(fuzzy).select(*PROBLEM, "match_kind", *SUGGESTION)
 
 
+def _with_leading_words(df: DataFrame, name: str) -> DataFrame:
+    """A row for each run of words that starts the name, as ``leading``; the whole name is one of them."""
+    word_count = F.size(F.split(name, " "))
+    counted = df.withColumn("leading", F.explode(F.sequence(F.lit(1), F.greatest(word_count, F.lit(1)))))
+    return counted.withColumn("leading", F.array_join(F.slice(F.split(name, " "), 1, F.col("leading")), " "))
+
+
+def suggest_by_leading_words(problems: DataFrame, official: DataFrame) -> DataFrame:
+    """The municipalities of a problem's state whose name is the problem's with last words added or left off."""
+    names = normalize_official(official).select(F.col("uf_ibge").alias("uf"), "folded_name", "cd_mun", "nm_mun")
+    whole_problems = problems.withColumn("leading", F.col("registry_name"))
+    whole_names = names.withColumn("leading", F.col("folded_name"))
+    shorter = _with_leading_words(problems, "registry_name").join(whole_names, ["uf", "leading"])
+    longer = whole_problems.join(_with_leading_words(names, "folded_name"), ["uf", "leading"])
+    distance = F.levenshtein("registry_name", "folded_name").alias("distance")
+    return shorter.unionByName(longer).select(*problems.columns, "cd_mun", "nm_mun", distance).distinct()
+
+
 def _distances_within(problems: DataFrame, names: DataFrame, reach: Column) -> DataFrame:
     """Measure each problem against the names of its state whose length is within ``reach`` of its own."""
     own = F.length("registry_name")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.functions.activities import all_activities, code_array, has_listed_activity
+from firmatlas.functions.activities import all_activities, code_array, has_listed_activity, secondary_tokens
 from firmatlas.functions.codes import official_code_text
 from firmatlas.functions.measures import percent, total
 from firmatlas.operators.geography import normalize_official
@@ -127,6 +127,18 @@ def company_footprint(gold: DataFrame) -> DataFrame:
     )
 
 
+def frequent_activities(clean: DataFrame, min_pct: float = 0.5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The secondary activities that make up at least ``min_pct`` of all secondary tokens.
+
+    There are few different codes, so partial counts shuffle less than a frequent-items sketch would.
+    """
+    code = F.col("activity_code")
+    tokens = clean.select(F.explode(secondary_tokens()).alias("activity_code"))
+    counts = checkpoint(tokens.groupBy(code).agg(F.count("*").alias("occurrences")))
+    frequent = counts.where(percent("occurrences", counts.agg(F.sum("occurrences")).scalar()) >= min_pct)
+    return frequent.withColumn("is_listed", code.isin(*rules.activity_codes))
+
+
 def activity_cooccurrence(active: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many companies have each listed code together with each other code, and the lift of that pair.
 

@@ -1,20 +1,24 @@
-"""From zipped dumps to a stored Silver table."""
+"""From zipped dumps to stored tables."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.operators.cleaning import clean_records
+from firmatlas import storage
+from firmatlas.operators.cleaning import clean_records, clean_text
 from firmatlas.operators.selection import has_key, is_active, select_silver, warn_nothing_kept
 from firmatlas.rules import DEFAULT_RULES, Rules
-from firmatlas.schemas import SELECTION_FIELDS
+from firmatlas.schemas import RECORD_SCHEMA, SELECTION_FIELDS
 from firmatlas.sinks.tables import write_parquet
-from firmatlas.sources.archives import LOADED, REGISTRY_DUMP, ArchiveScan, DumpFormat, discover_archives
+from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, discover_archives
+from firmatlas.sources.tables import read_parquet
+from firmatlas.sources.zip_members import LOADED, DumpFormat
 from firmatlas.workspace import materialize, observed
 
 log = logging.getLogger(__name__)
@@ -40,12 +44,15 @@ def ingest_archives(
     not even after an executor is lost.
     """
     scan = ArchiveScan(archives, dump)
-    clean, read = observed(
-        clean_records(scan.records([*SELECTION_FIELDS, *extra_fields]), "file_path"),
+    # Filters are not pushed below a count. So only what it needs is cleaned for all records, the rest after it.
+    counted_fields = ["situacao_cadastral", "cnpj_basico"]
+    records, read = observed(
+        clean_text(scan.records([*SELECTION_FIELDS, *extra_fields]), counted_fields),
         bronze=F.count("*"),
         active=F.count_if(is_active(rules)),
         keyed=F.count_if(is_active(rules) & has_key()),
     )
+    clean = clean_records(records, "file_path", already_clean=counted_fields)
     silver, kept = observed(select_silver(clean, rules), silver=F.count("*"))
     silver = materialize(silver.drop("situacao_cadastral"), "silver")
     stage_counts = {**read.get, **kept.get}
@@ -55,6 +62,31 @@ def ingest_archives(
     return Ingested(silver, scan.skipped(), stage_counts)
 
 
+def load_records(
+    spark: SparkSession,
+    raw_root: str,
+    table_path: str,
+    loaded_at: datetime | None = None,
+    dump: DumpFormat = REGISTRY_DUMP,
+) -> DataFrame:
+    """Add the archives that a Bronze table does not hold yet to it, uncleaned, and return the whole table.
+
+    The histories, models and streams read this table. Each load joins it as one ``load=N`` folder once
+    it is complete, so running again, also after a stop, neither repeats nor loses an archive.
+    """
+    loads = [name for name in storage.children(spark, table_path) if name.startswith("load=")]
+    stored = read_parquet(spark, storage.create_folder(spark, table_path), RECORD_SCHEMA)
+    loaded_paths = stored.select(F.col("source_path").alias("file_path")).distinct()
+    scan = ArchiveScan(discover_archives(spark, raw_root).join(loaded_paths, "file_path", "left_anti"), dump)
+    records = scan.identified_records(after_id=stored.agg(F.max("record_id")).first()[0] or 0).withColumns(
+        {"source_path": F.col("file_path"), "loaded_at": F.lit(loaded_at or datetime.now(timezone.utc))}
+    )
+    incoming = storage.incoming_path(table_path)
+    records.select(*RECORD_SCHEMA.names).write.parquet(incoming)
+    storage.move(spark, incoming, f"{table_path}/load={len(loads) + 1}")
+    return read_parquet(spark, table_path, RECORD_SCHEMA).select(*RECORD_SCHEMA.names)
+
+
 def report_archives(spark: SparkSession, raw_root: str, output: str, dump: DumpFormat = REGISTRY_DUMP) -> DataFrame:
     """Write ``members``, the fate of every archive member, and ``skipped``, those that give no records."""
     members = write_parquet(ArchiveScan(discover_archives(spark, raw_root), dump).report(), f"{output}/members")

@@ -27,7 +27,8 @@ from firmatlas.plans.ingest import Ingested, ingest_archives
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import ARCHIVE_ORIGIN
 from firmatlas.sinks.tables import Delivery, write_months, write_parquet, write_reports, write_with_fallback
-from firmatlas.sources.archives import REGISTRY_DUMP, DumpFormat, discover_archives
+from firmatlas.sources.archives import REGISTRY_DUMP, discover_archives
+from firmatlas.sources.zip_members import DumpFormat
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from firmatlas.functions.codes import official_code, official_code_text, registr
 from firmatlas.operators.diagnosis import unresolved_places
 from firmatlas.operators.geography import PLACE_KEY, Geography, enrich_geography, is_abroad
 from firmatlas.operators.ranking import first_per_key
-from firmatlas.operators.suggestions import nearest_names
+from firmatlas.operators.suggestions import nearest_names, suggest_by_leading_words
 from firmatlas.rules import ABROAD_CODE
 from firmatlas.schemas import EXCEPTION_SCHEMA
 from firmatlas.sinks.tables import write_reports
@@ -36,26 +36,36 @@ class Repair(NamedTuple):
 
 
 def propose_matches(places: DataFrame, geography: Geography) -> DataFrame:
-    """Up to three unclaimed official municipalities for each code of which no row resolves.
+    """Unclaimed official municipalities for each code of which no row resolves.
 
-    An exception overrides a code's name match in every state, so a code that already resolves
-    somewhere gets no proposal. ``lead`` is how much closer a candidate is than the next one.
+    ``match_kind`` is ``spelling`` for the three nearest names and ``words`` for names that only add or
+    leave off last words. A candidate is ``unrivalled`` if no other of its kind is as good. An exception
+    overrides a code's name match in every state, so a code that resolves somewhere gets no proposal.
     """
     crosswalk, coded = geography.crosswalk, F.col("codigo_ibge_7").isNotNull()
     resolving = enrich_geography(places, crosswalk).where(coded).select("cod_mun_rfb")
     problems = unresolved_places(places, crosswalk).where(~is_abroad() & (F.col("cod_mun_rfb") != ABROAD_CODE))
+    problems = checkpoint(problems.join(resolving, "cod_mun_rfb", "left_anti"))
     claimed = crosswalk.where(coded).select(official_code_text("codigo_ibge_7").alias("cd_mun"))
-    unclaimed = geography.official.where(official_code("cd_mun").isNotNull()).join(claimed, "cd_mun", "left_anti")
-    candidates = nearest_names(problems.join(resolving, "cod_mun_rfb", "left_anti"), unclaimed)
-    next_distance = F.lead("distance").over(Window.partitionBy(*PLACE_KEY).orderBy("position"))
-    return candidates.withColumn("lead", next_distance - F.col("distance"))
+    usable = geography.official.where(official_code("cd_mun").isNotNull())
+    unclaimed = checkpoint(usable.join(claimed, "cd_mun", "left_anti"))
+
+    place = Window.partitionBy(*PLACE_KEY)
+    kinds = {
+        "spelling": (nearest_names(problems, unclaimed).drop("position"), place.orderBy("distance")),
+        "words": (suggest_by_leading_words(problems, unclaimed), place),
+    }
+    by_spelling, by_words = (
+        candidates.withColumns({"match_kind": F.lit(kind), "unrivalled": F.count("*").over(rivals) == 1})
+        for kind, (candidates, rivals) in kinds.items()
+    )
+    return by_spelling.unionByName(by_words)
 
 
-def approve_close_spellings(max_changed_share: float = 0.25) -> Approval:
-    """Accept a candidate that is closer than all others and differs in at most that share of the name."""
+def approve_clear_matches(max_changed_share: float = 0.2) -> Approval:
+    """Accept an unrivalled candidate that differs only in last words, or in at most that share of the letters."""
     close = F.col("distance") <= F.length("registry_name") * max_changed_share
-    unrivalled = (F.col("position") == 1) & ~F.col("lead").eqNullSafe(0)
-    return lambda proposals: proposals.where(close & unrivalled)
+    return lambda proposals: proposals.where(F.col("unrivalled") & (close | (F.col("match_kind") == "words")))
 
 
 def approve_listed(decisions: DataFrame) -> Approval:

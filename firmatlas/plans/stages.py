@@ -27,9 +27,8 @@ log = logging.getLogger(__name__)
 
 def store_gold(silver: DataFrame, crosswalk: DataFrame, path: str) -> DataFrame:
     """Enrich and store Silver. Rows abroad are logged as expected, other rows without a code as a warning."""
-    gold, seen = observed(
-        enrich_geography(silver, crosswalk), rows=F.count("*"), abroad=F.count_if(is_abroad()), gaps=F.count_if(is_gap())
-    )
+    gold = enrich_geography(silver, crosswalk)
+    gold, seen = observed(gold, rows=F.count("*"), abroad=F.count_if(is_abroad()), gaps=F.count_if(is_gap()))
     stored = write_parquet(gold, path)
     log.info("stored %(rows)d enriched rows, %(abroad)d of them abroad", seen.get)
     if seen.get["gaps"]:

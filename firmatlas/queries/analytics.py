@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.operators import models, networks, sketches
-from firmatlas.operators.history import current_records
-from firmatlas.operators.selection import active_records, select_silver
+from firmatlas.operators.history import current_records, current_selected_sites
+from firmatlas.operators.selection import active_records
+from firmatlas.operators.summaries import frequent_activities
 from firmatlas.queries.warehouse import YEAR, Warehouse
 from firmatlas.sinks.tables import write_parquet
 from firmatlas.workspace import observed, scratch_folder
@@ -25,13 +26,13 @@ def approx_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated age distribution of active logistics sites per state, at the end of the year."""
-    sites = select_silver(current_records(Warehouse(spark, data_dir).clean("data_inicio")))
+    sites = current_selected_sites(Warehouse(spark, data_dir).clean("data_inicio"), ["uf", "data_inicio"])
     return sketches.age_quantiles(sites, date(YEAR, 12, 31))
 
 
 def approx_frequent_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent secondary activities in the whole registry, with estimated counts."""
-    return sketches.frequent_activities(Warehouse(spark, data_dir).clean())
+    """The most frequent secondary activities in the whole registry, with their counts, which turn out exact."""
+    return frequent_activities(Warehouse(spark, data_dir).clean()).withColumnRenamed("occurrences", "approx_count")
 
 
 def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def branch_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """A municipality proposed from the address of each site with an unknown code, and of each held-out site."""
     tables = Warehouse(spark, data_dir)
-    sites = current_records(tables.clean(*models.ADDRESS_FIELDS))
+    sites = current_records(tables.clean(*models.ADDRESS_FIELDS), [*models.ADDRESS_FIELDS, "cod_mun_rfb"])
     predictions = models.predict_municipalities(sites, tables.table("municipalities"))
     predictions, seen = observed(predictions, accuracy=models.accuracy())
     stored = write_parquet(predictions, scratch_folder(spark, "predicted_municipalities"))
@@ -57,7 +58,8 @@ def municipality_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistics_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active company scored by its likeness to logistics companies, to find those the code filter misses."""
-    scores = models.score_lookalikes(current_records(Warehouse(spark, data_dir).clean("nome_fantasia")))
+    sites = current_records(Warehouse(spark, data_dir).clean(*models.PROFILE_FIELDS), models.PROFILE_FIELDS)
+    scores = models.score_lookalikes(sites)
     log.info("area under the ROC curve on the held-out companies: %s", models.area_under_roc(scores))
     return scores
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.operators.type_drift import type_drift
-from firmatlas.plans.ingest import report_archives
+from firmatlas.plans.ingest import load_records, report_archives
 from firmatlas.queries.warehouse import Warehouse
 from firmatlas.sources.archives import ArchiveScan, discover_archives
 from firmatlas.workspace import scratch_folder
@@ -21,6 +21,12 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ArchiveScan(discover_archives(spark, Warehouse(spark, data_dir).restore("raw_files"))).records()
 
 
+def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives loaded into a stored table of raw records, with ids that rise in the order of the dumps."""
+    raw_root = Warehouse(spark, data_dir).restore("raw_files")
+    return load_records(spark, raw_root, scratch_folder(spark, "bronze")).drop("loaded_at")
+
+
 def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every archive member, whether it was loaded or skipped, why, and in which encoding."""
     return report_archives(spark, Warehouse(spark, data_dir).restore("raw_files"), scratch_folder(spark, "ingest"))

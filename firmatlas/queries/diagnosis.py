@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from firmatlas.operators import diagnosis
 from firmatlas.operators.suggestions import nearest_names, suggest_exceptions
 from firmatlas.plans.investigation import investigate_unresolved
-from firmatlas.plans.repair import approve_close_spellings, repair_geography
+from firmatlas.plans.repair import approve_clear_matches, repair_geography
 from firmatlas.queries.warehouse import Warehouse
-from firmatlas.workspace import scratch_folder
+from firmatlas.schemas import SILVER_COLUMNS
+from firmatlas.workspace import checkpoint, scratch_folder
 
 
 def unresolved_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,12 @@ def unresolved_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unresolved_cause_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The causes ranked by their unresolved Gold rows, with their share of all Gold rows."""
+    tables = Warehouse(spark, data_dir)
+    return diagnosis.cause_histogram(checkpoint(tables.places()), tables.crosswalk)
+
+
 def unresolved_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by their unresolved Gold rows."""
     tables = Warehouse(spark, data_dir)
@@ -38,6 +45,12 @@ def top_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.top_unmatched_names(tables.places(), tables.crosswalk)
 
 
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Silver row whose municipality code is missing or not in the registry's own list."""
+    tables = Warehouse(spark, data_dir)
+    return diagnosis.orphan_codes(tables.silver().select("record_id", *SILVER_COLUMNS), tables.table("municipalities"))
+
+
 def top_orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most used municipality codes that the registry's own list lacks."""
     tables = Warehouse(spark, data_dir)
@@ -71,6 +84,6 @@ def nearest_official_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewed_repair_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every unresolved code and state once clear near-spellings are accepted as exceptions."""
+    """The fate of every unresolved code and state once the clear matches are accepted as exceptions."""
     tables, output = Warehouse(spark, data_dir), scratch_folder(spark, "repair")
-    return repair_geography(tables.places(), tables.geography, approve_close_spellings(), output).outcome
+    return repair_geography(tables.places(), tables.geography, approve_clear_matches(), output).outcome

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmatlas.functions.months import months_of
+from firmatlas.functions.months import months_of, utc_month
 from firmatlas.operators import dedup, profiling, quality
+from firmatlas.operators.cleaning import period_from_path
+from firmatlas.operators.extract_audit import MIN_ROWS
 from firmatlas.queries.warehouse import PRIOR_YEAR, YEAR, Warehouse, stack
 from firmatlas.sources.tables import describe_table, read_parquet
 from firmatlas.workspace import scratch_folder
@@ -64,6 +67,23 @@ def municipality_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("dataset", {name: profiling.key_profile(tables.table(name)) for name in names})
 
 
+def monthly_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank and short municipality codes in each month's raw records, to find the delivery that lost zeros."""
+    records = period_from_path(Warehouse(spark, data_dir).records(), "source_path")
+    return profiling.key_profile(records, by=["mes_competencia"])
+
+
+def load_month_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each UTC month of loading, whether all records loaded in it belong to that month's dump."""
+    records = Warehouse(spark, data_dir).clean().withColumn("load_month", utc_month("loaded_at"))
+    return profiling.period_purity(records, F.col("load_month"), by=["load_month"])
+
+
+def export_volume_check(spark: SparkSession, data_dir: str, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Whether the older export has enough rows to be a whole delivery."""
+    return quality.check_volume(Warehouse(spark, data_dir).table("prior_export"), min_rows)
+
+
 def monthly_volume_check(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Each month's record count against the median month's, to catch incomplete or doubled deliveries."""
     return quality.check_monthly_volume(Warehouse(spark, data_dir).clean(), year)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmatlas.functions.months import month_name
-from firmatlas.operators.publishing import KEY, compare_releases, conform_export
+from firmatlas.functions.months import month_name, split_month
+from firmatlas.operators.cleaning import union_batches
+from firmatlas.operators.publishing import KEY, compare_releases, conform_export, silver_to_final
 from firmatlas.operators.ranking import head_tail, stratified_sample
 from firmatlas.plans import maintenance
 from firmatlas.plans.release import Release
 from firmatlas.plans.stages import store_samples
 from firmatlas.queries.warehouse import PRIOR_YEAR, YEAR, Warehouse
 from firmatlas.schemas import PUBLISHED_SCHEMA
-from firmatlas.sinks.tables import publish_and_query
+from firmatlas.sinks.tables import publish_and_query, write_months
 from firmatlas.sinks.versioned import VersionedTable
+from firmatlas.sources.tables import read_month_tree
 from firmatlas.workspace import scratch_folder
 
 TRIAL_MONTH = month_name(YEAR, 1)
@@ -54,7 +56,21 @@ def month_replacement(spark: SparkSession, data_dir: str, month: str = RERUN_MON
     tables, root = Warehouse(spark, data_dir), scratch_folder(spark, "months")
     clean = tables.clean()
     maintenance.publish_on_time(clean, tables.crosswalk, root)
-    return maintenance.replace_month(clean, tables.crosswalk, root, month)
+    return maintenance.replace_month(clean, tables.crosswalk, root, month).drop("ano", "mes")
+
+
+def published_month_scan(spark: SparkSession, data_dir: str, month: str = RERUN_MONTH) -> DataFrame:
+    """One month's companies, read from their own folder after all months were stored in year and month folders."""
+    tables, root = Warehouse(spark, data_dir), scratch_folder(spark, "months")
+    write_months(silver_to_final(tables.silver(), tables.crosswalk, per_month=True), root)
+    return read_month_tree(spark, root, PUBLISHED_SCHEMA, *split_month(month))
+
+
+def combined_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last year's and this year's companies as one table under the published schema, for analyses over both."""
+    tables = Warehouse(spark, data_dir)
+    years = [conform_export(tables.table("prior_export"), PRIOR_YEAR), tables.final()]
+    return union_batches(spark, years, PUBLISHED_SCHEMA)
 
 
 def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ WITH counts (rule, violations) AS (
     UNION ALL
     SELECT 'name_present', count(*) FROM judged_export WHERE no_name
     UNION ALL
-    SELECT 'code_format', count(*) FROM judged_export WHERE NOT no_code AND NOT regexp_full_match(codigo_ibge_7, '\d{7}')
+    SELECT 'code_format', count(*) FROM judged_export
+    WHERE NOT no_code AND NOT regexp_full_match(codigo_ibge_7, '\d{7}')
     UNION ALL
     SELECT 'month_valid', count(*) FROM judged_export
     WHERE regexp_full_match(mes_competencia, '2024-(0[1-9]|1[0-2])') IS NOT TRUE

@@ -1,6 +1,7 @@
 -- uses: judged_export
 WITH states AS (
-    SELECT uf, count(*) AS total_rows, count(*) FILTER (no_name) AS blank_names, count(*) FILTER (no_code) AS blank_codes
+    SELECT uf, count(*) AS total_rows,
+           count(*) FILTER (no_name) AS blank_names, count(*) FILTER (no_code) AS blank_codes
     FROM judged_export
     GROUP BY uf
 )

@@ -1,6 +1,7 @@
 -- uses: conform_prior_export, gold_to_final
 WITH pairs AS (
-    SELECT o.cnpj_completo AS old_key, n.cnpj_completo AS new_key, o.codigo_ibge_7 AS old_code, n.codigo_ibge_7 AS new_code,
+    SELECT o.cnpj_completo AS old_key, n.cnpj_completo AS new_key,
+           o.codigo_ibge_7 AS old_code, n.codigo_ibge_7 AS new_code,
            concat_ws(',',
                CASE WHEN o.cnae_principal IS DISTINCT FROM n.cnae_principal THEN 'cnae_principal' END,
                CASE WHEN o.cnae_secundario IS DISTINCT FROM n.cnae_secundario THEN 'cnae_secundario' END,

@@ -1,6 +1,7 @@
 -- uses: gold_to_final, logistics
 WITH held AS (
-    SELECT uf, cnpj_completo, unnest(list_append(string_split(replace(cnae_secundario, ' ', ''), ','), cnae_principal)) AS code
+    SELECT uf, cnpj_completo,
+           unnest(list_append(string_split(replace(cnae_secundario, ' ', ''), ','), cnae_principal)) AS code
     FROM gold_to_final
 )
 SELECT uf,

@@ -1,5 +1,6 @@
 -- uses: snapshots_and_next_month, judged_records
-SELECT n.mes_competencia, o.situacao_cadastral AS from_status, n.situacao_cadastral AS to_status, count(*) AS site_count,
+SELECT n.mes_competencia, o.situacao_cadastral AS from_status, n.situacao_cadastral AS to_status,
+       count(*) AS site_count,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY n.mes_competencia, o.situacao_cadastral) AS share_pct
 FROM snapshots_and_next_month o
 JOIN snapshots_and_next_month n

@@ -1,6 +1,7 @@
 -- uses: summary_tables, gold_to_final
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY summary ORDER BY group_value IS NULL, company_count DESC, group_value) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY summary ORDER BY group_value IS NULL, company_count DESC, group_value) AS n
     FROM summary_tables
     WHERE summary <> 'overall'
 )

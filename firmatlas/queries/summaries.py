@@ -50,4 +50,4 @@ def activity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logistics company's reach in sites, states, municipalities and months, which deduplication hides."""
-    return summaries.company_footprint(Warehouse(spark, data_dir).gold("cnpj_ordem"))
+    return summaries.company_footprint(Warehouse(spark, data_dir).gold())

@@ -50,7 +50,8 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table, under its declared schema."""
-        return read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
+        schema = TABLE_SCHEMAS[name]
+        return read_parquet(self.spark, self.path(name), schema).selectExpr(*schema.names)
 
     def restore(self, name: str) -> str:
         """Lay a table of files out as a folder tree, and return its root."""

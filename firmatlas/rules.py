@@ -21,10 +21,15 @@ ACTIVITY_GROUP_DIGITS = 4
 
 @dataclass(frozen=True)
 class Rules:
-    """Which establishments to keep. The defaults select active logistics operators."""
+    """Which establishments to keep. The defaults select active logistics operators.
+
+    ``comma_bounded`` demands that a code stands directly between commas, which misses one after ``", "``.
+    By default spaces in the list of secondary activities do not matter.
+    """
 
     active_status: str = "02"
     activity_codes: tuple[str, ...] = LOGISTICS_CODES
+    comma_bounded: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.activity_codes, str) or not self.activity_codes:

@@ -47,9 +47,12 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{step[0]}" for step in steps))
 
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:010d}_{kind}"
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        storage.replace_folder(self.spark, f"{self.path}/{version:010d}_{kind}", writer.parquet)
+        storage.replace_folder(self.spark, self._folder(version, kind), writer.parquet)
 
     def version(self) -> int:
         """The number of the last complete step, or -1 for a table that has none."""
@@ -60,7 +63,11 @@ class VersionedTable:
         """The table as of its last complete step."""
         steps = self._current_steps()
         rows = self._rows_of(steps)
-        return self.combine(rows) if self.combine and len(steps) > 1 else rows
+        return self.combine(rows).select(*self.schema.names) if self.combine and len(steps) > 1 else rows
+
+    def added_by(self, version: int) -> DataFrame:
+        """The rows that one step added to a table without ``combine``."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(version, ADDED))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from :meth:`read`."""

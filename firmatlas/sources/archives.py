@@ -7,80 +7,31 @@ A scan has three steps, each spread over the cluster:
    taken back once emitted, so this is what lets a damaged archive be skipped as a whole.
 3. Stream the accepted members again and emit only the fields that were asked for.
 
-Members of one archive go to different tasks. A compressed member cannot be entered in the middle,
-so one task streams it, a block at a time.
+A compressed member cannot be entered in the middle. One that is larger than a core's share of the
+whole scan is therefore only unpacked by its task, into stored blocks, which all tasks then parse.
 """
 
 from __future__ import annotations
 
-import codecs
-import itertools
-import lzma
-import struct
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType
 
 from firmatlas.functions.measures import total
 from firmatlas.functions.months import month_from_path, month_number, year_of
-from firmatlas.schemas import ARCHIVE_ORIGIN, REGISTRY_FIELDS, text_schema
-from firmatlas.sources.delimited import BLOCK_BYTES, first_record, parse_records, record_blocks
-from firmatlas.sources.files import FileAccess, list_files, rows_of, spread_over_tasks
-from firmatlas.workspace import broadcast_if_small, checkpoint
-
-LOADED, EMPTY, NARROW, UNDECODABLE = "loaded", "empty", "narrow", "undecodable"
-DAMAGED, NO_MEMBERS = "damaged", "no_members"
-
-MEMBER_SCHEMA = text_schema(
-    *("root", "file_path", "member_no", "member_name", "size_bytes", "status", "encoding", "field_count"),
-    member_no=IntegerType(),
-    size_bytes=LongType(),
-    field_count=IntegerType(),
-)
-MEMBER_ARROW_SCHEMA = to_arrow_schema(MEMBER_SCHEMA)
-REPORT_COLUMNS = ("file_path", "member_no", "member_name", "status", "encoding", "field_count")
-
-# What unpacking raises for bad content: wrong structure or checksum, a cut or corrupt stream, an
-# unknown method or a password. Failures of the storage are none of these.
-BAD_CONTENT = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-# Deflate cannot expand data further than this. It keeps a corrupt size from distorting the task count.
-HIGHEST_COMPRESSION_RATIO = 1032
-
-
-@dataclass(frozen=True)
-class DumpFormat:
-    """How the members of a dump are written.
-
-    Each member is read in the first of ``encodings`` in which it is wholly valid. ISO-8859-1 accepts
-    any bytes, so it comes last. A member whose first record has fewer fields than ``layout`` is skipped.
-    """
-
-    layout: tuple[str, ...] = REGISTRY_FIELDS
-    delimiter: str = ";"
-    encodings: tuple[str, ...] = ("UTF-8", "ISO-8859-1")
-    block_bytes: int = BLOCK_BYTES
-
+from firmatlas.operators.ranking import with_total_before
+from firmatlas.schemas import ARCHIVE_ORIGIN, text_schema
+from firmatlas.sources import zip_members
+from firmatlas.sources.files import list_files, spread_over_tasks
+from firmatlas.sources.zip_members import BLOCK_SCHEMA, DAMAGED, LOADED, MEMBER_KEY, MEMBER_SCHEMA, NARROW, DumpFormat
+from firmatlas.workspace import broadcast_if_small, checkpoint, materialize, observed, run_together
 
 REGISTRY_DUMP = DumpFormat()
+REPORT_COLUMNS = (*MEMBER_KEY, "member_name", "status", "encoding", "field_count")
+BLOCKS_PER_FILE = 8
 
 
 def discover_archives(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
@@ -97,104 +48,35 @@ def discover_archives(spark: SparkSession, root: str, year: int | None = None, m
     return archives
 
 
-def _members_of(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-
-
-def _read_directory(access: FileAccess, file: dict) -> list[dict]:
-    with access.open(file["root"], file["file_path"]) as stream:
-        try:
-            entries = _members_of(zipfile.ZipFile(stream))
-        except BAD_CONTENT:
-            return [file | {"member_no": 0, "status": DAMAGED, "field_count": 0}]
-    largest = file["size_bytes"] * HIGHEST_COMPRESSION_RATIO
-    members = [
-        file | {"member_no": number, "member_name": entry.filename, "size_bytes": min(entry.file_size, largest)}
-        for number, entry in enumerate(entries, start=1)
-    ]
-    return members or [file | {"member_no": 0, "status": NO_MEMBERS, "field_count": 0}]
-
-
-def _read_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    access = FileAccess()
-    for batch in batches:
-        members = [member for file in batch.to_pylist() for member in _read_directory(access, file)]
-        yield pa.RecordBatch.from_pylist(members, MEMBER_ARROW_SCHEMA)
-
-
-def _opened(members: Iterator[dict]) -> Iterator[tuple[dict, zipfile.ZipFile, zipfile.ZipInfo]]:
-    """Pair member rows with their archive, which is opened once for neighbouring rows."""
-    access = FileAccess()
-    for location, group in itertools.groupby(members, lambda member: (member["root"], member["file_path"])):
-        with access.open(*location) as stream, zipfile.ZipFile(stream) as archive:
-            entries = _members_of(archive)
-            for member in group:
-                yield member, archive, entries[member["member_no"] - 1]
-
-
-def _is_utf8(encoding: str) -> bool:
-    return codecs.lookup(encoding).name == "utf-8"
-
-
-def _utf8_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, encoding: str, block_bytes: int) -> Iterator[bytes]:
-    """A member as blocks of whole records in UTF-8. Bad bytes raise, and so does a bad checksum at the end."""
-    with archive.open(entry) as stream:
-        if _is_utf8(encoding) and stream.peek(3).startswith(codecs.BOM_UTF8):
-            stream.read(3)
-        for block in record_blocks(stream, block_bytes):
-            text = block.decode(encoding)
-            yield block if _is_utf8(encoding) else text.encode()
-
-
-def _inspect(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, dump: DumpFormat) -> dict:
-    for encoding in dump.encodings:
-        fields: list[str] = []
-        try:
-            for block in _utf8_blocks(archive, entry, encoding, dump.block_bytes):
-                fields = fields or first_record(block, dump.delimiter)
-        except UnicodeDecodeError:
-            continue
-        except BAD_CONTENT:
-            return {"status": DAMAGED, "field_count": 0}
-        status = EMPTY if not fields else NARROW if len(fields) < len(dump.layout) else LOADED
-        return {"status": status, "encoding": encoding, "field_count": len(fields)}
-    return {"status": UNDECODABLE, "field_count": 0}
-
-
-def _inspect_members(batches: Iterator[pa.RecordBatch], dump: DumpFormat) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.to_pylist()
-        for member, archive, entry in _opened(row for row in rows if row["status"] is None):
-            member.update(_inspect(archive, entry, dump))
-        yield pa.RecordBatch.from_pylist(rows, MEMBER_ARROW_SCHEMA)
-
-
-def _read_members(
-    batches: Iterator[pa.RecordBatch], dump: DumpFormat, fields: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    positions = {name: dump.layout.index(name) for name in fields}
-    for member, archive, entry in _opened(rows_of(batches)):
-        blocks = _utf8_blocks(archive, entry, member["encoding"], dump.block_bytes)
-        for table in parse_records(blocks, dump.delimiter, member["field_count"], positions):
-            table = table.add_column(0, "member_no", pa.repeat(pa.scalar(member["member_no"], pa.int32()), len(table)))
-            yield from table.add_column(0, "file_path", pa.repeat(member["file_path"], len(table))).to_batches()
-
-
 class ArchiveScan:
-    """The verified content of a set of archives, as listed by :func:`discover_archives`.
+    """The verified content of archives below one root, as listed by :func:`discover_archives`.
 
     Creating a scan checks every member once. Records and reports can then be read any number of times.
     """
 
     def __init__(self, archives: DataFrame, dump: DumpFormat = REGISTRY_DUMP) -> None:
-        self.dump = dump
-        files = archives.select("root", "file_path", "size_bytes")
-        files = files.repartition(archives.sparkSession.sparkContext.defaultParallelism)
-        members = spread_over_tasks(files.mapInArrow(_read_directories, MEMBER_SCHEMA))
-        members = members.sortWithinPartitions("root", "file_path", "member_no")
-        inspected = checkpoint(members.mapInArrow(partial(_inspect_members, dump=dump), MEMBER_SCHEMA))
-        self._damaged = inspected.where(F.col("status") == DAMAGED).select("root", "file_path")
-        self._sound = inspected.join(broadcast_if_small(self._damaged), ["root", "file_path"], "left_anti")
+        spark = archives.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        files = archives.select("root", "file_path", "size_bytes").repartition(cores, "file_path")
+        work = spread_over_tasks(files.mapInArrow(zip_members.read_directories, MEMBER_SCHEMA))
+        largest_whole = max(dump.split_above_bytes, work.total_bytes // max(cores, 4))
+        self._dump, self._oversize = dump, F.col("size_bytes") > largest_whole
+
+        def cut() -> DataFrame | None:
+            if work.largest_bytes <= largest_whole:
+                return None
+            oversize = work.rows.where(self._oversize)
+            blocks = oversize.mapInArrow(partial(zip_members.cut_members, dump=dump), BLOCK_SCHEMA)
+            return materialize(blocks, "blocks", rows_per_file=BLOCKS_PER_FILE)
+
+        is_damaged = F.col("status") == DAMAGED
+        members = work.rows.sortWithinPartitions(*MEMBER_KEY)
+        members = members.mapInArrow(partial(zip_members.inspect_members, dump=dump), MEMBER_SCHEMA)
+        members, seen = observed(members, damaged=F.count_if(is_damaged))
+        self._sound, self._stored_blocks = run_together(spark, partial(checkpoint, members), cut)
+        self._damaged = self._sound.where(is_damaged).select("file_path")
+        if seen.get["damaged"]:
+            self._sound = self._sound.join(broadcast_if_small(self._damaged), "file_path", "left_anti")
 
     def members(self) -> DataFrame:
         """One row per member with its status. A damaged or memberless archive has one row, numbered 0."""
@@ -208,16 +90,25 @@ class ArchiveScan:
 
     def records(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Every record with its origin and the given fields as uncleaned text; by default all fields."""
-        return self._parsed(fields or self.dump.layout).drop("field_count")
+        return self._parsed(fields or self._dump.layout, [LOADED]).drop("field_count")
+
+    def identified_records(self, after_id: int = 0) -> DataFrame:
+        """:meth:`records` with a unique ``record_id`` that rises in the order of the dumps.
+
+        A member has no more records than bytes, so its size reserves enough ids without a counting pass.
+        """
+        sizes = self._sound.where(F.col("status") == LOADED).select(*MEMBER_KEY, "size_bytes")
+        reserved = with_total_before(sizes, MEMBER_KEY, "size_bytes", "ids_before").drop("size_bytes")
+        records = self.records().join(broadcast_if_small(reserved), list(MEMBER_KEY))
+        return records.withColumn("record_id", F.col("ids_before") + F.col("record_no") + after_id).drop("ids_before")
 
     def report(self) -> DataFrame:
         """:meth:`members` with the number of records, and of those not as wide as the member's first."""
-        member = ["file_path", "member_no"]
-        records = self._parsed(self.dump.layout[:1], statuses=(LOADED, NARROW))
-        widths = records.groupBy(*member, F.col("field_count").alias("width")).agg(F.count("*").alias("records"))
+        records = self._parsed(self._dump.layout[:1], [LOADED, NARROW])
+        widths = records.groupBy(*MEMBER_KEY, F.col("field_count").alias("width")).agg(F.count("*").alias("records"))
         return (
             self.members()
-            .join(widths, member, "left")
+            .join(widths, list(MEMBER_KEY), "left")
             .groupBy(*REPORT_COLUMNS)
             .agg(
                 total("records").alias("record_count"),
@@ -225,16 +116,27 @@ class ArchiveScan:
             )
         )
 
-    def _parsed(self, fields: Sequence[str], statuses: Sequence[str] = (LOADED,)) -> DataFrame:
-        if unknown := set(fields) - set(self.dump.layout):
+    @cached_property
+    def _numbered_blocks(self) -> DataFrame:
+        """The stored blocks of readable members, each with the number of records before it in its member."""
+        split = self._sound.where(self._oversize & (F.col("field_count") > 0))
+        blocks = self._stored_blocks.join(broadcast_if_small(split), list(MEMBER_KEY))
+        block_key = [*MEMBER_KEY, "block_no"]
+        count_schema = blocks.select(*block_key).schema.add("records", LongType())
+        counts = blocks.mapInArrow(partial(zip_members.count_blocks, dump=self._dump), count_schema)
+        so_far = F.sum("records").over(Window.partitionBy(*MEMBER_KEY).orderBy("block_no"))
+        offsets = counts.select(*block_key, (so_far - F.col("records")).alias("records_before"))
+        return blocks.join(broadcast_if_small(offsets), block_key)
+
+    def _parsed(self, fields: Sequence[str], statuses: list[str]) -> DataFrame:
+        if unknown := set(fields) - set(self._dump.layout):
             raise ValueError(f"not fields of the dump: {sorted(unknown)}")
-        schema = text_schema(
-            *ARCHIVE_ORIGIN,
-            "field_count",
-            *fields,
-            member_no=IntegerType(),
-            record_no=LongType(),
-            field_count=IntegerType(),
-        )
-        members = self._sound.where(F.col("status").isin(*statuses))
-        return members.mapInArrow(partial(_read_members, dump=self.dump, fields=tuple(fields)), schema)
+        types = {"member_no": IntegerType(), "record_no": LongType(), "field_count": IntegerType()}
+        schema = text_schema(*ARCHIVE_ORIGIN, "field_count", *fields, **types)
+        wanted, arguments = F.col("status").isin(statuses), {"dump": self._dump, "fields": tuple(fields)}
+        whole = self._sound.where(wanted & ~self._oversize)
+        records = whole.mapInArrow(partial(zip_members.read_members, **arguments), schema)
+        if self._stored_blocks is None:
+            return records
+        blocks = self._numbered_blocks.where(wanted)
+        return records.unionByName(blocks.mapInArrow(partial(zip_members.read_blocks, **arguments), schema))

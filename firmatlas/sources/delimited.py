@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyarrow import compute as arrow_compute
 from pyarrow import csv as arrow_csv
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 2 * 1024 * 1024
 
 # A quote that stays open for longer than this is a stray one, not the start of a field.
-LONGEST_QUOTED_FIELD_BYTES = 64 * 1024 * 1024
+LONGEST_QUOTED_FIELD_BYTES = 16 * 1024 * 1024
 
 LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
@@ -29,7 +29,7 @@ def _last_record_end(data: bytes) -> int:
     """The position of the last line feed outside quotes. ``data`` starts with one, so there always is one."""
     if len(data) > LONGEST_QUOTED_FIELD_BYTES:
         return data.rfind(b"\n")
-    end, quotes_before = len(data), data.count(b'"')
+    end, quotes_before = len(data), np.count_nonzero(np.frombuffer(data, np.uint8) == ord('"'))
     while True:
         line_feed = data.rfind(b"\n", 0, end)
         quotes_before -= data.count(b'"', line_feed, end)

@@ -70,4 +70,4 @@ def scan_extracts(files: DataFrame) -> DataFrame:
     Every file, even an empty one, has a row numbered 0 that holds ``has_bom``, ``delimiter`` and
     ``header``. Its data rows follow from 1, with null for the columns that the file lacks.
     """
-    return spread_over_tasks(files).mapInArrow(_read_extracts, LINE_SCHEMA)
+    return spread_over_tasks(files).rows.mapInArrow(_read_extracts, LINE_SCHEMA)

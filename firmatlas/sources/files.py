@@ -12,7 +12,7 @@ import math
 import posixpath
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -30,12 +30,15 @@ BYTES_PER_TASK = 256 * 1024 * 1024
 OPEN_COST_BYTES = 256 * 1024
 READ_BUFFER_BYTES = 256 * 1024
 
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+ROWS_PER_PARTITION_ID = 2**33
+
 
 class StorageError(Exception):
     """The storage failed, not the file's content. The task must fail and be retried, not skip the file."""
 
 
-class _StoredFile(io.RawIOBase):
+class StoredFile(io.RawIOBase):
     """A seekable view of a stored file that reports read failures as :class:`StorageError`."""
 
     def __init__(self, handle: pa.NativeFile) -> None:
@@ -93,7 +96,7 @@ class FileAccess:
     def open(self, root: str, file_path: str) -> BinaryIO:
         """Open a file for buffered random access."""
         filesystem, path = self._resolve(root, file_path)
-        return io.BufferedReader(_StoredFile(filesystem.open_input_file(path)), READ_BUFFER_BYTES)
+        return io.BufferedReader(StoredFile(filesystem.open_input_file(path)), READ_BUFFER_BYTES)
 
     def write(self, root: str, file_path: str, content: pa.Buffer) -> None:
         """Write a file below the root. A retried task writes the same bytes again."""
@@ -141,12 +144,29 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return folders.mapInArrow(_list_pieces, LISTING_SCHEMA)
 
 
-def spread_over_tasks(work: DataFrame) -> DataFrame:
-    """Deal rows that each stand for ``size_bytes`` of input to as many tasks as their total calls for."""
-    measured, size = observed(work, rows=F.count("*"), bytes=total(F.col("size_bytes") + OPEN_COST_BYTES))
-    stored = checkpoint(measured)
-    tasks = max(math.ceil(size.get["bytes"] / BYTES_PER_TASK), work.sparkSession.sparkContext.defaultParallelism)
-    return stored.repartition(max(min(tasks, size.get["rows"]), 1))
+class Workload(NamedTuple):
+    """Rows that each stand for some input, partitioned into tasks, with the size of all and of the largest."""
+
+    rows: DataFrame
+    total_bytes: int
+    largest_bytes: int
+
+
+def spread_over_tasks(work: DataFrame) -> Workload:
+    """Deal rows to as many tasks as their ``size_bytes`` call for, largest first, so that large ones stay apart."""
+    size = F.col("size_bytes")
+    measured, seen = observed(work, rows=F.count("*"), bytes=total(size), largest=F.coalesce(F.max(size), F.lit(0)))
+    place_in_partition = F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID
+    turns = {"_dealer": F.spark_partition_id(), "_turn": place_in_partition}
+    stored = checkpoint(measured.sortWithinPartitions(size.desc()).withColumns(turns))
+
+    rows, total_bytes, largest_bytes = (seen.get[name] for name in ("rows", "bytes", "largest"))
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    wanted = max(math.ceil((total_bytes + rows * OPEN_COST_BYTES) / BYTES_PER_TASK), cores)
+    tasks = max(min(wanted, rows), 1)
+    # Each partition deals its rows in turn, starting from a task of its own.
+    task = (F.col("_dealer") * math.ceil(tasks / cores) + F.col("_turn")) % tasks
+    return Workload(stored.repartitionById(tasks, task.cast("int")).drop(*turns), total_bytes, largest_bytes)
 
 
 def restore_files(file_table: DataFrame, root: str) -> str:

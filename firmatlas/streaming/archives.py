@@ -11,9 +11,10 @@ from firmatlas.operators.selection import select_silver
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import ARCHIVE_ORIGIN, SELECTION_FIELDS, SILVER_COLUMNS, text_schema
 from firmatlas.sinks.versioned import VersionedTable
-from firmatlas.sources.archives import REGISTRY_DUMP, REPORT_COLUMNS, ArchiveScan, DumpFormat, discover_archives
+from firmatlas.sources.archives import REGISTRY_DUMP, REPORT_COLUMNS, ArchiveScan, discover_archives
 from firmatlas.sources.files import LISTING_SCHEMA
 from firmatlas.sources.tables import read_parquet
+from firmatlas.sources.zip_members import DumpFormat
 from firmatlas.streaming.job import StreamJob
 
 SILVER_SCHEMA = text_schema(*ARCHIVE_ORIGIN, *SILVER_COLUMNS, member_no=IntegerType(), record_no=LongType())

@@ -19,6 +19,7 @@ from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import RECORD_SCHEMA, SITE_KEY, text_schema
 from firmatlas.sinks.versioned import VersionedTable
 from firmatlas.streaming.job import StreamJob
+from firmatlas.workspace import materialize, observed
 
 
 def read_record_stream(spark: SparkSession, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -48,10 +49,16 @@ def maintain_register(records: DataFrame, folder: str, rules: Rules = DEFAULT_RU
     A removed site stays stored with ``registered`` false. That is what stops a late record of an
     older month from reviving it.
     """
-    values = ("cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb", "mes_competencia")
-    rows = clean_records(records).select(*SITE_KEY, *ARRIVAL_ORDER, *values, is_selected(rules).alias("registered"))
-    table = VersionedTable(records.sparkSession, f"{folder}/sites", rows.schema, current_records)
-    return StreamJob(rows, table.merge, lambda: table.read().where("registered").drop("registered", "loaded_at"), folder)
+    values = ("cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb")
+    rows = clean_records(records).withColumn("registered", is_selected(rules))
+    rows = rows.select(*SITE_KEY, *ARRIVAL_ORDER, *values, "mes_competencia", "registered")
+    keep_current = partial(current_records, fields=[*values, "registered"])
+    table = VersionedTable(records.sparkSession, f"{folder}/sites", rows.schema, keep_current)
+
+    def read() -> DataFrame:
+        return table.read().where("registered").select(*SITE_KEY, "record_id", *values, "mes_competencia")
+
+    return StreamJob(rows, table.merge, read, folder)
 
 
 def count_by_state(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
@@ -71,17 +78,14 @@ def count_by_state(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
     counted = VersionedTable(spark, f"{folder}/counted_companies", rows.schema)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        arrived = batch.groupBy(*rows.columns).agg(F.count("*").alias("row_count")).persist()
-        try:
-            first, last = arrived.agg(F.min(month), F.max(month)).first()
-            known = counted.read().where(month.between(first, last) | month.isNull())
-            new = arrived.select(*rows.columns).subtract(known)
-            increments = arrived.select(*cell, "row_count", F.lit(0).alias("company_count"))
-            # Counts go first. Until the new companies are stored too, a replay finds the same ones new.
-            counts.merge(increments.union(new.select(*cell, F.lit(0), F.lit(1))), batch_no)
-            counted.merge(new.sortWithinPartitions(month), batch_no)
-        finally:
-            arrived.unpersist()
+        arrived = batch.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+        arrived, span = observed(arrived, first=F.min(month), last=F.max(month))
+        arrived = materialize(arrived, "batch_companies")
+        known = counted.read().where(month.between(span.get["first"], span.get["last"]) | month.isNull())
+        same = [arrived[name].eqNullSafe(known[name]) for name in rows.columns]
+        counted.merge(arrived.join(known, same, "left_anti").sortWithinPartitions(month), batch_no)
+        new_rows = arrived.select(*cell, "row_count", F.lit(0).alias("company_count"))
+        counts.merge(new_rows.union(counted.added_by(batch_no).select(*cell, F.lit(0), F.lit(1))), batch_no)
 
     return StreamJob(rows, apply_batch, counts.read, folder)
 

@@ -54,10 +54,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute a large result once, as Parquet, so that its readers prune columns and know its real size."""
+def materialize(df: DataFrame, label: str, rows_per_file: int | None = None) -> DataFrame:
+    """Compute a large result once, as Parquet, so that its readers prune columns and know its real size.
+
+    ``rows_per_file`` keeps very wide rows from being read too many at a time.
+    """
     path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
