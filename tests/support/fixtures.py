@@ -1,0 +1,83 @@
+"""The Spark session and the data folders that the tests share."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from firmatlas.operators.geography import Geography
+from firmatlas.session import build_session
+from tests.support.dataset import Dataset
+from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.rows import geography
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Not UTC, so that anything that leans on the session's zone shows up.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(key: str, value: object) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample() -> Dataset:
+    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    return Dataset(write_tables(tmp_path_factory.mktemp("odd"), odd_tables()))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    return Dataset(write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data(request: pytest.FixtureRequest) -> Dataset:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_geography(spark: SparkSession) -> Geography:
+    """Two namesakes, a name that needs an exception, one that has none, and abroad."""
+    return geography(
+        spark,
+        [("1", "SAO BENTO"), ("2", "SAO BENTO"), ("3", "PARATI"), ("4", "PINGO D'AGUA"), ("9707", "EXTERIOR")],
+        [
+            ("3500001", "São Bento", "SP", 10.0),
+            ("3100002", "São Bento", "MG", 20.0),
+            ("3300003", "Paraty", "RJ", 30.0),
+            ("3100004", "Pingo-d'Água", "MG", 40.0),
+        ],
+        [("3", "RJ", "3300003", "RJ", "Paraty")],
+    )
