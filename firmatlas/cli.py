@@ -21,6 +21,7 @@ from firmatlas.sources import lists
 from firmatlas.sources.archives import discover_archives
 from firmatlas.sources.tables import read_csv
 from firmatlas.streaming.archives import ArchiveIngest
+from firmatlas.workspace import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -147,4 +148,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("firmatlas").setLevel(logging.INFO)
-    return args.command(spark or build_session(), args) or 0
+    spark = spark or build_session()
+    with temporary_scratch(spark):
+        return args.command(spark, args) or 0

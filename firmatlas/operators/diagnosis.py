@@ -45,7 +45,7 @@ def filter_unresolved(df: DataFrame, columns: Sequence[str] = NAME_AND_CODE, how
 def classify_unresolved(gold: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The unresolved rows, each with the ``registry_name`` of its code and one ``causa``.
 
-    A code is judged by a single crosswalk row, so a name shared by several states multiplies nothing.
+    A code is compared with a single crosswalk row, so a name shared by several states multiplies nothing.
     """
     code = first_per_key(crosswalk, ["cod_mun_rfb"], ["codigo_ibge_7", "uf_ibge"]).select(
         "cod_mun_rfb", F.struct("nome_municipio", "codigo_ibge_7", "uf_ibge").alias("listed")
@@ -58,8 +58,8 @@ def classify_unresolved(gold: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .when(listed["uf_ibge"] != F.col("uf"), OTHER_STATE)
         .otherwise(OTHER_CAUSE)
     )
-    judged = gold.where(is_unresolved()).join(code, "cod_mun_rfb", "left")
-    return judged.select(*gold.columns, listed["nome_municipio"].alias("registry_name"), cause.alias("causa"))
+    flagged = gold.where(is_unresolved()).join(code, "cod_mun_rfb", "left")
+    return flagged.select(*gold.columns, listed["nome_municipio"].alias("registry_name"), cause.alias("causa"))
 
 
 def unresolved_places(places: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import official_code, registry_code
-from firmatlas.functions.text import empty_to_null, fold_name, search_key, strip
+from firmatlas.functions.text import fold_name, search_key, strip
 from firmatlas.operators.ranking import first_per_key
 from firmatlas.rules import ABROAD_CODE, ABROAD_STATE
 from firmatlas.schemas import EXCEPTION_SCHEMA, GEOGRAPHY_COLUMNS
@@ -52,7 +52,7 @@ def normalize_official(official: DataFrame) -> DataFrame:
         "cd_mun",
         official_code("cd_mun").alias("codigo_ibge_7"),
         "nm_mun",
-        empty_to_null(F.upper("nm_uf_sigla")).alias("uf_ibge"),
+        F.upper("nm_uf_sigla").alias("uf_ibge"),
         F.col("ar_mun_2025").alias("area_km2"),
         search_key("nm_mun").alias("search_key"),
         fold_name("nm_mun").alias("folded_name"),

@@ -36,9 +36,9 @@ def _follows_previous_month() -> Column:
 
 def _dated_site_records(clean: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The records that name both their site and their month, cut to the ``fields`` that have to be shuffled."""
-    company, site = map(F.col, SITE_KEY)
-    dated = clean.where(company.isNotNull() & site.isNotNull() & F.col(MONTH).isNotNull())
-    return dated.select(*SITE_KEY, MONTH, *ARRIVAL_ORDER, *fields)
+    key = [*SITE_KEY, MONTH]
+    # Nearly all records pass. Behind a generator the filter is not pushed down, where it would clean the key again.
+    return clean.select(F.inline(F.array(F.struct(*key))), *ARRIVAL_ORDER, *fields).dropna(subset=key)
 
 
 def corrected_snapshots(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
@@ -53,8 +53,8 @@ def current_records(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) ->
 
 def current_selected_sites(clean: DataFrame, fields: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sites whose current record passes the business filter."""
-    judged = clean.withColumn("selected", is_selected(rules))
-    return current_records(judged, [*fields, "selected"]).where("selected").drop("selected")
+    flagged = clean.withColumn("selected", is_selected(rules))
+    return current_records(flagged, [*fields, "selected"]).where("selected").drop("selected")
 
 
 def snapshot_changes(clean: DataFrame) -> DataFrame:
@@ -111,8 +111,8 @@ def site_periods(clean: DataFrame) -> DataFrame:
 
 def status_transitions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month, the status that sites with a listed activity a month earlier moved from and to."""
-    judged = clean.withColumn("listed", has_activity(rules))
-    pairs = corrected_snapshots(judged, ["situacao_cadastral", "listed"]).select(
+    flagged = clean.withColumn("listed", has_activity(rules))
+    pairs = corrected_snapshots(flagged, ["situacao_cadastral", "listed"]).select(
         MONTH,
         F.lag("situacao_cadastral").over(_timeline()).alias("from_status"),
         F.col("situacao_cadastral").alias("to_status"),

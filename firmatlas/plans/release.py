@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from firmatlas.schemas import ARCHIVE_ORIGIN
 from firmatlas.sinks.tables import Delivery, write_months, write_parquet, write_reports, write_with_fallback
 from firmatlas.sources.archives import REGISTRY_DUMP, discover_archives
 from firmatlas.sources.zip_members import DumpFormat
+from firmatlas.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +94,9 @@ class Release:
 
     def _ingest(self, year: int, month: int | None = None) -> Ingested:
         archives = discover_archives(self.spark, self.raw_root, year, month)
-        return ingest_archives(archives, self.rules, self.dump, FULL_KEY_FIELDS if self.per_site else ())
+        ingest = partial(ingest_archives, archives, self.rules, self.dump, FULL_KEY_FIELDS if self.per_site else ())
+        ingested, _ = run_together(self.spark, ingest, lambda: self.geography.crosswalk)
+        return ingested
 
     def _keyed(self, ingested: Ingested) -> DataFrame:
         return key_by_site(ingested.silver) if self.per_site else ingested.silver
@@ -125,12 +129,7 @@ class Release:
 
 
 def _warn_of_findings(reports: dict[str, DataFrame], output: str) -> None:
-    findings = (
-        reports["skipped"]
-        .groupBy(F.format_string("archives or members skipped as %s", "status"))
-        .count()
-        .union(reports["constraints"].select(F.format_string("violations of %s", "rule"), "violations"))
-        .union(reports["join_gaps"].select(F.lit("rows that are not abroad but have no official code"), "gap_rows"))
-    )
-    for finding, count in findings.where(F.col("count") > 0).collect():
+    violations = reports["constraints"].select(F.format_string("violations of %s", "rule"), "violations")
+    gaps = reports["join_gaps"].select(F.lit("rows that are not abroad but have no official code"), "gap_rows")
+    for finding, count in violations.union(gaps).where(F.col("violations") > 0).collect():
         log.warning("%s: %d (see the reports in %s)", finding, count, output)

@@ -19,28 +19,29 @@ from firmatlas.operators.publishing import (
     silver_to_final,
 )
 from firmatlas.operators.quality import require_schema
-from firmatlas.sinks.tables import write_parquet, write_reports
+from firmatlas.sinks.tables import write_figures, write_parquet, write_reports
 from firmatlas.workspace import checkpoint, materialize, observed
 
 log = logging.getLogger(__name__)
 
 
 def store_gold(silver: DataFrame, crosswalk: DataFrame, path: str) -> DataFrame:
-    """Enrich and store Silver. Rows abroad are logged as expected, other rows without a code as a warning."""
-    gold = enrich_geography(silver, crosswalk)
-    gold, seen = observed(gold, rows=F.count("*"), abroad=F.count_if(is_abroad()), gaps=F.count_if(is_gap()))
+    """Enrich and store Silver. Rows abroad, which need no official code, are reported apart from the gaps."""
+    counts = {"rows": F.count("*"), "abroad_rows": F.count_if(is_abroad()), "gap_rows": F.count_if(is_gap())}
+    gold, seen = observed(enrich_geography(silver, crosswalk), **counts)
     stored = write_parquet(gold, path)
-    log.info("stored %(rows)d enriched rows, %(abroad)d of them abroad", seen.get)
-    if seen.get["gaps"]:
-        log.warning("%(gaps)d of %(rows)d enriched rows are not abroad but have no official code", seen.get)
+    write_figures(silver.sparkSession, path, **seen.get)
+    if seen.get["gap_rows"]:
+        log.warning("%(gap_rows)d of %(rows)d enriched rows are not abroad but have no official code", seen.get)
     return stored
 
 
 def store_final(gold: DataFrame, path: str) -> DataFrame:
-    """Store each company's first enriched row in the published columns, and log what deduplication removed."""
-    survivors, seen = observed(dedup_first(gold, count_as="records"), before=total("records"), after=F.count("*"))
+    """Store each company's first enriched row in the published columns, and report the rows before and after."""
+    survivors = dedup_first(gold, count_as="records")
+    survivors, seen = observed(survivors, rows_before=total("records"), rows_after=F.count("*"))
     stored = write_parquet(require_schema(project_published(survivors)), path)
-    log.info("deduplication left %(after)d of %(before)d rows", seen.get)
+    write_figures(gold.sparkSession, path, **seen.get)
     return stored
 
 

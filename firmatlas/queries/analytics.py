@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,9 @@ from firmatlas.operators.history import current_records, current_selected_sites
 from firmatlas.operators.selection import active_records
 from firmatlas.operators.summaries import frequent_activities
 from firmatlas.queries.warehouse import YEAR, Warehouse
-from firmatlas.sinks.tables import write_parquet
+from firmatlas.sinks.tables import write_figures, write_parquet
 from firmatlas.workspace import observed, scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def approx_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active companies by state and month, at every level, from stored sketches."""
@@ -47,21 +44,22 @@ def branch_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """A municipality proposed from the address of each site with an unknown code, and of each held-out site."""
-    tables = Warehouse(spark, data_dir)
+    tables, path = Warehouse(spark, data_dir), scratch_folder(spark, "predicted_municipalities")
     sites = current_records(tables.clean(*models.ADDRESS_FIELDS), [*models.ADDRESS_FIELDS, "cod_mun_rfb"])
     predictions = models.predict_municipalities(sites, tables.table("municipalities"))
-    predictions, seen = observed(predictions, accuracy=models.accuracy())
-    stored = write_parquet(predictions, scratch_folder(spark, "predicted_municipalities"))
-    log.info("accuracy on the held-out sites: %s", seen.get["accuracy"])
+    predictions, seen = observed(predictions, held_out_accuracy=models.accuracy())
+    stored = write_parquet(predictions, path)
+    write_figures(spark, path, **seen.get)
     return stored
 
 
 def logistics_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active company scored by its likeness to logistics companies, to find those the code filter misses."""
-    sites = current_records(Warehouse(spark, data_dir).clean(*models.PROFILE_FIELDS), models.PROFILE_FIELDS)
-    scores = models.score_lookalikes(sites)
-    log.info("area under the ROC curve on the held-out companies: %s", models.area_under_roc(scores))
-    return scores
+    tables, path = Warehouse(spark, data_dir), scratch_folder(spark, "lookalike_scores")
+    sites = current_records(tables.clean(*models.PROFILE_FIELDS), models.PROFILE_FIELDS)
+    stored = write_parquet(models.score_lookalikes(sites), path)
+    write_figures(spark, path, held_out_area_under_roc=models.area_under_roc(stored))
+    return stored
 
 
 def municipality_segments(spark: SparkSession, data_dir: str) -> DataFrame:

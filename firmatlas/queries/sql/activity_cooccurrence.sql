@@ -1,7 +1,7 @@
--- uses: judged_records, logistics
+-- uses: flagged_records, logistics
 WITH held AS (
     SELECT DISTINCT cnpj_basico, unnest(list_append(tokens, cnae_principal)) AS code
-    FROM judged_records
+    FROM flagged_records
     WHERE active AND cnpj_basico IS NOT NULL
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY code) AS companies FROM held

@@ -1,9 +1,3 @@
-SELECT cd_mun,
-       CASE WHEN regexp_full_match(cd_mun, '\d{7}') THEN cd_mun::INT END AS codigo_ibge_7,
-       nm_mun,
-       nullif(upper(nm_uf_sigla), '') AS uf_ibge,
-       ar_mun_2025 AS area_km2,
-       nullif(replace(upper(nm_mun), ' ', ''), '') AS search_key,
-       nullif(strip_accents(upper(regexp_replace(nm_mun, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))), '')
-           AS folded_name
-FROM official_areas
+-- uses: official_names
+SELECT * REPLACE (nullif(cd_mun, '') AS cd_mun, nullif(nm_mun, '') AS nm_mun, nullif(uf_ibge, '') AS uf_ibge)
+FROM official_names

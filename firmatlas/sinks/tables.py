@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
@@ -32,6 +33,12 @@ def write_csv(df: DataFrame, path: str, **options: object) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema, **options)
 
 
+def write_figures(spark: SparkSession, table_path: str, **figures: float | None) -> None:
+    """Log a few figures about a table that was just written, and keep them with it as ``_figures.json``."""
+    storage.create_text_file(spark, f"{table_path}/_figures.json", json.dumps(figures))
+    log.info("%s: %s", table_path, figures)
+
+
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name. A name ending in ``.csv`` gives CSV."""
     spark = next(iter(reports.values())).sparkSession
@@ -58,17 +65,17 @@ def write_months(df: DataFrame, root: str, months: Iterable[str] = (), compressi
     """
     spark = df.sparkSession
     listed = ["ano={}/mes={}".format(*split_month(month)) for month in months]
-    incoming = storage.incoming_path(root)
     placed = df.withColumns({"ano": year_of("mes_competencia"), "mes": month_number("mes_competencia")})
     # Rebalancing gives a small month one file and splits a large one over many tasks.
-    placed.hint("rebalance", F.col("ano"), F.col("mes")).write.parquet(
-        incoming, partitionBy=["ano", "mes"], compression=compression
-    )
-    written = _month_folders(spark, incoming)
-    for folder in sorted({*listed, *written}):
-        storage.keep_as_previous(spark, f"{root}/{folder}")
-        if folder in written:
-            storage.move(spark, f"{incoming}/{folder}", f"{root}/{folder}")
+    placed = placed.hint("rebalance", F.col("ano"), F.col("mes"))
+    with storage.temporary_folder(spark, root) as work:
+        incoming = f"{work}/months"
+        placed.write.parquet(incoming, partitionBy=["ano", "mes"], compression=compression)
+        written = _month_folders(spark, incoming)
+        for folder in sorted({*listed, *written}):
+            storage.keep_as_previous(spark, root, folder)
+            if folder in written:
+                storage.move(spark, f"{incoming}/{folder}", f"{root}/{folder}")
     return read_month_tree(spark, root, df.schema)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from firmatlas import storage
 from firmatlas.sources.tables import empty_table
 
 WHOLE, ADDED = "whole", "added"
+MAX_STEPS = 500
 STEP_FOLDER = re.compile(rf"(?P<version>[0-9]{{10}})_(?P<kind>{WHOLE}|{ADDED})")
 
 
@@ -32,15 +33,13 @@ class VersionedTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def _current_steps(self) -> list[re.Match]:
+    def _current_steps(self) -> Iterator[re.Match]:
         """The complete steps that make up the table, newest first."""
-        steps = []
         for step in filter(None, map(STEP_FOLDER.fullmatch, reversed(storage.children(self.spark, self.path)))):
             if storage.exists(self.spark, f"{self.path}/{step[0]}/_SUCCESS"):
-                steps.append(step)
+                yield step
                 if step["kind"] == WHOLE:
-                    break
-        return steps
+                    return
 
     def _rows_of(self, steps: list[re.Match]) -> DataFrame:
         if not steps:
@@ -56,12 +55,11 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last complete step, or -1 for a table that has none."""
-        steps = self._current_steps()
-        return int(steps[0]["version"]) if steps else -1
+        return next((int(step["version"]) for step in self._current_steps()), -1)
 
     def read(self) -> DataFrame:
         """The table as of its last complete step."""
-        steps = self._current_steps()
+        steps = list(self._current_steps())
         rows = self._rows_of(steps)
         return self.combine(rows).select(*self.schema.names) if self.combine and len(steps) > 1 else rows
 
@@ -76,17 +74,17 @@ class VersionedTable:
     def merge(self, rows: DataFrame, version: int) -> None:
         """Bring in ``rows`` as step ``version``, unless that step has been applied already.
 
-        Usually only the new rows are written. The table is rewritten once its additions have grown as
-        large as its last whole copy, so all rewrites together cost a small multiple of the input.
+        Usually only the new rows are written. The table is rewritten once its additions have grown
+        as large as its last whole copy, or too many to open cheaply, so rewrites stay rare.
         """
-        steps = self._current_steps()
-        if steps and version <= int(steps[0]["version"]):
+        if version <= self.version():
             return
         if self.combine is None:
             self._commit(rows, version, ADDED)
             return
+        steps = list(self._current_steps())
         sizes = [storage.size_bytes(self.spark, f"{self.path}/{step[0]}") for step in steps]
-        if steps and sum(sizes[:-1]) < sizes[-1]:
+        if 0 < len(steps) < MAX_STEPS and sum(sizes[:-1]) < sizes[-1]:
             self._commit(self.combine(rows), version, ADDED)
         else:
             self._commit(self.combine(rows.unionByName(self._rows_of(steps))), version, WHOLE)

@@ -13,6 +13,7 @@ whole scan is therefore only unpacked by its task, into stored blocks, which all
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -29,8 +30,11 @@ from firmatlas.sources.files import list_files, spread_over_tasks
 from firmatlas.sources.zip_members import BLOCK_SCHEMA, DAMAGED, LOADED, MEMBER_KEY, MEMBER_SCHEMA, NARROW, DumpFormat
 from firmatlas.workspace import broadcast_if_small, checkpoint, materialize, observed, run_together
 
+log = logging.getLogger(__name__)
+
 REGISTRY_DUMP = DumpFormat()
 REPORT_COLUMNS = (*MEMBER_KEY, "member_name", "status", "encoding", "field_count")
+FAULTS = (DAMAGED, NARROW, zip_members.UNDECODABLE)
 BLOCKS_PER_FILE = 8
 
 
@@ -62,21 +66,15 @@ class ArchiveScan:
         largest_whole = max(dump.split_above_bytes, work.total_bytes // max(cores, 4))
         self._dump, self._oversize = dump, F.col("size_bytes") > largest_whole
 
-        def cut() -> DataFrame | None:
-            if work.largest_bytes <= largest_whole:
-                return None
-            oversize = work.rows.where(self._oversize)
-            blocks = oversize.mapInArrow(partial(zip_members.cut_members, dump=dump), BLOCK_SCHEMA)
-            return materialize(blocks, "blocks", rows_per_file=BLOCKS_PER_FILE)
-
-        is_damaged = F.col("status") == DAMAGED
-        members = work.rows.sortWithinPartitions(*MEMBER_KEY)
-        members = members.mapInArrow(partial(zip_members.inspect_members, dump=dump), MEMBER_SCHEMA)
-        members, seen = observed(members, damaged=F.count_if(is_damaged))
-        self._sound, self._stored_blocks = run_together(spark, partial(checkpoint, members), cut)
-        self._damaged = self._sound.where(is_damaged).select("file_path")
-        if seen.get["damaged"]:
-            self._sound = self._sound.join(broadcast_if_small(self._damaged), "file_path", "left_anti")
+        steps = [self._inspect, self._cut] if work.largest_bytes > largest_whole else [self._inspect]
+        (inspected, faults), *blocks = run_together(spark, *(partial(step, work.rows) for step in steps))
+        self._stored_blocks = blocks[0] if blocks else None
+        self._damaged = inspected.where(F.col("status") == DAMAGED).select("file_path")
+        self._sound = inspected
+        if DAMAGED in faults:
+            self._sound = inspected.join(broadcast_if_small(self._damaged), "file_path", "left_anti")
+        for fault, count in faults.items():
+            log.warning("archives or members skipped as %s: %d", fault, count)
 
     def members(self) -> DataFrame:
         """One row per member with its status. A damaged or memberless archive has one row, numbered 0."""
@@ -116,6 +114,17 @@ class ArchiveScan:
             )
         )
 
+    def _inspect(self, members: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The members with their status, and how often each kind of fault occurs among them."""
+        inspect = partial(zip_members.inspect_members, dump=self._dump)
+        members = members.sortWithinPartitions(*MEMBER_KEY).mapInArrow(inspect, MEMBER_SCHEMA)
+        members, seen = observed(members, **{fault: F.count_if(F.col("status") == fault) for fault in FAULTS})
+        return checkpoint(members), {fault: count for fault, count in seen.get.items() if count}
+
+    def _cut(self, members: DataFrame) -> DataFrame:
+        cut = partial(zip_members.cut_members, dump=self._dump)
+        return materialize(members.where(self._oversize).mapInArrow(cut, BLOCK_SCHEMA), "blocks", BLOCKS_PER_FILE)
+
     @cached_property
     def _numbered_blocks(self) -> DataFrame:
         """The stored blocks of readable members, each with the number of records before it in its member."""

@@ -26,6 +26,8 @@ from firmatlas.schemas import text_schema
 from firmatlas.workspace import checkpoint, observed
 
 LISTING_SCHEMA = text_schema("root", "file_path", "size_bytes", size_bytes=LongType())
+MAX_WALKED_FOLDERS = 100
+MAX_WALKED_ENTRIES = 1000
 BYTES_PER_TASK = 256 * 1024 * 1024
 OPEN_COST_BYTES = 256 * 1024
 READ_BUFFER_BYTES = 256 * 1024
@@ -115,12 +117,15 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _split_tree(root: str, wanted: int) -> list[tuple[str, bool]]:
-    """Cut a tree into about ``wanted`` pieces ``(folder, recursive)`` that hold each file once."""
-    access, opened, frontier = FileAccess(), [], [""]
-    while frontier and len(frontier) < wanted and len(opened) < wanted:
-        folder = frontier.pop(0)
-        opened.append(folder)
-        inside = access.entries(root, folder, recursive=False)
+    """Cut a tree into up to about ``wanted`` pieces ``(folder, recursive)`` that hold each file once.
+
+    Only the top of the tree is walked for this. The walk ends as soon as folders turn out to be large.
+    """
+    access, opened, frontier, entries_seen = FileAccess(), [], [""], 0
+    while 0 < len(frontier) < wanted and len(opened) < MAX_WALKED_FOLDERS and entries_seen < MAX_WALKED_ENTRIES:
+        opened.append(frontier.pop(0))
+        inside = list(access.entries(root, opened[-1], recursive=False))
+        entries_seen += len(inside)
         frontier.extend(path for path, info in inside if info.type == arrow_fs.FileType.Directory)
     return [(folder, False) for folder in opened] + [(folder, True) for folder in frontier]
 

@@ -1,14 +1,15 @@
 """Folder operations on whatever file system Spark itself reads and writes.
 
-Nothing here deletes. Output that a rerun replaces is kept for rollback in a ``_previous`` folder
-beside it, which Spark and other Parquet readers pass over.
+Earlier output is never deleted. What a rerun replaces is kept for rollback in a ``_previous`` folder
+beside the table, so the table's own folder holds only current files.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
@@ -66,17 +67,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def incoming_path(folder: str) -> str:
-    """A new hidden path inside a folder, for output that is not complete yet."""
-    return posixpath.join(folder, f"_incoming_{uuid.uuid4().hex}")
+def incoming_path(path: str) -> str:
+    """A new hidden path beside ``path``, for output that is not complete yet."""
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_incoming_{uuid.uuid4().hex}")
 
 
-def keep_as_previous(spark: SparkSession, path: str) -> None:
-    """Take existing output out of service, keeping it for rollback."""
-    if exists(spark, path):
-        parent, name = posixpath.split(path.rstrip("/"))
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder inside ``parent``, and remove that folder, and nothing else, on leaving."""
+    path = create_folder(spark, posixpath.join(parent, f"_work_{uuid.uuid4().hex}"))
+    try:
+        yield path
+    finally:
+        filesystem, location = _locate(spark, path)
+        filesystem.delete(location, True)
+
+
+def keep_as_previous(spark: SparkSession, table: str, part: str = "") -> None:
+    """Take a table, or one folder of it, out of service if it exists, keeping it for rollback."""
+    if exists(spark, posixpath.join(table, part)):
+        parent, name = posixpath.split(table.rstrip("/"))
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        move(spark, path, posixpath.join(parent, PREVIOUS_FOLDER, f"{name}.{stamp}"))
+        move(spark, posixpath.join(table, part), posixpath.join(parent, PREVIOUS_FOLDER, f"{name}.{stamp}", part))
 
 
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -88,7 +100,7 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     if not exists(spark, path):
         write(path)
         return
-    incoming = incoming_path(posixpath.dirname(path.rstrip("/")))
+    incoming = incoming_path(path)
     write(incoming)
     keep_as_previous(spark, path)
     move(spark, incoming, path)
@@ -96,7 +108,7 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    incoming = incoming_path(posixpath.dirname(path))
+    incoming = incoming_path(path)
     filesystem, location = _locate(spark, incoming)
     stream = filesystem.create(location, False)
     try:

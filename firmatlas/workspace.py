@@ -8,18 +8,23 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas import storage
+
 MAX_BROADCAST_SETTING = "spark.firmatlas.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
+_temporary_parents: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -36,7 +41,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared root that no other run uses."""
-    return f"{shared_root(spark)}/firmatlas/{label}_{uuid.uuid4().hex}"
+    parent = _temporary_parents[-1] if _temporary_parents else f"{shared_root(spark)}/firmatlas"
+    return f"{parent}/{label}_{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends. Results that read them end with it."""
+    with storage.temporary_folder(spark, f"{shared_root(spark)}/firmatlas") as parent:
+        _temporary_parents.append(parent)
+        try:
+            yield
+        finally:
+            _temporary_parents.remove(parent)
 
 
 def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

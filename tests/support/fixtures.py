@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Not UTC, so that anything that leans on the session's zone shows up.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

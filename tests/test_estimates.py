@@ -18,7 +18,7 @@ from tests.support.rows import assert_same_rows, cleaned, record, rows_of, table
 
 def test_company_counts(spark, data):
     groups = defaultdict(list)
-    for row in data.expected("judged_records", "uf, mes_competencia, cnpj_basico", "active"):
+    for row in data.expected("flagged_records", "uf, mes_competencia, cnpj_basico", "active"):
         for level in [row[:2], (row[0], None), (None, row[1]), (None, None)] if None not in row else []:
             groups[level].append(row[2])
     rows = rows_of(analytics.approx_company_counts(spark, data.folder))
@@ -58,7 +58,7 @@ def test_age_quantiles(spark, data):
 
 
 def test_frequent_activities(spark, data):
-    counts = Counter(token for (tokens,) in data.expected("judged_records", "tokens") for token in tokens)
+    counts = Counter(token for (tokens,) in data.expected("flagged_records", "tokens") for token in tokens)
     expected = [(code, n, code in LOGISTICS_CODES) for code, n in counts.items() if n * 200 >= counts.total()]
     assert_same_rows(analytics.approx_frequent_activities(spark, data.folder), expected)
 

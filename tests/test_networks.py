@@ -27,7 +27,7 @@ def test_components_of_a_long_chain_a_hot_hub_and_random_edges(spark, set_conf):
 def test_contact_groups(spark, data):
     columns = "cnpj_basico, lower(email), ddd_1, telefone_1, in_silver"
     edges, selected = set(), set()
-    for company, email, area, phone, in_silver in data.expected("judged_records", columns, "cnpj_basico IS NOT NULL"):
+    for company, email, area, phone, in_silver in data.expected("flagged_records", columns, "cnpj_basico IS NOT NULL"):
         contacts = [company, email and ("email", email), area and phone and ("phone", area, phone)]
         edges.update((company, contact) for contact in contacts if contact)
         selected.update([company] if in_silver else [])

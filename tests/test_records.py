@@ -1,5 +1,7 @@
 """Cleaning, selecting and deduplicating records."""
 
+import json
+
 import pytest
 
 from firmatlas.operators import cleaning, dedup, ranking, selection
@@ -77,15 +79,15 @@ def test_funnel_shows_a_crosswalk_that_multiplies_rows(spark, small_geography):
 
 
 def test_stored_stages_report_their_counts(spark, small_geography, tmp_path, caplog):
-    caplog.set_level("INFO", "firmatlas")
     silver = cleaned(spark, record(), record(uf="EX", cod_mun_rfb="9707"), record(cnpj_basico="2", cod_mun_rfb="4"))
     gold = stages.store_gold(silver, small_geography.crosswalk, f"{tmp_path}/gold")
     stages.store_final(gold, f"{tmp_path}/final")
     stages.store_sites(silver, small_geography.crosswalk, f"{tmp_path}/sites")
 
-    assert "stored 3 enriched rows, 1 of them abroad" in caplog.text
+    figures = {name: json.loads((tmp_path / name / "_figures.json").read_text()) for name in ("gold", "final")}
+    assert figures["gold"] == {"rows": 3, "abroad_rows": 1, "gap_rows": 1}
+    assert figures["final"] == {"rows_before": 3, "rows_after": 2}
     assert "1 of 3 enriched rows are not abroad but have no official code" in caplog.text
-    assert "deduplication left 2 of 3 rows" in caplog.text
     assert rows_of(spark.read.parquet(f"{tmp_path}/sites/invalid_keys"), "record_id") == [(3,)]
 
 

@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from firmatlas.operators.geography import Geography
@@ -13,6 +14,7 @@ from firmatlas.plans.release import Release
 from firmatlas.queries import diagnosis, releases
 from firmatlas.rules import LOGISTICS_CODES
 from firmatlas.schemas import PUBLISHED_COLUMNS
+from firmatlas.sources import zip_members
 from tests.support.dumps import archive, fields, file_states, member, write_tree
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -89,6 +91,24 @@ def test_annual_outputs_and_rerun(spark, release, tmp_path, caplog):
     assert "skipped as damaged: 1" in caplog.text and "violations of key_format: 1" in caplog.text
 
 
+def test_a_release_and_its_counts_are_exact_when_every_reading_task_fails_once(spark, release, tmp_path, monkeypatch):
+    expected = rows_of(release.annual(2025, f"{tmp_path}/calm"))
+
+    def failing_at_first(step):
+        def attempt(*arguments, **options):
+            yield from step(*arguments, **options)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of a task that has already sent its rows")
+
+        return attempt
+
+    for name in ("read_directories", "inspect_members", "cut_members", "read_members", "read_blocks"):
+        monkeypatch.setattr(zip_members, name, failing_at_first(getattr(zip_members, name)))
+    splitting = replace(release, dump=zip_members.DumpFormat(block_bytes=200, split_above_bytes=0))
+    assert_same_rows(splitting.annual(2025, f"{tmp_path}/rough"), expected)
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{run}/stage_counts") for run in ("rough", "calm")))
+
+
 def test_monthly_outputs(spark, release, tmp_path):
     release.monthly("2025-01", f"{tmp_path}/out")
     (sample,) = (tmp_path / "out" / "sample.csv").glob("*.csv")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from firmatlas import workspace
+from firmatlas import storage, workspace
 from firmatlas.operators.skew import HOT_KEY_SETTING, aggregate_groups
 from firmatlas.queries import analytics, diagnosis, history, records, summaries
 from firmatlas.queries.warehouse import Warehouse
@@ -86,6 +86,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
+    earlier = workspace.materialize(spark.range(1), "earlier")
+    with workspace.temporary_scratch(spark):
+        inside = workspace.materialize(spark.range(2), "inside")
+        assert inside.count() == 2
+    assert not any(storage.exists(spark, path) for path in inside.inputFiles())
+    assert earlier.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -44,6 +44,7 @@ def test_months_are_replaced_whole_emptied_on_request_and_otherwise_untouched(sp
     expected = [(1, "2025-01", 2025, 1), (9, "2025-02", 2025, 2), (5, None, None, None)]
     assert_same_rows(tree, expected)
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
     assert january and file_states(tmp_path / "ano=2025" / "mes=1") == january
 
 
