@@ -52,6 +52,12 @@ def period_from_path(df: DataFrame, path_column: str) -> DataFrame:
     return df.withColumn("mes_competencia", month_from_path(path_column))
 
 
+def count_by_month(records: DataFrame, path_column: str = "source_path") -> DataFrame:
+    """``row_count`` per month of raw records. Counting per path first leaves few paths to search for a month."""
+    paths = period_from_path(records.groupBy(path_column).agg(F.count("*").alias("row_count")), path_column)
+    return paths.groupBy("mes_competencia").agg(F.sum("row_count").alias("row_count"))
+
+
 def clean_records(records: DataFrame, path_column: str = "source_path", already_clean: Sequence[str] = ()) -> DataFrame:
     """Clean whichever registry fields the records have, and add their month. Other columns stay as they are."""
     fields = [name for name in records.columns if name in REGISTRY_FIELDS and name not in already_clean]

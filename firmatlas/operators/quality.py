@@ -151,9 +151,10 @@ def check_volume(df: DataFrame, low: int, high: int | None = None) -> DataFrame:
     return df.agg(rows.alias("row_count"), (rows >= low if high is None else rows.between(low, high)).alias("passed"))
 
 
-def check_monthly_volume(df: DataFrame, year: int, low: float = 0.9, high: float = 1.1) -> DataFrame:
-    """Whether each month of a year has from ``low`` to ``high`` times the rows of the median month."""
-    counts = df.agg(*(F.count_if(F.col("mes_competencia") == month).alias(month) for month in months_of(year)))
+def check_monthly_volume(monthly: DataFrame, year: int, low: float = 0.9, high: float = 1.1) -> DataFrame:
+    """Whether each month of a year has from ``low`` to ``high`` times the ``row_count`` of the median month."""
+    month = F.col("mes_competencia")
+    counts = monthly.agg(*(total("row_count", where=month == name).alias(name) for name in months_of(year)))
     twelve = counts.unpivot([], counts.columns, "mes_competencia", "row_count")
     median, rows = F.median("row_count").over(Window.partitionBy()), F.col("row_count")
     bounded = twelve.withColumns({"low_bound": median * low, "high_bound": median * high})

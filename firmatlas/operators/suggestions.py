@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import search_key
 from firmatlas.operators.geography import PLACE_KEY, normalize_official
 from firmatlas.operators.ranking import first_per_key, top_per_group
-from firmatlas.workspace import checkpoint
+from firmatlas.workspace import checkpoint, parallelism
 
 PROBLEM = (*PLACE_KEY, "registry_name")
 SUGGESTION = ("cd_mun", "nm_mun", "uf_ibge")
@@ -55,20 +55,21 @@ def suggest_exceptions(problems: DataFrame, official: DataFrame, prefix: int = 8
     return exact.unionByName(fuzzy).select(*PROBLEM, "match_kind", *SUGGESTION)
 
 
-def _with_leading_words(df: DataFrame, name: str) -> DataFrame:
-    """A row for each run of words that starts the name, as ``leading``; the whole name is one of them."""
-    word_count = F.size(F.split(name, " "))
-    counted = df.withColumn("leading", F.explode(F.sequence(F.lit(1), F.greatest(word_count, F.lit(1)))))
-    return counted.withColumn("leading", F.array_join(F.slice(F.split(name, " "), 1, F.col("leading")), " "))
+def _with_end_phrases(df: DataFrame, name: str) -> DataFrame:
+    """A row for each run of words that starts or ends the name, as ``phrase``. The whole name is among them."""
+    words = F.split(name, " ")
+    counted = df.withColumn("_words", F.explode(F.sequence(F.lit(1), F.array_size(words))))
+    runs = (F.slice(words, start, F.col("_words")) for start in (F.lit(1), -F.col("_words")))
+    return counted.withColumn("phrase", F.explode(F.array(*(F.array_join(run, " ") for run in runs)))).drop("_words")
 
 
-def suggest_by_leading_words(problems: DataFrame, official: DataFrame) -> DataFrame:
-    """The municipalities of a problem's state whose name is the problem's with last words added or left off."""
+def suggest_by_words(problems: DataFrame, official: DataFrame) -> DataFrame:
+    """The municipalities of a problem's state named like it, but for words added or left off at one end."""
     names = normalize_official(official).select(F.col("uf_ibge").alias("uf"), "folded_name", "cd_mun", "nm_mun")
-    whole_problems = problems.withColumn("leading", F.col("registry_name"))
-    whole_names = names.withColumn("leading", F.col("folded_name"))
-    shorter = _with_leading_words(problems, "registry_name").join(whole_names, ["uf", "leading"])
-    longer = whole_problems.join(_with_leading_words(names, "folded_name"), ["uf", "leading"])
+    whole_problems = problems.withColumn("phrase", F.col("registry_name"))
+    whole_names = names.withColumn("phrase", F.col("folded_name"))
+    shorter = _with_end_phrases(problems, "registry_name").join(whole_names, ["uf", "phrase"])
+    longer = whole_problems.join(_with_end_phrases(names, "folded_name"), ["uf", "phrase"])
     distance = F.levenshtein("registry_name", "folded_name").alias("distance")
     return shorter.unionByName(longer).select(*problems.columns, "cd_mun", "nm_mun", distance).distinct()
 
@@ -94,7 +95,7 @@ def nearest_names(problems: DataFrame, official: DataFrame, k: int = 3) -> DataF
     )
     lengths = names.groupBy("uf").agg(F.min("length").alias("shortest"), F.max("length").alias("longest"))
     named = problems.where(F.col("registry_name").isNotNull()).join(lengths, "uf")
-    named = checkpoint(named.repartition(problems.sparkSession.sparkContext.defaultParallelism, *PLACE_KEY))
+    named = checkpoint(named.repartition(parallelism(problems.sparkSession), *PLACE_KEY))
 
     order = ["distance", "cd_mun"]
     alike = top_per_group(_distances_within(named, names, F.lit(1)), PLACE_KEY, order, k)

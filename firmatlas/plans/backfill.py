@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from firmatlas import storage
 from firmatlas.functions.measures import total
+from firmatlas.operators.cleaning import clean_records, count_by_month
 from firmatlas.operators.dedup import LOAD_ORDER, dedup_first
 from firmatlas.operators.geography import enrich_geography
 from firmatlas.operators.publishing import KEY, project_published
@@ -62,16 +63,15 @@ class Backfill:
         return self.spark.read.json(f"{self.folder}/completed", LEDGER_SCHEMA)
 
     def run(
-        self, clean: DataFrame, crosswalk: DataFrame, rules: Rules = DEFAULT_RULES, until: str | None = None
+        self, records: DataFrame, crosswalk: DataFrame, rules: Rules = DEFAULT_RULES, until: str | None = None
     ) -> list[str]:
-        """Complete the open months, oldest first, optionally only up to ``until``. Returns those still open."""
-        month = F.col(MONTH)
-        unfinished = clean.where(month.isNotNull() & ~month.isin(self.completed_months()))
-        bronze_rows = dict(unfinished.groupBy(MONTH).count().collect())
+        """Complete the raw records' open months, oldest first, optionally up to ``until``. Returns those still open."""
+        month, settled = F.col(MONTH), {None, *self.completed_months()}
+        bronze_rows = {name: rows for name, rows in count_by_month(records).collect() if name not in settled}
         due = sorted(name for name in bronze_rows if until is None or name <= until)
         if due:
             run_no = (self.ledger().agg(F.max("run_no")).first()[0] or 0) + 1
-            silver = self._split_by_month(select_silver(clean, rules).where(month.isin(due)))
+            silver = self._split_by_month(select_silver(clean_records(records), rules).where(month.isin(due)))
             for name in due:
                 counts = self._write_month(silver.where(month == name), crosswalk, name)
                 entry = {MONTH: name, "run_no": run_no, "bronze_rows": bronze_rows[name], **counts}

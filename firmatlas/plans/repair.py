@@ -14,7 +14,7 @@ from firmatlas.functions.codes import official_code, official_code_text, registr
 from firmatlas.operators.diagnosis import unresolved_places
 from firmatlas.operators.geography import PLACE_KEY, Geography, enrich_geography, is_abroad
 from firmatlas.operators.ranking import first_per_key
-from firmatlas.operators.suggestions import nearest_names, suggest_by_leading_words
+from firmatlas.operators.suggestions import nearest_names, suggest_by_words
 from firmatlas.rules import ABROAD_CODE
 from firmatlas.schemas import EXCEPTION_SCHEMA
 from firmatlas.sinks.tables import write_reports
@@ -39,7 +39,7 @@ def propose_matches(places: DataFrame, geography: Geography) -> DataFrame:
     """Unclaimed official municipalities for each code of which no row resolves.
 
     ``match_kind`` is ``spelling`` for the three nearest names and ``words`` for names that only add or
-    leave off last words. A candidate is ``unrivalled`` if no other of its kind is as good. An exception
+    leave off outer words. A candidate is ``unrivalled`` if no other of its kind is as good. An exception
     overrides a code's name match in every state, so a code that resolves somewhere gets no proposal.
     """
     crosswalk, coded = geography.crosswalk, F.col("codigo_ibge_7").isNotNull()
@@ -53,7 +53,7 @@ def propose_matches(places: DataFrame, geography: Geography) -> DataFrame:
     place = Window.partitionBy(*PLACE_KEY)
     kinds = {
         "spelling": (nearest_names(problems, unclaimed).drop("position"), place.orderBy("distance")),
-        "words": (suggest_by_leading_words(problems, unclaimed), place),
+        "words": (suggest_by_words(problems, unclaimed), place),
     }
     by_spelling, by_words = (
         candidates.withColumns({"match_kind": F.lit(kind), "unrivalled": F.count("*").over(rivals) == 1})
@@ -63,7 +63,7 @@ def propose_matches(places: DataFrame, geography: Geography) -> DataFrame:
 
 
 def approve_clear_matches(max_changed_share: float = 0.2) -> Approval:
-    """Accept an unrivalled candidate that differs only in last words, or in at most that share of the letters."""
+    """Accept an unrivalled candidate that differs only in outer words, or in at most that share of its letters."""
     close = F.col("distance") <= F.length("registry_name") * max_changed_share
     return lambda proposals: proposals.where(F.col("unrivalled") & (close | (F.col("match_kind") == "words")))
 
@@ -109,5 +109,6 @@ def repair_geography(places: DataFrame, geography: Geography, approve: Approval,
         .join(passes, list(PLACE_KEY), "left")
         .select(*PLACE_KEY, "registry_name", "causa", "row_count", fate.alias("outcome"), "pass_no", "codigo_ibge_7")
     )
-    tables = {"exceptions.csv": exceptions.drop("pass_no"), "outcome": outcome, "proposals.csv": proposals}
+    # The exception list is kept by hand, so it is written as one file.
+    tables = {"exceptions.csv": exceptions.drop("pass_no").coalesce(1), "outcome": outcome, "proposals.csv": proposals}
     return Repair(*write_reports(tables, output).values())

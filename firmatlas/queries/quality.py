@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.months import months_of, utc_month
 from firmatlas.operators import dedup, profiling, quality
-from firmatlas.operators.cleaning import period_from_path
+from firmatlas.operators.cleaning import count_by_month, period_from_path
 from firmatlas.operators.extract_audit import MIN_ROWS
 from firmatlas.queries.warehouse import PRIOR_YEAR, YEAR, Warehouse, stack
 from firmatlas.sources.tables import describe_table, read_parquet
@@ -86,7 +86,7 @@ def export_volume_check(spark: SparkSession, data_dir: str, min_rows: int = MIN_
 
 def monthly_volume_check(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Each month's record count against the median month's, to catch incomplete or doubled deliveries."""
-    return quality.check_monthly_volume(Warehouse(spark, data_dir).clean(), year)
+    return quality.check_monthly_volume(count_by_month(Warehouse(spark, data_dir).records()), year)
 
 
 def join_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from firmatlas.schemas import ARCHIVE_ORIGIN, text_schema
 from firmatlas.sources import zip_members
 from firmatlas.sources.files import list_files, spread_over_tasks
 from firmatlas.sources.zip_members import BLOCK_SCHEMA, DAMAGED, LOADED, MEMBER_KEY, MEMBER_SCHEMA, NARROW, DumpFormat
-from firmatlas.workspace import broadcast_if_small, checkpoint, materialize, observed, run_together
+from firmatlas.workspace import broadcast_if_small, checkpoint, materialize, observed, parallelism, run_together
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +60,9 @@ class ArchiveScan:
 
     def __init__(self, archives: DataFrame, dump: DumpFormat = REGISTRY_DUMP) -> None:
         spark = archives.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        files = archives.select("root", "file_path", "size_bytes").repartition(cores, "file_path")
+        files = archives.select("root", "file_path", "size_bytes").repartition(parallelism(spark), "file_path")
         work = spread_over_tasks(files.mapInArrow(zip_members.read_directories, MEMBER_SCHEMA))
-        largest_whole = max(dump.split_above_bytes, work.total_bytes // max(cores, 4))
+        largest_whole = max(dump.split_above_bytes, work.fair_share_bytes)
         self._dump, self._oversize = dump, F.col("size_bytes") > largest_whole
 
         steps = [self._inspect, self._cut] if work.largest_bytes > largest_whole else [self._inspect]

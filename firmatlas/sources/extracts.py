@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import codecs
-import itertools
+import io
 from collections.abc import Iterator
-from typing import BinaryIO
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
 
 from firmatlas.schemas import EXTRACT_COLUMNS, text_schema
 from firmatlas.sources.delimited import first_record, parse_records, record_blocks
-from firmatlas.sources.files import FileAccess, rows_of, spread_over_tasks
+from firmatlas.sources.files import Batches, FileAccess, rows_of, spread_over_tasks
 
 LINE_SCHEMA = text_schema(
     *("file_path", "row_no", "has_bom", "delimiter", "header", *EXTRACT_COLUMNS),
@@ -24,50 +26,106 @@ LINE_SCHEMA = text_schema(
 )
 LINE_ARROW_SCHEMA = to_arrow_schema(LINE_SCHEMA)
 
+# A stretch of whole records in a file. A file that is read in one go has no start.
+RANGE_SCHEMA = "root string, file_path string, size_bytes bigint, start bigint"
+RANGE_BYTES = 8 * 1024 * 1024
+
 # Splitting at this control character leaves the lines of a one-column file whole.
 NO_DELIMITER = "\x1f"
 
 
-def _detect_delimiter(first_line: bytes) -> str | None:
-    semicolons, commas = first_line.count(b";"), first_line.count(b",")
-    return "," if commas > semicolons else ";" if semicolons else None
-
-
-def _read_extract(file_path: str, stream: BinaryIO) -> Iterator[pa.Table]:
-    has_bom = stream.read(3) == codecs.BOM_UTF8
-    if not has_bom:
-        stream.seek(0)
-    blocks = (block.decode(errors="replace").encode() for block in record_blocks(stream))
-    first_block = next(blocks, b"")
-    first_line = first_block[1:].partition(b"\n")[0].removesuffix(b"\r")
-    delimiter = _detect_delimiter(first_line)
-    header = first_record(first_block, delimiter or NO_DELIMITER) if first_line else [""] if first_block else []
-    description = {"file_path": file_path, "row_no": 0, "has_bom": has_bom, "delimiter": delimiter, "header": header}
-    yield pa.Table.from_pylist([description], LINE_ARROW_SCHEMA)
-    if not header:
-        return
+class _Layout(NamedTuple):
+    has_bom: bool
+    delimiter: str | None
+    header: list[str]
+    header_is_record: bool
+
+
+def _text_blocks(stream: BinaryIO) -> Iterator[bytes]:
+    return (block.decode(errors="replace").encode() for block in record_blocks(stream))
+
+
+def _skip_bom(stream: BinaryIO) -> int:
+    """Go to where the text starts, and return that position."""
+    stream.seek(0)
+    return stream.seek(3 if stream.read(3) == codecs.BOM_UTF8 else 0)
+
 
+def _read_layout(stream: BinaryIO) -> _Layout:
+    has_bom = _skip_bom(stream) > 0
+    block = next(_text_blocks(stream), b"")
+    first_line = block[1:].partition(b"\n")[0].removesuffix(b"\r")
+    if not first_line:
+        return _Layout(has_bom, None, [""] if block else [], header_is_record=False)
+    semicolons, commas = first_line.count(b";"), first_line.count(b",")
+    delimiter = "," if commas > semicolons else ";" if semicolons else None
+    return _Layout(has_bom, delimiter, first_record(block, delimiter or NO_DELIMITER), header_is_record=True)
+
+
+def _read_piece(piece: dict, stream: BinaryIO) -> Iterator[pa.Table]:
+    """The lines of a file, or of a range of it, numbered from the piece's ``lines_before``."""
+    layout, path = _read_layout(stream), piece["file_path"]
+    at_top = piece.get("start") in (None, _skip_bom(stream))
+    if "start" in piece:
+        stream.seek(piece["start"])
+        stream = io.BytesIO(stream.read(piece["size_bytes"]))
+    first_no = piece.get("lines_before", 1)
+    if at_top:
+        yield pa.Table.from_pylist([{"file_path": path, "row_no": 0, **layout._asdict()}], LINE_ARROW_SCHEMA)
+        first_no = 0 if layout.header_is_record else 1
+
+    header, delimiter = layout.header, layout.delimiter or NO_DELIMITER
     positions = {name: header.index(name) if name in header else None for name in EXTRACT_COLUMNS}
-    blocks = itertools.chain([first_block], blocks)
-    for table in parse_records(blocks, delimiter or NO_DELIMITER, len(header), positions, 0 if first_line else 1):
+    for table in parse_records(_text_blocks(stream), delimiter, len(header), positions, first_no):
         rows = table.slice(1) if table["record_no"][0].as_py() == 0 else table
         unset = [pa.nulls(len(rows), LINE_ARROW_SCHEMA.field(name).type) for name in ("has_bom", "delimiter", "header")]
         values = [rows[name] for name in EXTRACT_COLUMNS]
-        yield pa.table([pa.repeat(file_path, len(rows)), rows["record_no"], *unset, *values], schema=LINE_ARROW_SCHEMA)
+        yield pa.table([pa.repeat(path, len(rows)), rows["record_no"], *unset, *values], schema=LINE_ARROW_SCHEMA)
 
 
-def _read_extracts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opened(pieces: Batches) -> Iterator[tuple[dict, BinaryIO]]:
     access = FileAccess()
-    for file in rows_of(batches):
-        with access.open(file["root"], file["file_path"]) as stream:
-            for table in _read_extract(file["file_path"], stream):
-                yield from table.to_batches()
+    for piece in rows_of(pieces):
+        with access.open(piece["root"], piece["file_path"]) as stream:
+            yield piece, stream
+
+
+def _read_pieces(pieces: Batches) -> Batches:
+    for piece, stream in _opened(pieces):
+        for table in _read_piece(piece, stream):
+            yield from table.to_batches()
+
+
+def _find_ranges(files: Batches, range_bytes: int) -> Batches:
+    for file, stream in _opened(files):
+        start = _skip_bom(stream)
+        # A block is one byte longer than its records, as it starts with an empty line.
+        for size in [len(block) - 1 for block in record_blocks(stream, range_bytes)] or [0]:
+            yield pa.RecordBatch.from_pylist([file | {"size_bytes": size, "start": start}])
+            start += size
+
+
+def _count_lines(ranges: Batches) -> Batches:
+    for piece, stream in _opened(ranges):
+        yield pa.RecordBatch.from_pylist([piece | {"lines": sum(map(len, _read_piece(piece, stream)))}])
 
 
-def scan_extracts(files: DataFrame) -> DataFrame:
-    """Read the listed files by header name, in one pass.
+def scan_extracts(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read the listed files by header name.
 
     Every file, even an empty one, has a row numbered 0 that holds ``has_bom``, ``delimiter`` and
-    ``header``. Its data rows follow from 1, with null for the columns that the file lacks.
+    ``header``. Its data rows follow from 1, with null for the columns that the file lacks. A file that
+    would hold up the scan is cut into ranges, which all tasks count and then parse.
     """
-    return spread_over_tasks(files).rows.mapInArrow(_read_extracts, LINE_SCHEMA)
+    work = spread_over_tasks(files.select("root", "file_path", "size_bytes"))
+    largest_whole = max(range_bytes, work.fair_share_bytes)
+    oversize = F.col("size_bytes") > largest_whole
+    lines = work.rows.where(~oversize).mapInArrow(_read_pieces, LINE_SCHEMA)
+    if work.largest_bytes <= largest_whole:
+        return lines
+
+    ranges = work.rows.where(oversize).mapInArrow(partial(_find_ranges, range_bytes=range_bytes), RANGE_SCHEMA)
+    counted = spread_over_tasks(ranges).rows.mapInArrow(_count_lines, f"{RANGE_SCHEMA}, lines bigint")
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("start"))
+    numbered = spread_over_tasks(counted.withColumn("lines_before", so_far - F.col("lines"))).rows
+    return lines.unionByName(numbered.mapInArrow(_read_pieces, LINE_SCHEMA))

@@ -23,7 +23,9 @@ from pyspark.sql.types import LongType
 from firmatlas import storage
 from firmatlas.functions.measures import total
 from firmatlas.schemas import text_schema
-from firmatlas.workspace import checkpoint, observed
+from firmatlas.workspace import checkpoint, observed, parallelism
+
+Batches = Iterator[pa.RecordBatch]
 
 LISTING_SCHEMA = text_schema("root", "file_path", "size_bytes", size_bytes=LongType())
 MAX_WALKED_FOLDERS = 100
@@ -110,7 +112,7 @@ class FileAccess:
             stream.write(content)
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def rows_of(batches: Batches) -> Iterator[dict]:
     """The rows of a task's input, for inputs with one row per file or archive member."""
     for batch in batches:
         yield from batch.to_pylist()
@@ -130,7 +132,7 @@ def _split_tree(root: str, wanted: int) -> list[tuple[str, bool]]:
     return [(folder, False) for folder in opened] + [(folder, True) for folder in frontier]
 
 
-def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_pieces(batches: Batches) -> Batches:
     access = FileAccess()
     for piece in rows_of(batches):
         found = access.entries(piece["root"], piece["folder"], piece["recursive"])
@@ -144,16 +146,19 @@ def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, empty and hidden ones included. Tasks list the sub-folders in parallel."""
     root = storage.qualified_uri(spark, root)
-    pieces = [(root, *piece) for piece in _split_tree(root, spark.sparkContext.defaultParallelism)]
+    pieces = [(root, *piece) for piece in _split_tree(root, parallelism(spark))]
     folders = spark.createDataFrame(pieces, "root string, folder string, recursive boolean")
     return folders.mapInArrow(_list_pieces, LISTING_SCHEMA)
 
 
 class Workload(NamedTuple):
-    """Rows that each stand for some input, partitioned into tasks, with the size of all and of the largest."""
+    """Rows that each stand for some input, partitioned into tasks.
+
+    A row larger than ``fair_share_bytes``, one core's share of the whole, would finish last on its own.
+    """
 
     rows: DataFrame
-    total_bytes: int
+    fair_share_bytes: int
     largest_bytes: int
 
 
@@ -166,12 +171,12 @@ def spread_over_tasks(work: DataFrame) -> Workload:
     stored = checkpoint(measured.sortWithinPartitions(size.desc()).withColumns(turns))
 
     rows, total_bytes, largest_bytes = (seen.get[name] for name in ("rows", "bytes", "largest"))
-    cores = work.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(work.sparkSession)
     wanted = max(math.ceil((total_bytes + rows * OPEN_COST_BYTES) / BYTES_PER_TASK), cores)
     tasks = max(min(wanted, rows), 1)
     # Each partition deals its rows in turn, starting from a task of its own.
     task = (F.col("_dealer") * math.ceil(tasks / cores) + F.col("_turn")) % tasks
-    return Workload(stored.repartitionById(tasks, task.cast("int")).drop(*turns), total_bytes, largest_bytes)
+    return Workload(stored.repartitionById(tasks, task.cast("int")).drop(*turns), total_bytes // cores, largest_bytes)
 
 
 def restore_files(file_table: DataFrame, root: str) -> str:
@@ -179,7 +184,7 @@ def restore_files(file_table: DataFrame, root: str) -> str:
     uri = storage.qualified_uri(file_table.sparkSession, root)
     storage.create_folder(file_table.sparkSession, root)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(batches: Batches) -> Batches:
         access = FileAccess()
         for batch in batches:
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):

@@ -18,9 +18,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType
 
 from firmatlas.schemas import REGISTRY_FIELDS, text_schema
 from firmatlas.sources.delimited import BLOCK_BYTES, first_record, parse_records, record_blocks
-from firmatlas.sources.files import FileAccess, rows_of
-
-Batches = Iterator[pa.RecordBatch]
+from firmatlas.sources.files import Batches, FileAccess, rows_of
 
 LOADED, EMPTY, NARROW, UNDECODABLE = "loaded", "empty", "narrow", "undecodable"
 DAMAGED, NO_MEMBERS = "damaged", "no_members"

@@ -22,6 +22,7 @@ from firmatlas import storage
 MAX_BROADCAST_SETTING = "spark.firmatlas.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
+MIN_PARALLELISM = 8
 
 _temporary_parents: list[str] = []
 
@@ -97,6 +98,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size.get["bytes"] <= max_broadcast_bytes(df.sparkSession) else stored.hint("merge")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to aim for. A cluster that is still scaling up reports fewer cores than it will have."""
+    return max(spark.sparkContext.defaultParallelism, MIN_PARALLELISM)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
     # A failed task gets a second attempt, as it would on a cluster.
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

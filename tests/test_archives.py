@@ -16,6 +16,7 @@ from firmatlas.queries import archives as queries
 from firmatlas.schemas import FILE_TABLE_SCHEMA, REGISTRY_FIELDS
 from firmatlas.sources import files, zip_members
 from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, discover_archives
+from firmatlas.workspace import parallelism
 from tests.support import brute_force
 from tests.support.dumps import archive, fields, member, write_tree
 from tests.support.rows import assert_same_rows, rows_of, table
@@ -97,11 +98,11 @@ def test_an_oversize_member_is_parsed_by_many_tasks_with_the_same_result(spark,
     assert_same_rows(scan.records(), records)
     assert_same_rows(scan.report(), report)
     per_task = Counter(rows_of(scan.records(["uf"]).select(F.spark_partition_id())))
-    assert max(per_task.values()) <= len(records) / min(spark.sparkContext.defaultParallelism, 4) * 1.5
+    assert max(per_task.values()) <= len(records) * 3 / 8
 
 
 def test_large_members_of_one_archive_go_to_different_tasks(spark):
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallelism(spark)
     sizes = table(spark, "size_bytes bigint", [(10**6,), (1,), (1,)] * cores).coalesce(1)
     dealt = files.spread_over_tasks(sizes).rows.select("size_bytes", F.spark_partition_id())
     assert len({task for size, task in rows_of(dealt) if size > 1}) == cores

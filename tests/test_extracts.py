@@ -3,10 +3,14 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from firmatlas.plans.investigation import audit_extracts
 from firmatlas.queries import exports
 from firmatlas.rules import LOGISTICS_CODES
 from firmatlas.schemas import REQUIRED_EXTRACT_COLUMNS
+from firmatlas.sources.extracts import scan_extracts
+from firmatlas.sources.files import list_files
 from tests.support.brute_force import read_extract
 from tests.support.dumps import write_tree
 from tests.support.rows import assert_same_rows
@@ -68,6 +72,15 @@ def test_seven_checks(spark, data):
     assert_same_rows(exports.export_audit(spark, data.folder), expected)
 
 
+def test_a_file_read_in_ranges_gives_the_same_numbered_rows(spark, odd, tmp_path):
+    large = dict(odd.files("audit_files"))["commas/short.csv"]
+    files = list_files(spark, write_tree(tmp_path, {**dict(odd.files("audit_files")), "headless.csv": b"\n" + large}))
+    in_ranges = scan_extracts(files, range_bytes=1000)
+    whole = scan_extracts(files)
+    assert_same_rows(*(lines.withColumn("header", F.col("header").cast("string")) for lines in (in_ranges, whole)))
+    assert in_ranges.where("file_path = 'usual.csv'").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_supporting_reports(spark, odd, tmp_path):
     reports = audit_extracts(spark, write_tree(tmp_path / "in", dict(odd.files("audit_files"))), f"{tmp_path}/out")
     rates, gaps, ends = [], [], []

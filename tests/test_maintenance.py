@@ -57,18 +57,18 @@ def test_applying_exceptions_equals_enriching_anew_and_then_changes_nothing(spar
 
 def test_a_resumed_backfill_keeps_finished_months_and_ignores_unfinished_output(spark, odd, tmp_path):
     tables, backfill = Warehouse(spark, odd.folder), Backfill(spark, str(tmp_path))
-    still_open = backfill.run(tables.clean(), tables.crosswalk, until="2025-02")
+    still_open = backfill.run(tables.records(), tables.crosswalk, until="2025-02")
     assert backfill.completed_months() == ["2024-12", "2025-01", "2025-02"]
     finished = file_states(tmp_path)
     # What a run might leave behind if it stopped before recording the month; made up for the test.
     leftover = table(spark, PUBLISHED_SCHEMA, [("leftover", None, None, None, None, None, still_open[0])])
     leftover.write.parquet(backfill.month_path(still_open[0]))
 
-    assert backfill.run(tables.clean(), tables.crosswalk) == []
+    assert backfill.run(tables.records(), tables.crosswalk) == []
     assert finished.items() <= file_states(tmp_path).items()
     assert_same_rows(backfill.merge(), odd.expected("gold_to_final", where="mes_competencia IS NOT NULL"))
     runs = dict(rows_of(backfill.summary(), "mes_competencia", "run_no"))
     assert runs == {month: 1 if month <= "2025-02" else 2 for month in backfill.completed_months()}
 
     everything = file_states(tmp_path)
-    assert backfill.run(tables.clean(), tables.crosswalk) == [] and file_states(tmp_path) == everything
+    assert backfill.run(tables.records(), tables.crosswalk) == [] and file_states(tmp_path) == everything

@@ -3,12 +3,14 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import firmatlas.queries
+from firmatlas.queries import releases, streams
 from firmatlas.queries.statements import has_statement, statement
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, rows_of
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -20,11 +22,29 @@ def stated_queries():
                 yield function
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, started ahead in threads, as each one alone leaves most cores idle."""
+
+    def run(query, folder):
+        result = query(spark, folder)
+        return result.dtypes, rows_of(result)
+
+    futures = {}
+    with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
+        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+            query, folder = case["query"], request.getfixturevalue(case["data"]).folder
+            registers_with_session = query is releases.published_table_query or query.__module__ == streams.__name__
+            futures[query, folder] = (in_turn if registers_with_session else together).submit(run, query, folder)
+        yield futures
+        for future in futures.values():
+            future.cancel()
+
+
 @pytest.mark.parametrize("query", list(stated_queries()), ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_says(spark, query, data):
-    result = query(spark, data.folder)
+def test_query_returns_what_its_statement_says(outcomes, query, data):
+    types, rows = outcomes[query, data.folder].result()
     expected = data.duck.execute(statement(query.__name__))
 
-    types = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
-    assert result.dtypes == types
-    assert_same_rows(result, expected.fetchall())
+    assert types == [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
+    assert_same_rows(rows, expected.fetchall())
