@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from firmatlas.functions.months import MONTH_PATTERN
 from firmatlas.operators.extract_audit import MIN_ROWS
 from firmatlas.operators.geography import Geography, count_places
 from firmatlas.operators.quality import APPROVED
+from firmatlas.plans.backfill import Backfill
 from firmatlas.plans.ingest import ingest_archives, load_records
 from firmatlas.plans.investigation import audit_extracts, diagnose_export, investigate_unresolved
 from firmatlas.plans.release import Release
 from firmatlas.plans.repair import approve_clear_matches, approve_listed, repair_geography
+from firmatlas.queries.catalog import all_queries
 from firmatlas.rules import DEFAULT_RULES, Rules
+from firmatlas.schemas import RECORD_SCHEMA
 from firmatlas.session import build_session
+from firmatlas.sinks.tables import write_parquet
 from firmatlas.sources import lists
-from firmatlas.sources.archives import discover_archives
-from firmatlas.sources.tables import read_csv
+from firmatlas.sources.archives import dated_tree, discover_archives
+from firmatlas.sources.tables import read_csv, read_parquet
 from firmatlas.streaming.archives import ArchiveIngest
 from firmatlas.workspace import temporary_scratch
 
@@ -45,7 +51,7 @@ def _geography(spark: SparkSession, args: Arguments) -> Geography:
 
 
 def _release(spark: SparkSession, args: Arguments) -> Release:
-    return Release(spark, args.source, _geography(spark, args), _rules(args), per_site=args.per_site)
+    return Release(spark, dated_tree(args.source), _geography(spark, args), _rules(args), per_site=args.per_site)
 
 
 def annual(spark: SparkSession, args: Arguments) -> None:
@@ -74,24 +80,31 @@ def accept(spark: SparkSession, args: Arguments) -> int | None:
 
 def investigate(spark: SparkSession, args: Arguments) -> None:
     """Explain why records of the dumps get no municipality."""
-    investigate_unresolved(spark, args.source, _geography(spark, args), args.output, _rules(args))
+    investigate_unresolved(spark, dated_tree(args.source), _geography(spark, args), args.output, _rules(args))
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Propose exceptions for unmatched municipalities and write the extended list."""
-    places = count_places(ingest_archives(discover_archives(spark, args.source), _rules(args)).silver)
+    places = count_places(ingest_archives(discover_archives(spark, dated_tree(args.source)), _rules(args)).silver)
     approve = approve_listed(read_csv(spark, args.approved)) if args.approved else approve_clear_matches()
     repair_geography(places, _geography(spark, args), approve, args.output)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Add new archives to a table of raw records."""
-    load_records(spark, args.source, args.output)
+    load_records(spark, dated_tree(args.source), args.output)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Append the selected records of newly landed archives to a Silver table."""
-    ArchiveIngest(spark, args.source, args.output, _rules(args)).catch_up()
+    ArchiveIngest(spark, dated_tree(args.source), args.output, _rules(args)).catch_up()
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Publish a table of raw records month by month, resuming after a stop, and merge the months."""
+    job = Backfill(spark, args.output)
+    job.run(read_parquet(spark, args.source, RECORD_SCHEMA), _geography(spark, args).crosswalk, _rules(args))
+    job.merge()
 
 
 def diagnose(spark: SparkSession, args: Arguments) -> None:
@@ -100,11 +113,22 @@ def diagnose(spark: SparkSession, args: Arguments) -> None:
 
 
 def audit(spark: SparkSession, args: Arguments) -> int | None:
-    """Run the seven-part integrity audit on a folder of CSV extracts."""
-    checks = audit_extracts(spark, args.source, args.output, _rules(args), args.min_rows)["audit"]
+    """Run the seven-part integrity audit on the .csv files below a folder."""
+    checks = audit_extracts(spark, args.source, args.output, _rules(args), args.min_rows, suffix=".csv")["audit"]
     return None if checks.where("NOT passed").isEmpty() else CHECK_FAILED
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a folder of tables and write its result as Parquet."""
+    write_parquet(all_queries()[args.name](spark, args.source), args.output)
+
+
+def _month(text: str) -> str:
+    if not re.fullmatch(MONTH_PATTERN, text):
+        raise argparse.ArgumentTypeError(f"expected YYYY-MM, got {text!r}")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     rules, geography, release, year, month = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     rules.add_argument("--status", default=DEFAULT_RULES.active_status, help="the registration status to keep")
@@ -115,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     geography.add_argument("--exceptions", help="the manual exceptions, as CSV or .parquet")
     release.add_argument("--per-site", action="store_true", help="publish branches apart, under 14-digit numbers")
     year.add_argument("--year", type=int, required=True)
-    month.add_argument("--month", required=True, metavar="YYYY-MM")
+    month.add_argument("--month", type=_month, required=True, metavar="YYYY-MM")
 
     parser = argparse.ArgumentParser(prog="firmatlas", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -138,8 +162,13 @@ def _parser() -> argparse.ArgumentParser:
     add(repair, geography, rules).add_argument("--approved", help="a CSV of the cod_mun_rfb and cd_mun to accept")
     add(load)
     add(ingest, rules)
+    add(backfill, geography, rules)
     add(diagnose)
     add(audit, rules).add_argument("--min-rows", type=int, default=MIN_ROWS)
+    ready_made, known = add(query), all_queries()
+    ready_made.add_argument("--name", required=True, choices=known, metavar="QUERY")
+    ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
+    ready_made.epilog = "\n".join(f"{name:28}{function.__doc__}" for name, function in known.items())
     return parser
 
 

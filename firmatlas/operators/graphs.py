@@ -32,9 +32,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Groups:
 
 
 def _merge_into_leaders(edges: DataFrame, leaders: Groups) -> DataFrame:
+    """The edges between leaders. Both original ends stay until the last join, as they salt a hub's edges."""
     for end in "ab":
-        edges = leaders.attach(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("leader", end)
-    return edges
+        found = leaders.attach(edges.withColumn("node", F.col(end)))
+        edges = found.drop("node").withColumnRenamed("leader", f"{end}_leader")
+    return edges.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ class Groups:
     def attach(self, rows: DataFrame, how: str = "inner", lookup: DataFrame | None = None) -> DataFrame:
         """Join rows to their group's aggregates, or to another ``lookup`` with the same key.
 
-        The rows of a hot key are salted into parts, and its one lookup row is copied to each part.
+        The rows of a hot key are salted into parts by their values, so they should not be copies of each
+        other. The key's one lookup row is copied to each part.
         """
         lookup = self.table if lookup is None else lookup
         if self.hot is None:

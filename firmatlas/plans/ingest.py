@@ -17,6 +17,7 @@ from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import RECORD_SCHEMA, SELECTION_FIELDS
 from firmatlas.sinks.tables import write_parquet
 from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, discover_archives
+from firmatlas.sources.files import Tree
 from firmatlas.sources.tables import read_parquet
 from firmatlas.sources.zip_members import LOADED, DumpFormat
 from firmatlas.workspace import materialize, observed
@@ -64,7 +65,7 @@ def ingest_archives(
 
 def load_records(
     spark: SparkSession,
-    raw_root: str,
+    raw_root: Tree,
     table_path: str,
     loaded_at: datetime | None = None,
     dump: DumpFormat = REGISTRY_DUMP,
@@ -87,7 +88,7 @@ def load_records(
     return read_parquet(spark, table_path, RECORD_SCHEMA).select(*RECORD_SCHEMA.names)
 
 
-def report_archives(spark: SparkSession, raw_root: str, output: str, dump: DumpFormat = REGISTRY_DUMP) -> DataFrame:
+def report_archives(spark: SparkSession, raw_root: Tree, output: str, dump: DumpFormat = REGISTRY_DUMP) -> DataFrame:
     """Write ``members``, the fate of every archive member, and ``skipped``, those that give no records."""
     members = write_parquet(ArchiveScan(discover_archives(spark, raw_root), dump).report(), f"{output}/members")
     write_parquet(members.where(F.col("status") != LOADED), f"{output}/skipped")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmatlas.operators import diagnosis, extract_audit
 from firmatlas.operators.geography import Geography, count_places, enrich_geography
@@ -14,14 +15,14 @@ from firmatlas.schemas import ARCHIVE_ORIGIN
 from firmatlas.sinks.tables import write_reports
 from firmatlas.sources.archives import discover_archives
 from firmatlas.sources.extracts import scan_extracts
-from firmatlas.sources.files import list_files
+from firmatlas.sources.files import Tree, list_files
 from firmatlas.sources.tables import read_parquet
 from firmatlas.workspace import checkpoint, materialize
 
 
 def investigate_unresolved(
     spark: SparkSession,
-    raw_root: str,
+    raw_root: Tree,
     geography: Geography,
     output: str,
     rules: Rules = DEFAULT_RULES,
@@ -58,10 +59,16 @@ def diagnose_export(spark: SparkSession, export_path: str, output: str, examples
 
 
 def audit_extracts(
-    spark: SparkSession, root: str, output: str, rules: Rules = DEFAULT_RULES, min_rows: int = extract_audit.MIN_ROWS
+    spark: SparkSession,
+    root: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    min_rows: int = extract_audit.MIN_ROWS,
+    suffix: str = "",
 ) -> dict[str, DataFrame]:
-    """Run the seven-part audit on every CSV file below ``root``, and write it with its supporting detail."""
-    lines = materialize(scan_extracts(list_files(spark, root)), "extract_lines")
+    """Run the seven-part audit on the files below ``root`` that end in ``suffix``, and write it with its detail."""
+    files = list_files(spark, root).where(F.col("file_path").endswith(suffix))
+    lines = materialize(scan_extracts(files), "extract_lines")
     reports = {
         "audit": extract_audit.audit_extracts(lines, rules, min_rows),
         "fill_rates": extract_audit.fill_rates(lines),

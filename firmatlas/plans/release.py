@@ -29,6 +29,7 @@ from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import ARCHIVE_ORIGIN
 from firmatlas.sinks.tables import Delivery, write_months, write_parquet, write_reports, write_with_fallback
 from firmatlas.sources.archives import REGISTRY_DUMP, discover_archives
+from firmatlas.sources.files import Tree
 from firmatlas.sources.zip_members import DumpFormat
 from firmatlas.workspace import run_together
 
@@ -49,7 +50,7 @@ class Release:
     """
 
     spark: SparkSession
-    raw_root: str
+    raw_root: Tree
     geography: Geography
     rules: Rules = DEFAULT_RULES
     dump: DumpFormat = REGISTRY_DUMP

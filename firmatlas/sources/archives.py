@@ -14,6 +14,7 @@ whole scan is therefore only unpacked by its task, into stored blocks, which all
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -26,7 +27,7 @@ from firmatlas.functions.months import month_from_path, month_number, year_of
 from firmatlas.operators.ranking import with_total_before
 from firmatlas.schemas import ARCHIVE_ORIGIN, text_schema
 from firmatlas.sources import zip_members
-from firmatlas.sources.files import list_files, spread_over_tasks
+from firmatlas.sources.files import Subfolder, Tree, list_files, spread_over_tasks
 from firmatlas.sources.zip_members import BLOCK_SCHEMA, DAMAGED, LOADED, MEMBER_KEY, MEMBER_SCHEMA, NARROW, DumpFormat
 from firmatlas.workspace import broadcast_if_small, checkpoint, materialize, observed, parallelism, run_together
 
@@ -38,7 +39,13 @@ FAULTS = (DAMAGED, NARROW, zip_members.UNDECODABLE)
 BLOCKS_PER_FILE = 8
 
 
-def discover_archives(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+def dated_tree(path: str) -> Tree:
+    """A path such as ``dumps/2025-01`` or ``dumps/ano=2025`` as a subfolder, so that its files keep their month."""
+    dated = re.fullmatch(r"(.*?/|)(ano=\d{4}(?:/mes=\d\d?)?|\d{4}-\d\d)/*", path)
+    return Subfolder(dated[1] or ".", dated[2]) if dated else path
+
+
+def discover_archives(spark: SparkSession, root: Tree, year: int | None = None, month: int | None = None) -> DataFrame:
     """The ``.zip`` files below a root, optionally of one year or month. No file is opened.
 
     The month is read from the path below the root, so the result does not depend on where the root lies.

@@ -38,6 +38,16 @@ READ_BUFFER_BYTES = 256 * 1024
 ROWS_PER_PARTITION_ID = 2**33
 
 
+class Subfolder(NamedTuple):
+    """One folder of a tree. Only it is listed, but file paths stay relative to the tree's ``root``."""
+
+    root: str
+    folder: str
+
+
+Tree = str | Subfolder
+
+
 class StorageError(Exception):
     """The storage failed, not the file's content. The task must fail and be retried, not skip the file."""
 
@@ -118,12 +128,12 @@ def rows_of(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _split_tree(root: str, wanted: int) -> list[tuple[str, bool]]:
+def _split_tree(root: str, top: str, wanted: int) -> list[tuple[str, bool]]:
     """Cut a tree into up to about ``wanted`` pieces ``(folder, recursive)`` that hold each file once.
 
     Only the top of the tree is walked for this. The walk ends as soon as folders turn out to be large.
     """
-    access, opened, frontier, entries_seen = FileAccess(), [], [""], 0
+    access, opened, frontier, entries_seen = FileAccess(), [], [top], 0
     while 0 < len(frontier) < wanted and len(opened) < MAX_WALKED_FOLDERS and entries_seen < MAX_WALKED_ENTRIES:
         opened.append(frontier.pop(0))
         inside = list(access.entries(root, opened[-1], recursive=False))
@@ -143,10 +153,11 @@ def _list_pieces(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(files)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, empty and hidden ones included. Tasks list the sub-folders in parallel."""
+def list_files(spark: SparkSession, tree: Tree) -> DataFrame:
+    """Every file of a tree, empty and hidden ones included. Tasks list the sub-folders in parallel."""
+    root, top = (tree, "") if isinstance(tree, str) else tree
     root = storage.qualified_uri(spark, root)
-    pieces = [(root, *piece) for piece in _split_tree(root, parallelism(spark))]
+    pieces = [(root, *piece) for piece in _split_tree(root, top, parallelism(spark))]
     folders = spark.createDataFrame(pieces, "root string, folder string, recursive boolean")
     return folders.mapInArrow(_list_pieces, LISTING_SCHEMA)
 

@@ -91,15 +91,24 @@ def keep_as_previous(spark: SparkSession, table: str, part: str = "") -> None:
         move(spark, posixpath.join(table, part), posixpath.join(parent, PREVIOUS_FOLDER, f"{name}.{stamp}", part))
 
 
+def _is_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a finished write, or nothing but the remains of an unfinished one."""
+    finished = exists(spark, posixpath.join(path, "_SUCCESS"))
+    return finished or all(name.startswith(("_", ".", "part-")) for name in children(spark, path))
+
+
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` produce the folder at ``path``.
 
     Existing output stays in service until its replacement is complete. So a failed run damages
-    nothing, and the replacement may be computed from the output it replaces.
+    nothing, and the replacement may be computed from the output it replaces. A path that holds
+    anything but Spark's output is refused, as it is more likely mistyped than meant.
     """
     if not exists(spark, path):
         write(path)
         return
+    if not _is_spark_output(spark, path):
+        raise FileExistsError(f"{path} exists and is not a table")
     incoming = incoming_path(path)
     write(incoming)
     keep_as_previous(spark, path)

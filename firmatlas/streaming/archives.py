@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from firmatlas import storage
@@ -12,7 +13,7 @@ from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import ARCHIVE_ORIGIN, SELECTION_FIELDS, SILVER_COLUMNS, text_schema
 from firmatlas.sinks.versioned import VersionedTable
 from firmatlas.sources.archives import REGISTRY_DUMP, REPORT_COLUMNS, ArchiveScan, discover_archives
-from firmatlas.sources.files import LISTING_SCHEMA
+from firmatlas.sources.files import LISTING_SCHEMA, Tree
 from firmatlas.sources.tables import read_parquet
 from firmatlas.sources.zip_members import DumpFormat
 from firmatlas.streaming.job import StreamJob
@@ -32,7 +33,7 @@ class ArchiveIngest:
     def __init__(
         self,
         spark: SparkSession,
-        landing: str,
+        landing: Tree,
         folder: str,
         rules: Rules = DEFAULT_RULES,
         dump: DumpFormat = REGISTRY_DUMP,
@@ -52,7 +53,8 @@ class ArchiveIngest:
         landed = discover_archives(self._spark, self._landing)
         if storage.exists(self._spark, self._arrivals):
             landed = landed.join(read_parquet(self._spark, self._arrivals, LISTING_SCHEMA), "file_path", "left_anti")
-        landed.select(*LISTING_SCHEMA.names).hint("rebalance").write.mode("append").parquet(self._arrivals)
+        announcements = landed.select(*LISTING_SCHEMA.names).hint("rebalance", F.col("file_path"))
+        announcements.write.mode("append").parquet(self._arrivals)
 
     def _ingest(self, archives: DataFrame, batch_no: int) -> None:
         scan = ArchiveScan(archives, self._dump)

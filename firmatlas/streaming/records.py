@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from firmatlas import storage
 from firmatlas.functions.months import is_late, utc_date
 from firmatlas.operators.cleaning import clean_records
 from firmatlas.operators.dedup import LOAD_ORDER, dedup_first
@@ -17,9 +18,10 @@ from firmatlas.operators.publishing import KEY, VALUE_COLUMNS
 from firmatlas.operators.selection import is_selected, select_silver
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import RECORD_SCHEMA, SITE_KEY, text_schema
+from firmatlas.sinks.tables import write_parquet
 from firmatlas.sinks.versioned import VersionedTable
 from firmatlas.streaming.job import StreamJob
-from firmatlas.workspace import materialize, observed
+from firmatlas.workspace import observed
 
 
 def read_record_stream(spark: SparkSession, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -80,12 +82,13 @@ def count_by_state(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         arrived = batch.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
         arrived, span = observed(arrived, first=F.min(month), last=F.max(month))
-        arrived = materialize(arrived, "batch_companies")
-        known = counted.read().where(month.between(span.get["first"], span.get["last"]) | month.isNull())
-        same = [arrived[name].eqNullSafe(known[name]) for name in rows.columns]
-        counted.merge(arrived.join(known, same, "left_anti").sortWithinPartitions(month), batch_no)
-        new_rows = arrived.select(*cell, "row_count", F.lit(0).alias("company_count"))
-        counts.merge(new_rows.union(counted.added_by(batch_no).select(*cell, F.lit(0), F.lit(1))), batch_no)
+        with storage.temporary_folder(spark, folder) as work:
+            arrived = write_parquet(arrived, f"{work}/arrived")
+            known = counted.read().where(month.between(span.get["first"], span.get["last"]) | month.isNull())
+            same = [arrived[name].eqNullSafe(known[name]) for name in rows.columns]
+            counted.merge(arrived.join(known, same, "left_anti").sortWithinPartitions(month), batch_no)
+            new_rows = arrived.select(*cell, "row_count", F.lit(0).alias("company_count"))
+            counts.merge(new_rows.union(counted.added_by(batch_no).select(*cell, F.lit(0), F.lit(1))), batch_no)
 
     return StreamJob(rows, apply_batch, counts.read, folder)
 

@@ -48,7 +48,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside this block when it ends. Results that read them end with it."""
+    """Remove, when the block ends, the scratch folders that any thread of this process made during it.
+
+    Results that still read those folders end with the block, so write what you need inside it.
+    """
     with storage.temporary_folder(spark, f"{shared_root(spark)}/firmatlas") as parent:
         _temporary_parents.append(parent)
         try:

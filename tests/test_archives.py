@@ -15,7 +15,7 @@ from firmatlas.plans.ingest import load_records, report_archives
 from firmatlas.queries import archives as queries
 from firmatlas.schemas import FILE_TABLE_SCHEMA, REGISTRY_FIELDS
 from firmatlas.sources import files, zip_members
-from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, discover_archives
+from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, dated_tree, discover_archives
 from firmatlas.workspace import parallelism
 from tests.support import brute_force
 from tests.support.dumps import archive, fields, member, write_tree
@@ -69,6 +69,19 @@ def test_discovery_by_period_ignores_the_month_of_the_root(spark, tmp_path):
         assert {row.file_path for row in discover_archives(spark, root + "/", *period).collect()} == set(expected)
 
 
+@pytest.mark.parametrize(
+    ("path", "tree"),
+    [
+        ("s3a://lake/raw/ano=2025/mes=1/", ("s3a://lake/raw/", "ano=2025/mes=1")),
+        ("/2024-05/raw/ano=2025", ("/2024-05/raw/", "ano=2025")),
+        ("2025-01", (".", "2025-01")),
+        ("/2024-05/raw/2025", "/2024-05/raw/2025"),
+    ],
+)
+def test_only_dated_folders_at_the_end_of_a_path_stay_in_the_file_paths(path, tree):
+    assert dated_tree(path) == tree
+
+
 def test_listing_a_wide_tree_finds_each_file_once(spark, tmp_path):
     names = [f"{'d/' * (n % 4)}{n % 23}/{n}.txt" for n in range(200)] + ["top.txt"]
     listed = files.list_files(spark, write_tree(tmp_path, dict.fromkeys(names, b"x")))

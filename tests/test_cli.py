@@ -32,13 +32,23 @@ def test_a_month_fails_acceptance_until_its_geography_is_repaired(run, tmp_path)
 
 
 def test_a_release_for_other_activities_and_its_checks(spark, run, tmp_path):
-    assert run("monthly", "raw", "out", "--month", "2025-01", "--activities", "4781400") == 0
+    assert run("monthly", "raw/2025-01", "out", "--month", "2025-01", "--activities", "4781400") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/companies"), "cnpj_completo") == [("00000002",)]
     assert run("diagnose", "out/companies", "diagnosis", lists=False) == 0
     assert run("audit", "out/sample.csv", "audit", lists=False) == CHECK_FAILED
+    assert spark.read.parquet(f"{tmp_path}/audit/audit").count() == 7
 
 
-def test_a_missing_option_is_a_usage_error(run):
+def test_loaded_archives_serve_the_queries_and_a_backfill(spark, run, tmp_path):
+    assert run("load", "raw", "tables/establishments.parquet", lists=False) == 0
+    assert run("query", "tables", "rejected", "--name", "rejected_records", lists=False) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected"), "reason") == [("unlisted_activity",)]
+    assert run("backfill", "tables/establishments.parquet", "year") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/year/merged"), "cnpj_completo") == [("00000001",)]
+
+
+@pytest.mark.parametrize("options", [[], ["--month", "2025-1"]])
+def test_a_missing_or_malformed_month_is_a_usage_error(run, options):
     with pytest.raises(SystemExit) as stop:
-        run("annual", "raw", "out")
+        run("monthly", "raw", "out", *options)
     assert stop.value.code == 2

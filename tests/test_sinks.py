@@ -35,6 +35,14 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     assert file_states(tmp_path / "t") == before
 
 
+def test_a_folder_of_other_things_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sinks.write_parquet(spark.range(1), str(path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_months_are_replaced_whole_emptied_on_request_and_otherwise_untouched(spark, tmp_path):
     first = [(1, "2025-01"), (2, "2025-02"), (3, "2025-02"), (4, "2025-03"), (5, None)]
     sinks.write_months(table(spark, MONTHLY, first), str(tmp_path))

@@ -1,25 +1,16 @@
 """Every query that SQL can state, against that statement: on sample data, on odd rows and on empty tables."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import firmatlas.queries
 from firmatlas.queries import releases, streams
+from firmatlas.queries.catalog import all_queries
 from firmatlas.queries.statements import has_statement, statement
 from tests.support.rows import assert_same_rows, rows_of
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
-
-
-def stated_queries():
-    for found in pkgutil.iter_modules(firmatlas.queries.__path__, "firmatlas.queries."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and has_statement(name):
-                yield function
+STATED_QUERIES = [query for name, query in all_queries().items() if has_statement(name)]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +32,7 @@ def outcomes(request, spark):
             future.cancel()
 
 
-@pytest.mark.parametrize("query", list(stated_queries()), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
 def test_query_returns_what_its_statement_says(outcomes, query, data):
     types, rows = outcomes[query, data.folder].result()
     expected = data.duck.execute(statement(query.__name__))
