@@ -18,6 +18,8 @@ from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import EXTRACT_COLUMNS, REQUIRED_EXTRACT_COLUMNS
 
 NAME, CODE, AREA = "NOME_MUN_RFB_OFICIAL", "COD_IBGE_7", "AREA_KM2"
+
+# What a sound extract looks like: semicolon-separated, with at least this many rows.
 EXPECTED_DELIMITER = ";"
 MIN_ROWS = 500
 

@@ -1,12 +1,7 @@
-"""Connected components and PageRank. Every iteration is stored, so a lost executor costs only one."""
+"""Connected components and PageRank. Progress is stored as it is made, so a lost executor costs little."""
 
 from __future__ import annotations
 
-import itertools
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +9,7 @@ from firmatlas.functions.measures import total
 from firmatlas.operators.skew import Groups, aggregate_groups
 from firmatlas.workspace import materialize, observed
 
-# A graph of up to this many links takes a few tens of megabytes.
-SMALL_GRAPH_LINKS = 1_000_000
+STEPS_PER_JOB = 6
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -60,66 +54,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _iteration_bound(damping: float, tolerance: float) -> int:
-    """The error starts below 2 and shrinks by at least ``damping`` each time, so this many steps suffice."""
-    return math.ceil(math.log(tolerance / 2, damping))
-
-
-def _rank_small_graph(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    steps = _iteration_bound(damping, tolerance)
-
-    def iterate(frame: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([frame["source"], frame["target"]]), sort=True)
-        source, target = np.split(ends, 2)
-        share = frame["weight"].to_numpy() / np.bincount(source, frame["weight"])[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(steps):
-            received = damping * np.bincount(target, score[source] * share, len(nodes))
-            score = received + (1 - received.sum()) / len(nodes)
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    return links.groupBy().applyInPandas(iterate, f"node {dict(links.dtypes)['source']}, score double")
-
-
-def _rank_large_graph(links: DataFrame, nodes: Groups, damping: float, tolerance: float) -> DataFrame:
-    has_links = F.col("links_out") > 0
-    scores = nodes.table.select("node", "links_out", F.lit(1 / nodes.count).alias("score"), F.lit(0.0).alias("before"))
-    for step in itertools.count():
-        change = F.sum(F.abs(F.col("score") - F.col("before")))
-        scores, seen = observed(scores, change=change, passed_on=F.sum(F.when(has_links, F.col("score"))))
-        scores = materialize(scores.drop("before"), "scores")
-        if seen.get["change"] <= tolerance * (1 - damping) or step >= _iteration_bound(damping, tolerance):
-            break
-        flows = nodes.attach(links.withColumnRenamed("source", "node"), lookup=scores)
-        received = flows.groupBy(F.col("target").alias("node")).agg(
-            F.sum(F.col("score") * F.col("weight") / F.col("links_out")).alias("received")
-        )
-        spread_evenly = (1 - damping * seen.get["passed_on"]) / nodes.count
-        score = spread_evenly + damping * F.coalesce("received", F.lit(0.0))
-        scores = scores.withColumnRenamed("score", "before").join(received, "node", "left")
-        scores = scores.select("node", "links_out", score.alias("score"), "before")
-    return scores.select("node", "score")
-
-
-def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_graph_links: int = SMALL_GRAPH_LINKS
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``links_in``, ``links_out`` and the PageRank ``score`` of every ``node`` of the links ``(source, target)``.
 
-    Parallel links count each, and are merged into weights first. If few links are then left, a single
-    task iterates over them, which saves a job per step. Otherwise each step is a join.
+    Parallel links count each. Every step sets a node's score to 1 plus what it receives. What nodes
+    without links would spread over all nodes changes only the scale of the result, so it is left out
+    and the scores are normalised at the end. A step then needs no total, and several run as one job.
     """
-    weighted, seen = observed(links.groupBy("source", "target").agg(F.count("*").alias("weight")), links=F.count("*"))
-    weighted = materialize(weighted, "links")
-    ends = weighted.unpivot("weight", ["source", "target"], "end", "node")
+    weighted = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")), "links")
     nodes = aggregate_groups(
-        ends,
+        weighted.unpivot("weight", ["source", "target"], "end", "node"),
         "node",
         total("weight", where=F.col("end") == "target").alias("links_in"),
         total("weight", where=F.col("end") == "source").alias("links_out"),
     )
-    if seen.get["links"] <= small_graph_links:
-        scores = _rank_small_graph(weighted, damping, tolerance)
-    else:
-        scores = _rank_large_graph(weighted, nodes, damping, tolerance)
-    return nodes.table.join(scores, "node")
+    share = (damping * F.col("weight") / F.col("links_out")).alias("share")
+    shares = nodes.attach(weighted.withColumnRenamed("source", "node")).select("node", "target", share)
+    # A link to itself that carries nothing keeps a node without incoming links in the result.
+    shares = materialize(shares.union(nodes.table.select("node", "node", F.lit(0.0))), "shares")
+
+    scores, mass, growth = nodes.table.select("node", F.lit(1.0).alias("score")), nodes.count, nodes.count
+    # Scores only grow, by at most ``damping`` times as much as in the step before, which bounds what is to come.
+    while growth * damping / (1 - damping) > tolerance * mass:
+        for _ in range(STEPS_PER_JOB):
+            received = nodes.attach(shares, lookup=scores).groupBy(F.col("target").alias("node"))
+            scores = received.agg((1 + F.sum(F.col("score") * F.col("share"))).alias("score"))
+        scores, seen = observed(scores, mass=F.sum("score"))
+        scores = materialize(scores, "scores")
+        growth, mass = seen.get["mass"] - mass, seen.get["mass"]
+    return nodes.table.join(scores, "node").withColumn("score", F.try_divide("score", F.lit(mass)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import search_key
 from firmatlas.operators.geography import PLACE_KEY, normalize_official
 from firmatlas.operators.ranking import first_per_key, top_per_group
-from firmatlas.workspace import checkpoint, parallelism
+from firmatlas.workspace import broadcast_if_small, checkpoint, parallelism
 
 PROBLEM = (*PLACE_KEY, "registry_name")
 SUGGESTION = ("cd_mun", "nm_mun", "uf_ibge")
@@ -40,7 +40,7 @@ def suggest_fuzzy(problems: DataFrame, official: DataFrame, prefix: int = 8) ->
         .select(F.substr("search_key", "start", "size").alias("fragment"), *SUGGESTION)
     )
     probes = problems.withColumn("fragment", F.substring(search_key("registry_name"), 1, prefix))
-    hits = fragments.join(probes, "fragment", "left_semi").distinct()
+    hits = fragments.join(broadcast_if_small(probes.select("fragment")), "fragment", "left_semi").distinct()
     return probes.join(hits, "fragment", "left").select(*PROBLEM, *SUGGESTION)
 
 

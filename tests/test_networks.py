@@ -51,12 +51,11 @@ def assert_ranks(result, links, tolerance):
     assert {row[0]: row[3] for row in rows} == pytest.approx(brute_force.page_rank(links), abs=tolerance)
 
 
-@pytest.mark.parametrize(("small_graph_links", "tolerance"), [(10**6, 1e-12), (0, 1e-4)], ids=["one task", "joins"])
-def test_page_rank_with_parallel_links_and_dead_ends(spark, small_graph_links, tolerance):
+def test_page_rank_with_cycles_parallel_links_dead_ends_and_hot_nodes(spark, set_conf):
+    set_conf(HOT_KEY_SETTING, 12)
     dice = random.Random(2)
     links = [(str(dice.randrange(12)), str(dice.randrange(3, 16))) for _ in range(120)]
-    edges = table(spark, "source string, target string", links)
-    assert_ranks(graphs.page_rank(edges, tolerance=tolerance, small_graph_links=small_graph_links), links, tolerance)
+    assert_ranks(graphs.page_rank(table(spark, "source string, target string", links)), links, 1e-12)
 
 
 def test_branch_network_rank(spark, data):
