@@ -123,7 +123,7 @@ def _best_clustering(points: DataFrame, k: int) -> KMeansModel:
     """The tightest of several k-means runs. Runs that leave a cluster empty do not count."""
     seeds = itertools.count()
     for _ in range(KMEANS_ATTEMPTS):
-        learners = [KMeans(k=k, seed=next(seeds), tol=0.0, maxIter=300) for _ in range(KMEANS_STARTS)]
+        learners = [KMeans(k=k, seed=next(seeds), tol=1e-9, maxIter=300) for _ in range(KMEANS_STARTS)]
         models = run_together(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
         for model in sorted(models, key=lambda model: model.summary.trainingCost):
             if sum(size > 0 for size in model.summary.clusterSizes) == k:

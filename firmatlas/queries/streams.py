@@ -16,10 +16,10 @@ from firmatlas.streaming.replay import replay_files, replay_records
 from firmatlas.workspace import scratch_folder
 
 
-def _replay_through(tables: Warehouse, make_job: Callable[..., StreamJob]) -> DataFrame:
+def _replay_through(tables: Warehouse, make_job: Callable[..., StreamJob], **stream_options: int) -> DataFrame:
     folder = scratch_folder(tables.spark, "stream")
     landing = create_folder(tables.spark, f"{folder}/landing")
-    job = make_job(records.read_record_stream(tables.spark, landing), folder=folder)
+    job = make_job(records.read_record_stream(tables.spark, landing, **stream_options), folder=folder)
     for _ in replay_records(tables.records(), landing):
         job.catch_up()
     return job.read()
@@ -53,4 +53,4 @@ def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_geography_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's late records and failed municipality matches, with an alert when failures run high."""
     tables = Warehouse(spark, data_dir)
-    return _replay_through(tables, partial(records.monitor_geography, crosswalk=tables.crosswalk))
+    return _replay_through(tables, partial(records.monitor_geography, crosswalk=tables.crosswalk), state_partitions=2)

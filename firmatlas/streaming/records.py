@@ -24,8 +24,17 @@ from firmatlas.streaming.job import StreamJob
 from firmatlas.workspace import observed
 
 
-def read_record_stream(spark: SparkSession, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Raw records from the Parquet files that appear below a folder."""
+def read_record_stream(
+    spark: SparkSession, landing: str, max_bytes_per_batch: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Raw records from the Parquet files that appear below a folder.
+
+    Spark keeps one state store per shuffle partition. For a job whose state is a few rows,
+    ``state_partitions`` gives the stream a session of its own with only that many.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -108,5 +117,5 @@ def monitor_geography(
         )
         .withColumn("alert", F.col("gap_rows") * 100 > F.col("gold_rows") * alert_pct)
     )
-    table = VersionedTable(records.sparkSession, f"{folder}/days", days.schema)
+    table = VersionedTable(crosswalk.sparkSession, f"{folder}/days", days.schema)
     return StreamJob(days, lambda figures, _: table.replace(figures), table.read, folder, output_mode="complete")

@@ -28,7 +28,7 @@ def replay_records(records: DataFrame, landing: str, deliveries: int = 3) -> Ite
         yield number
 
 
-def replay_files(file_table: DataFrame, landing: str, deliveries: int = 2) -> Iterator[int]:
+def replay_files(file_table: DataFrame, landing: str, deliveries: int = 3) -> Iterator[int]:
     """Put the files of a ``(file_path, content)`` table in a landing folder, pausing after each delivery."""
     for number, delivery in enumerate(_split(file_table, "file_path", deliveries)):
         restore_files(read_parquet(file_table.sparkSession, delivery, file_table.schema), landing)

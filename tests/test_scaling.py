@@ -80,6 +80,17 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, set_con
     assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 750
 
 
+@pytest.mark.parametrize(
+    "query",
+    [summaries.activity_cooccurrence, analytics.municipality_from_address, analytics.contact_groups],
+    ids=lambda query: query.__name__,
+)
+def test_salting_changes_no_result(spark, odd, set_conf, query):
+    unsalted = rows_of(query(spark, odd.folder))
+    set_conf(HOT_KEY_SETTING, 2)
+    assert_same_rows(query(spark, odd.folder), unsalted)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in workspace.materialize(spark.range(1), "numbers").inputFiles())
@@ -95,6 +106,14 @@ def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
     assert earlier.count() == 1
 
 
+def test_a_single_machine_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert workspace.shared_root(session) == workspace.shared_root(session) == str(next(tmp_path.iterdir()))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
