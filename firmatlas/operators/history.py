@@ -140,9 +140,10 @@ def relocation_flows(clean: DataFrame, crosswalk: DataFrame, rules: Rules = DEFA
 def monthly_entries_exits(silver: DataFrame) -> DataFrame:
     """Per calendar month, empty ones included, the companies that are new, stay, come back or drop out."""
     index, previous = F.col("index"), F.col("previous")
-    presence = silver.select("cnpj_basico", month_index(MONTH).alias("index")).where(index.isNotNull()).distinct()
+    presence = silver.select("cnpj_basico", MONTH).where(F.col(MONTH).isNotNull()).distinct()
     monthly = (
-        presence.withColumn("previous", F.lag(index).over(Window.partitionBy("cnpj_basico").orderBy(index)))
+        presence.withColumn("index", month_index(MONTH))
+        .withColumn("previous", F.lag(index).over(Window.partitionBy("cnpj_basico").orderBy(index)))
         .groupBy(index)
         .agg(
             F.count("*").alias("present"),

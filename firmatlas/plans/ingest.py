@@ -73,9 +73,12 @@ def load_records(
     """Add the archives that a Bronze table does not hold yet to it, uncleaned, and return the whole table.
 
     The histories, models and streams read this table. Each load joins it as one ``load=N`` folder once
-    it is complete, so running again, also after a stop, neither repeats nor loses an archive.
+    it is complete, so running again, also after a stop, neither repeats nor loses an archive. Archives
+    are known by their path below the root, so all loads must share one root.
     """
-    loads = [name for name in storage.children(spark, table_path) if name.startswith("load=")]
+    loads = [name for name in storage.children(spark, table_path) if not name.startswith(("_", "."))]
+    if not all(name.startswith("load=") for name in loads):
+        raise FileExistsError(f"{table_path} holds something other than earlier loads")
     stored = read_parquet(spark, storage.create_folder(spark, table_path), RECORD_SCHEMA)
     loaded_paths = stored.select(F.col("source_path").alias("file_path")).distinct()
     scan = ArchiveScan(discover_archives(spark, raw_root).join(loaded_paths, "file_path", "left_anti"), dump)

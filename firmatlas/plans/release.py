@@ -75,10 +75,12 @@ class Release:
     def partitioned(self, year: int, output: str, month: int | None = None) -> DataFrame:
         """One row per company and month, under ``ano=/mes=`` folders. Returns the whole tree.
 
-        Only the given year, or month of it, is read and replaced.
+        Only the given year, or month of it, is read. A month without records keeps its earlier rows, as
+        its dumps may just have been put away, unless it is the ``month`` asked for.
         """
         ingested, months = self._ingest(year, month), months_of(year, month)
-        tree = write_months(self._published(ingested, per_month=True), f"{output}/{COMPANIES}", months)
+        rows = self._published(ingested, per_month=True)
+        tree = write_months(rows, f"{output}/{COMPANIES}", months=() if month is None else months)
         rebuilt = tree.where(F.format_string("%04d-%02d", "ano", "mes").isin(months))
         self._report(rebuilt, ingested, months, {}, output, unique_within=["mes_competencia"])
         return tree

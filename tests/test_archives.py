@@ -177,3 +177,9 @@ def test_loading_again_adds_only_new_archives(spark, tmp_path):
     write_tree(tmp_path / "raw", {"a.zip": archive(member([fields()]))})
     loaded = sorted(rows_of(load_records(spark, root, f"{tmp_path}/bronze"), "record_id", "source_path"))
     assert loaded == [(1, "b.zip"), (2, "b.zip"), (3, "a.zip")]
+
+
+def test_loading_into_a_table_of_another_layout_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/bronze")
+    with pytest.raises(FileExistsError):
+        load_records(spark, write_tree(tmp_path / "raw", {}), f"{tmp_path}/bronze")

@@ -15,6 +15,7 @@ from firmatlas.queries import diagnosis, releases
 from firmatlas.rules import LOGISTICS_CODES
 from firmatlas.schemas import PUBLISHED_COLUMNS
 from firmatlas.sources import zip_members
+from firmatlas.sources.files import Subfolder
 from tests.support.dumps import archive, fields, file_states, member, write_tree
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -141,6 +142,12 @@ def test_rerunning_one_month_of_a_partitioned_release_leaves_the_others(release,
     assert january and file_states(tree / "ano=2025" / "mes=1") == january
 
 
+def test_a_partitioned_rerun_over_part_of_the_dumps_keeps_the_other_months(release, tmp_path):
+    first = rows_of(release.partitioned(2025, f"{tmp_path}/out"))
+    february_only = replace(release, raw_root=Subfolder(release.raw_root, "2025-02"))
+    assert_same_rows(february_only.partitioned(2025, f"{tmp_path}/out"), first)
+
+
 def test_a_wrong_type_stops_the_release_before_anything_is_written(release, small_geography, tmp_path):
     class TextCodes(Geography):
         crosswalk = small_geography.crosswalk.withColumn("codigo_ibge_7", F.col("codigo_ibge_7").cast("string"))
