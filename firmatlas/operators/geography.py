@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import official_code, registry_code
@@ -79,6 +79,20 @@ def apply_special_cases(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(official: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The official rows that can end up in the crosswalk, so that a common name is not paired in every way.
+
+    Of the namesakes within a state these are the lowest by code, as a number or as text, and those that
+    an exception points to. A row that is both comes twice, which changes nothing.
+    """
+    namesakes = Window.partitionBy("folded_name", "uf_ibge")
+    by_number, by_text = (F.col(name) == F.min(name).over(namesakes) for name in ("codigo_ibge_7", "cd_mun"))
+    rows = normalize_official(official)
+    lowest = rows.withColumn("lowest", by_number | by_text).where("lowest").drop("lowest")
+    targets = exceptions.select(official_code("codigo_ibge_7").alias("codigo_ibge_7"))
+    return lowest.unionByName(rows.join(targets, "codigo_ibge_7", "left_semi"))
+
+
 def build_crosswalk(municipalities: DataFrame, official: DataFrame, exceptions: DataFrame | None = None) -> DataFrame:
     """Map registry codes to official codes, with exactly one row per ``(cod_mun_rfb, uf_ibge)``.
 
@@ -87,7 +101,7 @@ def build_crosswalk(municipalities: DataFrame, official: DataFrame, exceptions:
     """
     if exceptions is None:
         exceptions = empty_table(municipalities.sparkSession, EXCEPTION_SCHEMA)
-    namesakes = normalize_official(official).withColumnsRenamed(
+    namesakes = _contenders(official, exceptions).withColumnsRenamed(
         {"folded_name": "nome_municipio", "codigo_ibge_7": "matched_code", "uf_ibge": "matched_state"}
     )
     fixes = exceptions.select(

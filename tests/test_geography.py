@@ -31,6 +31,13 @@ def test_an_exception_on_a_shared_name_takes_the_area_of_its_own_target(spark):
     assert shared.with_exceptions(None).crosswalk.count() == 2
 
 
+def test_among_many_namesakes_of_one_state_the_lowest_or_the_fixed_one_wins(spark):
+    official = [(str(1000000 + n), "Bom Jesus", "PI", float(n)) for n in range(1, 50)] + [("0", "Bom Jesus", "PI", 0.5)]
+    exceptions = [("2", "PI", "1000030", "PI", None), ("3", "PI", "9999999", "PI", None)]
+    crosswalk = geography(spark, [(code, "BOM JESUS") for code in "123"], official, exceptions).crosswalk
+    assert_same_rows(crosswalk.select("codigo_ibge_7", "area_km2"), [(1000001, 1.0), (1000030, 30.0), (9999999, 0.5)])
+
+
 def test_filter_unresolved_takes_blank_text_as_missing(spark):
     export = table(spark, "nome_municipio string, codigo_ibge_7 string", [("A", "1"), (" ", "1"), (None, "")])
     assert diagnosis.filter_unresolved(export).count() == 2
