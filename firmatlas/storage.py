@@ -29,6 +29,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme. Unlike a URI it has no escapes, so Spark's readers and writers take it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _locate(spark, path)
