@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import bounded, flat_bytes, list_array, merge_ranges, offsets_of
 from firmatlas.llm.expressions import let, text_bytes
-from firmatlas.llm.scratch import Scratch, scratch_space, store_result
+from firmatlas.llm.scratch import Scratch, growing, scratch_space, store_result
 from firmatlas.llm.suffix_index import PLACE, PLACE_SCHEMA, SuffixIndex
 from firmatlas.llm.suffix_sampling import Sampling
 from firmatlas.workspace import broadcast_if_small
@@ -68,7 +68,7 @@ def _stretches(docs: DataFrame, suspects: DataFrame, sampling: Sampling) -> Data
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    return texts.join(suspects, "doc_id").mapInArrow(cut, STRETCHES_SCHEMA)
+    return texts.join(growing(suspects), "doc_id").mapInArrow(cut, STRETCHES_SCHEMA)
 
 
 def _grow_cores(stretches: DataFrame, growth: int, min_bytes: int) -> DataFrame:
@@ -237,14 +237,14 @@ def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_bytes``, its ``spans`` and the ``kept`` bytes. A null text is empty."""
     own = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     kept = _remainder(own, whole_characters=False).cast("binary")
-    joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    joined = docs.select("doc_id", "text").join(growing(spans), "doc_id", "left")
     size = F.octet_length(text_bytes()).cast("long")
     return joined.select("doc_id", size.alias("n_bytes"), own.alias("spans"), kept.alias("kept"))
 
 
 def cut_text(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the spans, and any character they split, cut from ``text``. Rows cut to nothing are dropped."""
-    joined = docs.alias("doc").join(spans.alias("repeat"), "doc_id", "left")
+    joined = docs.alias("doc").join(growing(spans).alias("repeat"), "doc_id", "left")
     own = F.col("repeat.spans")
     text = F.when(own.isNull(), F.col("text")).otherwise(_remainder(own, whole_characters=True)).alias("text")
     columns = (text if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns)

@@ -59,6 +59,11 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(folder)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. Spark would broadcast it on the word of its compressed size."""
+    return table.hint("merge")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join rows to a stored table with one row per ``key``, salting the keys whose ``size`` there is hot."""
     rows_per_part = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
