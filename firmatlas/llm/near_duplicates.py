@@ -13,7 +13,7 @@ from firmatlas.llm.components import smallest_reachable
 from firmatlas.llm.expressions import whole_text
 from firmatlas.llm.group_links import BlockSize, link_within_groups
 from firmatlas.llm.minmax_hash import MinMaxHasher, Similarity
-from firmatlas.llm.scratch import Scratch, join_groups, scratch_space, store_result
+from firmatlas.llm.scratch import Scratch, growing, join_groups, scratch_space, store_result
 
 
 def _sign(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
@@ -57,7 +57,7 @@ def near_duplicate_classes(
 
         sketches = _shared_buckets(firsts, scratch).join(signed.select("id", F.col("sketch").alias("payload")), "id")
         clusters = smallest_reachable(link_within_groups(sketches, hasher.may_be_alike, scratch, blocks), scratch)
-        candidates = texts.join(clusters, "id").selectExpr("component_id AS group", "id", "text AS payload")
+        candidates = texts.join(growing(clusters), "id").selectExpr("component_id AS group", "id", "text AS payload")
         classes = smallest_reachable(link_within_groups(candidates, similarity.alike, scratch, blocks), scratch)
 
         sets = scratch.store(sets.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left"), "classes")
@@ -70,5 +70,5 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class of near duplicates, and the rows without an id."""
     kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
-    firsts = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = docs.join(growing(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return docs.where(F.col("doc_id").isNull()).unionByName(firsts)
