@@ -6,6 +6,7 @@ per file. Tasks therefore hand blocks of a file to Arrow's CSV reader through th
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
@@ -18,34 +19,61 @@ from pyarrow import compute as arrow_compute
 from pyarrow import csv as arrow_csv
 
 BLOCK_BYTES = 2 * 1024 * 1024
-
-# A quote that stays open for longer than this is a stray one, not the start of a field.
-LONGEST_QUOTED_FIELD_BYTES = 16 * 1024 * 1024
+LONGEST_RECORD_BYTES = 512 * 1024 * 1024
+FIRST_TAIL_BYTES = 4096
 
 LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
+QUOTE, LINE_FEED = b'"\n'
 
 
-def _last_record_end(data: bytes) -> int:
-    """The position of the last line feed outside quotes. ``data`` starts with one, so there always is one."""
-    if len(data) > LONGEST_QUOTED_FIELD_BYTES:
-        return data.rfind(b"\n")
-    end, quotes_before = len(data), np.count_nonzero(np.frombuffer(data, np.uint8) == ord('"'))
-    while True:
-        line_feed = data.rfind(b"\n", 0, end)
-        quotes_before -= data.count(b'"', line_feed, end)
-        if quotes_before % 2 == 0:
-            return line_feed
-        end = line_feed
+class RecordTooLongError(Exception):
+    """A record does not fit in a task's memory. It is neither cut nor skipped, so the job fails."""
+
+
+def _sure_record_ends(tail: np.ndarray, delimiter: str, starts_outside: bool) -> np.ndarray:
+    """The line feeds that are certainly outside quotes, in bytes that begin with one.
+
+    Only a run of an odd number of quotes changes anything. After a delimiter or line feed it opens a field, or
+    closes an open one. Anywhere else it closes a field or is plain text, so what follows is outside either way.
+    """
+    edges = np.flatnonzero(np.diff(tail == QUOTE, append=False))
+    before_runs = edges[::2][(edges[1::2] - edges[::2]) % 2 == 1]
+    at_field_start = np.isin(tail[before_runs], [ord(delimiter), LINE_FEED])
+    toggles, closers = before_runs[at_field_start], np.append(-1, before_runs[~at_field_start])
+
+    line_feeds = np.flatnonzero(tail == LINE_FEED)
+    last_closer = closers[np.searchsorted(closers, line_feeds) - 1]
+    toggled = (np.searchsorted(toggles, line_feeds) - np.searchsorted(toggles, last_closer)) % 2 == 1
+    return line_feeds[~toggled & (starts_outside | (last_closer >= 0))]
 
 
-def record_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
-    """Cut a stream into blocks of whole records. Each block starts with an empty line."""
-    pending = b"\n"
-    while chunk := stream.read(block_bytes):
+def _last_record_end(data: bytes, delimiter: str) -> int:
+    """The position of the last line feed outside quotes. ``data`` starts with one, so there always is one."""
+    reach = FIRST_TAIL_BYTES
+    while True:
+        start = data.rfind(b"\n", 0, max(len(data) - reach, 1))
+        ends = _sure_record_ends(np.frombuffer(data, np.uint8, offset=start), delimiter, starts_outside=start == 0)
+        if len(ends):
+            return start + int(ends[-1])
+        reach *= 16
+
+
+def record_blocks(stream: BinaryIO, name: str, delimiter: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Cut the file called ``name`` into blocks of whole records. Each block starts with an empty line."""
+    pending, at_top = b"\n", True
+    # Reading more at a time as a record grows keeps the search for its end linear.
+    while chunk := stream.read(wanted := max(block_bytes, len(pending))):
+        if len(pending) > LONGEST_RECORD_BYTES:
+            raise RecordTooLongError(f"{name} has a record of over {LONGEST_RECORD_BYTES} bytes; is a quote left open?")
         pending += chunk
-        if len(chunk) == block_bytes and (end := _last_record_end(pending)):
+        if len(chunk) < wanted:
+            continue
+        # A field starts after the byte order mark, just as after a delimiter.
+        has_bom = at_top and pending.startswith(codecs.BOM_UTF8, 1)
+        searched = pending.replace(codecs.BOM_UTF8, 3 * delimiter.encode(), 1) if has_bom else pending
+        if end := _last_record_end(searched, delimiter):
             yield pending[: end + 1]
-            pending = pending[end:]
+            pending, at_top = pending[end:], False
     if pending != b"\n":
         yield pending
 
@@ -70,6 +98,8 @@ def first_record(block: bytes, delimiter: str) -> list[str]:
 def _parse_block(block: bytes, delimiter: str, width: int, positions: Mapping[str, int | None]) -> pa.Table:
     """Parse records of ``width`` fields in bulk and the odd ones singly, keeping their order."""
     block, stand_in = _hide_carriage_returns(block)
+    # Arrow would keep the last line break of a field that the file leaves open only in records of the usual width.
+    block = block.rstrip(b"\r\n") or b"\n"
     ragged: dict[int, list[str]] = {}
 
     def set_aside(row: arrow_csv.InvalidRow) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
 
 from firmatlas.schemas import EXTRACT_COLUMNS, text_schema
-from firmatlas.sources.delimited import first_record, parse_records, record_blocks
+from firmatlas.sources.delimited import LONGEST_RECORD_BYTES, first_record, parse_records, record_blocks
 from firmatlas.sources.files import Batches, FileAccess, rows_of, spread_over_tasks
 
 LINE_SCHEMA = text_schema(
@@ -41,8 +41,8 @@ class _Layout(NamedTuple):
     header_is_record: bool
 
 
-def _text_blocks(stream: BinaryIO) -> Iterator[bytes]:
-    return (block.decode(errors="replace").encode() for block in record_blocks(stream))
+def _text_blocks(stream: BinaryIO, path: str, delimiter: str) -> Iterator[bytes]:
+    return (block.decode(errors="replace").encode() for block in record_blocks(stream, path, delimiter))
 
 
 def _skip_bom(stream: BinaryIO) -> int:
@@ -51,20 +51,22 @@ def _skip_bom(stream: BinaryIO) -> int:
     return stream.seek(3 if stream.read(3) == codecs.BOM_UTF8 else 0)
 
 
-def _read_layout(stream: BinaryIO) -> _Layout:
+def _read_layout(stream: BinaryIO, path: str) -> _Layout:
     has_bom = _skip_bom(stream) > 0
-    block = next(_text_blocks(stream), b"")
-    first_line = block[1:].partition(b"\n")[0].removesuffix(b"\r")
-    if not first_line:
-        return _Layout(has_bom, None, [""] if block else [], header_is_record=False)
+    first_line = stream.readline(LONGEST_RECORD_BYTES)
+    if not first_line.removesuffix(b"\n").removesuffix(b"\r"):
+        return _Layout(has_bom, None, [""] if first_line else [], header_is_record=False)
     semicolons, commas = first_line.count(b";"), first_line.count(b",")
     delimiter = "," if commas > semicolons else ";" if semicolons else None
+    _skip_bom(stream)
+    block = next(_text_blocks(stream, path, delimiter or NO_DELIMITER))
     return _Layout(has_bom, delimiter, first_record(block, delimiter or NO_DELIMITER), header_is_record=True)
 
 
 def _read_piece(piece: dict, stream: BinaryIO) -> Iterator[pa.Table]:
     """The lines of a file, or of a range of it, numbered from the piece's ``lines_before``."""
-    layout, path = _read_layout(stream), piece["file_path"]
+    path = piece["file_path"]
+    layout = _read_layout(stream, path)
     at_top = piece.get("start") in (None, _skip_bom(stream))
     if "start" in piece:
         stream.seek(piece["start"])
@@ -76,7 +78,7 @@ def _read_piece(piece: dict, stream: BinaryIO) -> Iterator[pa.Table]:
 
     header, delimiter = layout.header, layout.delimiter or NO_DELIMITER
     positions = {name: header.index(name) if name in header else None for name in EXTRACT_COLUMNS}
-    for table in parse_records(_text_blocks(stream), delimiter, len(header), positions, first_no):
+    for table in parse_records(_text_blocks(stream, path, delimiter), delimiter, len(header), positions, first_no):
         rows = table.slice(1) if table["record_no"][0].as_py() == 0 else table
         unset = [pa.nulls(len(rows), LINE_ARROW_SCHEMA.field(name).type) for name in ("has_bom", "delimiter", "header")]
         values = [rows[name] for name in EXTRACT_COLUMNS]
@@ -98,9 +100,11 @@ def _read_pieces(pieces: Batches) -> Batches:
 
 def _find_ranges(files: Batches, range_bytes: int) -> Batches:
     for file, stream in _opened(files):
+        delimiter = _read_layout(stream, file["file_path"]).delimiter or NO_DELIMITER
         start = _skip_bom(stream)
+        blocks = record_blocks(stream, file["file_path"], delimiter, range_bytes)
         # A block is one byte longer than its records, as it starts with an empty line.
-        for size in [len(block) - 1 for block in record_blocks(stream, range_bytes)] or [0]:
+        for size in [len(block) - 1 for block in blocks] or [0]:
             yield pa.RecordBatch.from_pylist([file | {"size_bytes": size, "start": start}])
             start += size
 

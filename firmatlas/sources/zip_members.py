@@ -98,16 +98,16 @@ def read_directories(archives: Batches) -> Batches:
 def _unpacked(members: Iterable[dict], dump: DumpFormat) -> Iterator[tuple[dict, Iterator[tuple[int, bytes]]]]:
     """Each member with its numbered blocks. A bad checksum raises after the last block."""
 
-    def blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[tuple[int, bytes]]:
+    def blocks(archive: zipfile.ZipFile, path: str, entry: zipfile.ZipInfo) -> Iterator[tuple[int, bytes]]:
         with archive.open(entry) as stream:
-            yield from enumerate(record_blocks(stream, dump.block_bytes))
+            yield from enumerate(record_blocks(stream, f"{entry.filename} in {path}", dump.delimiter, dump.block_bytes))
 
     access = FileAccess()
     for location, neighbours in itertools.groupby(members, lambda member: (member["root"], member["file_path"])):
         with access.open(*location) as stream, zipfile.ZipFile(stream) as archive:
             entries = _members_of(archive)
             for member in neighbours:
-                yield member, blocks(archive, entries[member["member_no"] - 1])
+                yield member, blocks(archive, member["file_path"], entries[member["member_no"] - 1])
 
 
 def _as_utf8(block_no: int, block: bytes, encoding: str) -> bytes:

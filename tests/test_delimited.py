@@ -2,7 +2,9 @@
 
 import csv
 import io
+from unittest import mock
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,7 +15,7 @@ POSITIONS = {"a": 0, "c": 2, "absent": None}
 
 
 def read(data, block_bytes, width=3):
-    blocks = delimited.record_blocks(io.BytesIO(data), block_bytes)
+    blocks = delimited.record_blocks(io.BytesIO(data), "a.csv", ";", block_bytes)
     tables = delimited.parse_records(blocks, ";", width, POSITIONS)
     return [tuple(row.values()) for table in tables for row in table.to_pylist()]
 
@@ -41,11 +43,41 @@ def test_words_for_null_stay_text():
     assert read(b'NA;;"null"\n', 100) == [(1, 3, "NA", "null", None)]
 
 
-def test_a_stray_quote_neither_swallows_records_nor_grows_blocks(monkeypatch):
-    monkeypatch.setattr(delimited, "LONGEST_QUOTED_FIELD_BYTES", 64)
-    data = b'5" pipe;b;c\n' + b"a;b;c\n" * 200
-    assert len(read(data, 16)) == 201
-    assert max(map(len, delimited.record_blocks(io.BytesIO(data), 16))) < 100
+def test_a_stray_quote_neither_swallows_records_nor_grows_blocks():
+    data = b'5" pipe;b;c\n' + b'a;b;"two\nlines"\n' * 200
+    assert read(data, 16) == [(1, 3, '5" pipe', "c", None)] + [(no, 3, "a", "two\nlines", None) for no in range(2, 202)]
+    assert max(map(len, delimited.record_blocks(io.BytesIO(data), "a.csv", ";", 16))) < 100
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(text=st.text('a;"\n', max_size=60), block_bytes=st.integers(1, 30), tail_bytes=st.integers(1, 10))
+def test_blocks_end_where_records_end_however_broken_the_quoting(text, block_bytes, tail_bytes):
+    def records(data):
+        return list(filter(None, csv.reader(io.StringIO(data.decode(), newline=""), delimiter=";")))
+
+    with mock.patch.object(delimited, "FIRST_TAIL_BYTES", tail_bytes):
+        blocks = list(delimited.record_blocks(io.BytesIO(text.encode()), "a.csv", ";", block_bytes))
+        assert [row for block in blocks for row in records(block)] == records(text.encode())
+        assert read(text.encode(), block_bytes) == read(text.encode(), 1000)
+
+
+def test_a_quote_after_the_byte_order_mark_opens_a_field():
+    data = member([["a\nb;"], ["c"]], "utf-8-sig")
+    for block_bytes in range(1, len(data)):
+        first, *_ = delimited.record_blocks(io.BytesIO(data), "a.csv", ";", block_bytes)
+        assert first.startswith(b"\n" + data[:10])
+
+
+def test_a_field_of_twenty_megabytes_with_line_breaks_stays_whole():
+    value = ("x" * 999 + "\n") * 20_000
+    rows = read(member([["a", "", "b"], ["c", "", value], ["d", "", "e"]]), delimited.BLOCK_BYTES)
+    assert [row[2:4] for row in rows] == [("a", "b"), ("c", value), ("d", "e")]
+
+
+def test_a_record_beyond_all_bounds_fails_with_the_name_of_its_file(monkeypatch):
+    monkeypatch.setattr(delimited, "LONGEST_RECORD_BYTES", 64)
+    with pytest.raises(delimited.RecordTooLongError, match="a.csv"):
+        read(b'"left open;b;c\n' + b"a;b;c\n" * 200, 16)
 
 
 def test_a_very_long_field_in_a_short_record():
