@@ -20,7 +20,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from firmatlas.functions.measures import total
 from firmatlas.functions.months import month_from_path, month_number, year_of
@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 REGISTRY_DUMP = DumpFormat()
 REPORT_COLUMNS = (*MEMBER_KEY, "member_name", "status", "encoding", "field_count")
 FAULTS = (DAMAGED, NARROW, zip_members.UNDECODABLE)
+BLOCK_KEY = [*MEMBER_KEY, "block_no"]
 BLOCKS_PER_FILE = 8
 
 
@@ -94,21 +95,20 @@ class ArchiveScan:
 
     def records(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Every record with its origin and the given fields as uncleaned text; by default all fields."""
-        return self._parsed(fields or self._dump.layout, [LOADED]).drop("field_count")
+        return self._parsed(self._with_status(LOADED), fields or self._dump.layout).drop("field_count")
 
     def identified_records(self, after_id: int = 0) -> DataFrame:
         """:meth:`records` with a unique ``record_id`` that rises in the order of the dumps.
 
-        A member has no more records than bytes, so its size reserves enough ids without a counting pass.
+        Each member reserves an id for every line that its inspection saw, and its reader numbers on from there.
         """
-        sizes = self._sound.where(F.col("status") == LOADED).select(*MEMBER_KEY, "size_bytes")
-        reserved = with_total_before(sizes, MEMBER_KEY, "size_bytes", "ids_before").drop("size_bytes")
-        records = self.records().join(broadcast_if_small(reserved), list(MEMBER_KEY))
-        return records.withColumn("record_id", F.col("ids_before") + F.col("record_no") + after_id).drop("ids_before")
+        members = with_total_before(self._with_status(LOADED), MEMBER_KEY, "line_count", "ids_before")
+        members = spread_over_tasks(members.withColumn("ids_before", F.col("ids_before") + after_id)).rows
+        return self._parsed(members.sortWithinPartitions(*MEMBER_KEY), self._dump.layout).drop("field_count")
 
     def report(self) -> DataFrame:
         """:meth:`members` with the number of records, and of those not as wide as the member's first."""
-        records = self._parsed(self._dump.layout[:1], [LOADED, NARROW])
+        records = self._parsed(self._with_status(LOADED, NARROW), self._dump.layout[:1])
         widths = records.groupBy(*MEMBER_KEY, F.col("field_count").alias("width")).agg(F.count("*").alias("records"))
         return (
             self.members()
@@ -131,27 +131,33 @@ class ArchiveScan:
         cut = partial(zip_members.cut_members, dump=self._dump)
         return materialize(members.where(self._oversize).mapInArrow(cut, BLOCK_SCHEMA), "blocks", BLOCKS_PER_FILE)
 
+    def _with_status(self, *statuses: str) -> DataFrame:
+        return self._sound.where(F.col("status").isin(*statuses))
+
+    def _blocks_of(self, described: DataFrame) -> DataFrame:
+        """Rows that describe blocks, with their bytes. Should this shuffle, it does so by block, not by member."""
+        return self._stored_blocks.join(broadcast_if_small(described), BLOCK_KEY)
+
     @cached_property
-    def _numbered_blocks(self) -> DataFrame:
-        """The stored blocks of readable members, each with the number of records before it in its member."""
+    def _block_offsets(self) -> DataFrame:
+        """For the stored blocks of readable members, the number of records before each in its member."""
         split = self._sound.where(self._oversize & (F.col("field_count") > 0))
-        blocks = self._stored_blocks.join(broadcast_if_small(split), list(MEMBER_KEY))
-        block_key = [*MEMBER_KEY, "block_no"]
-        count_schema = blocks.select(*block_key).schema.add("records", LongType())
+        keys = self._stored_blocks.select(BLOCK_KEY)
+        count_schema = StructType(list(keys.schema)).add("records", LongType())
+        blocks = self._blocks_of(keys.join(split, list(MEMBER_KEY)))
         counts = blocks.mapInArrow(partial(zip_members.count_blocks, dump=self._dump), count_schema)
         so_far = F.sum("records").over(Window.partitionBy(*MEMBER_KEY).orderBy("block_no"))
-        offsets = counts.select(*block_key, (so_far - F.col("records")).alias("records_before"))
-        return blocks.join(broadcast_if_small(offsets), block_key)
+        return counts.select(*BLOCK_KEY, (so_far - F.col("records")).alias("records_before"))
 
-    def _parsed(self, fields: Sequence[str], statuses: list[str]) -> DataFrame:
+    def _parsed(self, members: DataFrame, fields: Sequence[str]) -> DataFrame:
         if unknown := set(fields) - set(self._dump.layout):
             raise ValueError(f"not fields of the dump: {sorted(unknown)}")
         types = {"member_no": IntegerType(), "record_no": LongType(), "field_count": IntegerType()}
-        schema = text_schema(*ARCHIVE_ORIGIN, "field_count", *fields, **types)
-        wanted, arguments = F.col("status").isin(statuses), {"dump": self._dump, "fields": tuple(fields)}
-        whole = self._sound.where(wanted & ~self._oversize)
-        records = whole.mapInArrow(partial(zip_members.read_members, **arguments), schema)
+        ids = ["record_id"] if "ids_before" in members.columns else []
+        schema = text_schema(*ARCHIVE_ORIGIN, "field_count", *fields, *ids, record_id=LongType(), **types)
+        arguments = {"dump": self._dump, "fields": tuple(fields)}
+        records = members.where(~self._oversize).mapInArrow(partial(zip_members.read_members, **arguments), schema)
         if self._stored_blocks is None:
             return records
-        blocks = self._numbered_blocks.where(wanted)
+        blocks = self._blocks_of(self._block_offsets.join(members.where(self._oversize), list(MEMBER_KEY)))
         return records.unionByName(blocks.mapInArrow(partial(zip_members.read_blocks, **arguments), schema))

@@ -13,6 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import compute as arrow_compute
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType
 
@@ -25,10 +26,11 @@ DAMAGED, NO_MEMBERS = "damaged", "no_members"
 
 MEMBER_KEY = ("file_path", "member_no")
 MEMBER_SCHEMA = text_schema(
-    *("root", *MEMBER_KEY, "member_name", "size_bytes", "status", "encoding", "field_count"),
+    *("root", *MEMBER_KEY, "member_name", "size_bytes", "status", "encoding", "field_count", "line_count"),
     member_no=IntegerType(),
     size_bytes=LongType(),
     field_count=IntegerType(),
+    line_count=LongType(),
 )
 BLOCK_SCHEMA = text_schema(
     *MEMBER_KEY, "block_no", "block", member_no=IntegerType(), block_no=LongType(), block=BinaryType()
@@ -49,8 +51,9 @@ BAD_CONTENT = (
     ValueError,
 )
 
-# Deflate cannot expand data further than this. It keeps a corrupt size from distorting the task count.
-HIGHEST_COMPRESSION_RATIO = 1032
+# Declared sizes only steer how members are dealt to tasks. These bounds keep a corrupt one from distorting that.
+HIGHEST_DEFLATE_RATIO = 1032
+LARGEST_PLANNED_BYTES = 2**40
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,20 @@ def _members_of(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
 
 
+def _planned_size(entry: zipfile.ZipInfo, archive: dict) -> int:
+    at_most_deflated = entry.compress_type in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
+    largest = archive["size_bytes"] * HIGHEST_DEFLATE_RATIO if at_most_deflated else LARGEST_PLANNED_BYTES
+    return min(entry.file_size, largest)
+
+
 def _read_directory(access: FileAccess, file: dict) -> list[dict]:
     with access.open(file["root"], file["file_path"]) as stream:
         try:
             entries, status = _members_of(zipfile.ZipFile(stream)), NO_MEMBERS
         except BAD_CONTENT:
             entries, status = [], DAMAGED
-    largest = file["size_bytes"] * HIGHEST_COMPRESSION_RATIO
     members = [
-        file | {"member_no": number, "member_name": entry.filename, "size_bytes": min(entry.file_size, largest)}
+        file | {"member_no": number, "member_name": entry.filename, "size_bytes": _planned_size(entry, file)}
         for number, entry in enumerate(entries, start=1)
     ]
     return members or [file | {"member_no": 0, "size_bytes": 0, "status": status, "field_count": 0}]
@@ -118,12 +126,14 @@ def _as_utf8(block_no: int, block: bytes, encoding: str) -> bytes:
 
 
 def _inspect(blocks: Iterator[tuple[int, bytes]], dump: DumpFormat) -> dict:
-    widths = dict.fromkeys(dump.encodings, 0)
+    widths, lines = dict.fromkeys(dump.encodings, 0), 0
     try:
         for block_no, block in blocks:
+            lines += block.count(b"\n", 0, -1)
             for encoding, width in list(widths.items()):
                 try:
-                    block.decode(encoding)
+                    if codecs.lookup(encoding).name != "iso8859-1":
+                        block.decode(encoding)
                     widths[encoding] = width or len(first_record(_as_utf8(block_no, block, encoding), dump.delimiter))
                 except UnicodeDecodeError:
                     del widths[encoding]
@@ -133,11 +143,11 @@ def _inspect(blocks: Iterator[tuple[int, bytes]], dump: DumpFormat) -> dict:
         return {"status": UNDECODABLE, "field_count": 0}
     encoding, width = next(iter(widths.items()))
     status = EMPTY if not width else NARROW if width < len(dump.layout) else LOADED
-    return {"status": status, "encoding": encoding, "field_count": width}
+    return {"status": status, "encoding": encoding, "field_count": width, "line_count": lines}
 
 
 def inspect_members(members: Batches, dump: DumpFormat) -> Batches:
-    """Fill in each member's status, encoding and width, by streaming it to its checksum."""
+    """Fill in each member's status, encoding, width and lines, by streaming it to its checksum."""
     for batch in members:
         rows = batch.to_pylist()
         for member, blocks in _unpacked((row for row in rows if row["status"] is None), dump):
@@ -158,12 +168,14 @@ def _records(piece: dict, blocks: Iterable[tuple[int, bytes]], dump: DumpFormat,
     positions = {name: dump.layout.index(name) for name in fields}
     first_no = piece.get("records_before", 0) + 1
     for table in parse_records(text, dump.delimiter, piece["field_count"], positions, first_no):
+        if "ids_before" in piece:
+            table = table.append_column("record_id", arrow_compute.add(table["record_no"], piece["ids_before"]))
         table = table.add_column(0, "member_no", pa.repeat(pa.scalar(piece["member_no"], pa.int32()), len(table)))
         yield from table.add_column(0, "file_path", pa.repeat(piece["file_path"], len(table))).to_batches()
 
 
 def read_members(members: Batches, dump: DumpFormat, fields: Sequence[str]) -> Batches:
-    """The records of inspected members, straight from their archives."""
+    """The records of inspected members, straight from their archives; with ids if members have ``ids_before``."""
     for member, blocks in _unpacked(rows_of(members), dump):
         yield from _records(member, blocks, dump, fields)
 

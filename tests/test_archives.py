@@ -16,7 +16,7 @@ from firmatlas.queries import archives as queries
 from firmatlas.schemas import FILE_TABLE_SCHEMA, REGISTRY_FIELDS
 from firmatlas.sources import files, zip_members
 from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, dated_tree, discover_archives
-from firmatlas.workspace import parallelism
+from firmatlas.workspace import MAX_BROADCAST_SETTING, parallelism
 from tests.support import brute_force
 from tests.support.dumps import archive, fields, member, write_tree
 from tests.support.rows import assert_same_rows, rows_of, table
@@ -114,6 +114,26 @@ def test_an_oversize_member_is_parsed_by_many_tasks_with_the_same_result(spark,
     assert max(per_task.values()) <= len(records) * 3 / 8
 
 
+def test_a_stray_quote_gives_the_same_records_when_its_member_is_split(spark, tmp_path):
+    rows = [fields(cnpj_basico=str(n), complemento="two\nlines") for n in range(300)]
+    root = write_tree(tmp_path, {"a.zip": archive(b'5" pipe' + b";" * 29 + b"\n" + member(rows))})
+    records = ArchiveScan(discover_archives(spark, root), SPLIT_EARLY).identified_records()
+    expected = [(1, '5" pipe', None)] + [(n + 2, str(n), "two\nlines") for n in range(300)]
+    assert_same_rows(records.select("record_id", "cnpj_basico", "complemento"), expected)
+
+
+def test_ids_of_highly_compressed_archives_are_unique_and_need_no_join(spark, tmp_path, set_conf, capsys):
+    set_conf(MAX_BROADCAST_SETTING, 0)
+    dump = zip_members.DumpFormat(layout=("code", "name"))
+    repetitive = archive(b"1;a\n" * 400_001, method=zipfile.ZIP_BZIP2)
+    root = write_tree(tmp_path, {"a.zip": repetitive, "b.zip": repetitive})
+    records = ArchiveScan(discover_archives(spark, root), dump).identified_records()
+    spans = records.groupBy("file_path").agg(F.min("record_id"), F.max("record_id"), F.count_distinct("record_id"))
+    assert_same_rows(spans, [("a.zip", 1, 400_001, 400_001), ("b.zip", 400_002, 800_002, 400_001)])
+    records.explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out.partition("MapInArrow")[0])
+
+
 def test_large_members_of_one_archive_go_to_different_tasks(spark):
     cores = parallelism(spark)
     sizes = table(spark, "size_bytes bigint", [(10**6,), (1,), (1,)] * cores).coalesce(1)
