@@ -31,9 +31,3 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as one literal, which is far cheaper to plan than a literal for each element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
-def word_windows(words: Column, width: int) -> Column:
-    """Every run of ``width`` words, joined by spaces. ``words`` should be bound by :func:`let`."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + step] for step in range(1, width))))

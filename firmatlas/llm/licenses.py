@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.expressions import let, whole_text, word_windows
+from firmatlas.llm.expressions import let, whole_text
 from firmatlas.llm.license_templates import NOTICES
 from firmatlas.schemas import text_schema
 from firmatlas.sources.tables import constant_table
@@ -59,8 +59,13 @@ def least_similarity(template_shingles: int, min_containment: float) -> float:
 
 
 def _shingles(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return let(words, lambda bound: word_windows(bound, SHINGLE_WORDS))
+    def of_words(words: Column) -> Column:
+        def shingle(first: Column, at: Column) -> Column:
+            return F.concat_ws(" ", first, *(words[at + step] for step in range(1, SHINGLE_WORDS)))
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))), shingle)
+
+    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), of_words)
 
 
 def _segments(shingles: Column) -> Column:

@@ -6,17 +6,20 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.llm.expressions import constant, let, whole_text, word_windows
+from firmatlas.llm.expressions import constant, let, whole_text
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = r"#*$%&|<>"
-# Characters fall in six classes: white space, small or caseless letters, the three below, and all others.
+# Words are separated by spaces and by these.
+OTHER_WHITE_SPACE = "\t\n\v\f\r"
+# Characters fall in seven classes: white space, small or caseless letters, the four below, and all others.
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"¡¿…。、，\p{Pd}\p{Pi}\p{Pf}()""")
+RARER_CLASSES = (r"#*$%&|<>", r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"¡¿…。、，\p{Pd}\p{Pi}\p{Pf}()""")
+WHITE_SPACE_CLASS, SYMBOL_CLASS = 0, 2
 CLASS_COUNT = len(RARER_CLASSES) + 3
 # Function words are short. Leaving longer ones to the bin of all other words keeps the vocabulary to count small.
 LONGEST_COMMON_WORD = 6
@@ -43,18 +46,18 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.27
     max_word_distance: float = 0.3
     min_chars_judged: int = 200
-    min_words_judged: int = 100
+    min_words_judged: int = 64
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _spaced(text: Column) -> Column:
+    return reduce(lambda spaced, char: F.replace(spaced, F.lit(char), F.lit(" ")), OTHER_WHITE_SPACE, text)
 
 
-def _short(words: Column) -> Column:
-    return F.filter(words, lambda word: F.length(word) <= LONGEST_COMMON_WORD)
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _count_chars(text: Column, char_class: str) -> Column:
@@ -69,31 +72,23 @@ def _with_remainder(counts: Column, total: Column) -> Column:
     return let(counts, lambda known: F.concat(known.cast("array<double>"), F.array(total - _sum(known))))
 
 
-def _class_counts(text: Column, words: Column) -> Column:
+def _class_counts(spaced: Column) -> Column:
     """The histogram of character classes. Only the few characters that are no plain letters are read repeatedly."""
 
     def of_visible(visible: Column) -> Column:
         def counts(rest: Column) -> Column:
             rarer = (_count_chars(rest, char_class) for char_class in RARER_CLASSES)
-            return F.array(F.length(text) - F.length(visible), F.length(visible) - F.length(rest), *rarer)
+            return F.array(F.length(spaced) - F.length(visible), F.length(visible) - F.length(rest), *rarer)
 
-        return let(F.regexp_replace(visible, f"[a-z]+|[{PLAIN_LETTERS}]+", ""), counts)
+        return let(F.regexp_replace(visible, f"[a-z]+|[{PLAIN_LETTERS}]", ""), counts)
 
-    return _with_remainder(let(F.array_join(words, ""), of_visible), F.length(text))
+    return _with_remainder(let(F.replace(spaced, F.lit(" ")), of_visible), F.length(spaced))
 
 
-def _word_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, in any case, followed by the count of all other words."""
-
-    def counts(padded: Column) -> Column:
-        def occurrences(word: Column) -> Column:
-            without = F.replace(padded, F.concat(F.lit(" "), word, F.lit(" ")))
-            return (F.octet_length(padded) - F.octet_length(without)) / (F.octet_length(word) + 2)
-
-        return F.transform(common, occurrences)
-
-    between_spaces = F.concat(F.lit(" "), F.lower(F.array_join(_short(words), "  ")), F.lit(" "))
-    return _with_remainder(let(between_spaces, counts), F.size(words))
+def _word_counts(words: Column, hits: Column, common: Column) -> Column:
+    """How often each common word occurs, then the count of all other words. ``hits`` holds at least the former."""
+    counts = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+    return _with_remainder(counts, F.size(words))
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -110,7 +105,7 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
 
 
 def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {OTHER_WHITE_SPACE}]"))
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
@@ -118,31 +113,36 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three that occurs more than once. Sorting makes equal windows neighbours."""
 
     def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+        def with_next(window: Column, rank: Column) -> Column:
+            following = F.get(ordered, rank + 1)
+            twins = reduce(and_, (window[f"word_{step}"] == following[f"word_{step}"] for step in (2, 1, 0)))
+            return F.when(twins, F.array(*(twin["at"] + step for twin in (window, following) for step in range(3))))
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda window: F.sequence(window["at"], window["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, with_next)))))
 
-    placed = F.transform(word_windows(words, 3), lambda window, at: F.struct(window.alias("words"), at.alias("at")))
-    return let(F.sort_array(placed), covered)
+    count = F.size(words) - 2
+    shifted = (F.slice(words, step + 1, count).alias(f"word_{step}") for step in range(3))
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at"))
+    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
 
 
 def learn_references(docs: DataFrame, common_words: int = 24, min_words: int = 2000) -> list[LanguageReference]:
     """The reference of each ``lang`` with at least ``min_words`` words, counted over all its texts in one scan."""
 
-    def features(text: Column, words: Column) -> Column:
-        totals = F.concat(_class_counts(text, words), F.array(F.size(words).cast("double")))
-        return F.concat(
-            F.transform(totals, lambda total, at: feature(at, F.lit(""), total)),
-            F.transform(_short(words), lambda word: feature(F.lit(-1), F.lower(word), F.lit(1))),
-        )
+    def tallies(spaced: Column) -> Column:
+        def with_totals(words: Column) -> Column:
+            totals = F.array_append(_class_counts(spaced).cast("array<int>"), F.size(words))
+            # An empty word stands in for each total, so that one aggregation adds up both.
+            return F.struct(totals.alias("totals"), F.concat(F.lit([""] * (CLASS_COUNT + 1)), words).alias("words"))
 
-    def feature(total_no: Column, word: Column, count: Column) -> Column:
-        return F.struct(total_no.alias("total_no"), word.alias("word"), count.cast("long").alias("n"))
+        return let(_words(spaced), with_totals)
 
-    found = let(whole_text(), lambda text: let(_words(text), lambda words: features(text, words)))
-    counts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.inline(found))
+    labelled = docs.where(F.col("lang").isNotNull())
+    tallied = labelled.select(F.col("lang").cast("string"), F.inline(F.array(let(_spaced(whole_text()), tallies))))
+    words = tallied.select("lang", "totals", F.posexplode("words").alias("at", "word"))
+    counts = words.where(F.length("word") <= LONGEST_COMMON_WORD).selectExpr(
+        "lang", "word", "if(word = '', at, -1) AS total_no", "if(word = '', totals[at], 1) AS n"
+    )
     counts = counts.groupBy("lang", "total_no", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "total_no").orderBy(F.desc("n"), "word"))
     most_rows = MAX_LANGUAGES * (common_words + CLASS_COUNT + 1)
@@ -168,26 +168,34 @@ def learn_references(docs: DataFrame, common_words: int = 24, min_words: int = 2
     ]
 
 
-def _measures(text: Column, words: Column, references: Column) -> Column:
-    def char_distances(classes: Column) -> Column:
-        return F.transform(references, lambda known: jensen_shannon_distance(classes, known["class_shares"]))
-
-    def word_distance(known: Column) -> Column:
-        return jensen_shannon_distance(_word_counts(words, known["words"]), known["word_shares"])
-
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": _count_chars(text, SYMBOLS),
-        "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
-        "n_chars": F.length(text),
-    }
-    return F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.array_min(let(_class_counts(text, words), char_distances)).alias("char_distance"),
-        F.array_min(F.transform(references, word_distance)).alias("word_distance"),
-    )
+def _measures(text: Column, references: Column, common_words: list[str]) -> Column:
+    def of_parts(words: Column, classes: Column) -> Column:
+        def word_distances(hits: Column) -> Column:
+            def distance(known: Column) -> Column:
+                return jensen_shannon_distance(_word_counts(words, hits, known["words"]), known["word_shares"])
+
+            return F.transform(references, distance)
+
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(text) - classes[WHITE_SPACE_CLASS],
+            "n_symbols": classes[SYMBOL_CLASS],
+            "n_dup_lines": _repeated_lines(text),
+            "n_repeat_words": _repeated_words(words),
+            "n_chars": F.length(text),
+        }
+        char_distances = F.transform(references, lambda known: jensen_shannon_distance(classes, known["class_shares"]))
+        hits = F.filter(words, lambda word: word.isin(common_words))
+        return F.struct(
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            F.array_min(char_distances).alias("char_distance"),
+            F.array_min(let(hits, word_distances)).alias("word_distance"),
+        )
+
+    def of_spaced(spaced: Column) -> Column:
+        return let(_words(spaced), lambda words: let(_class_counts(spaced), lambda classes: of_parts(words, classes)))
+
+    return let(_spaced(text), of_spaced)
 
 
 def _diverges(distance: Column, limit: float, size: Column, min_size: int, bins: int) -> Column:
@@ -209,8 +217,8 @@ def quality_report(references: Sequence[LanguageReference], rules: QualityRules
 
     known, lang = constant([asdict(each) for each in references], REFERENCES_TYPE), F.col("lang").cast("string")
     fitting = F.filter(known, lambda reference: lang.isNull() | (reference["lang"] == lang))
-    measures = let(whole_text(), lambda text: let(_words(text), lambda words: _measures(text, words, fitting)))
-    return let(measures, with_verdicts)
+    common_words = sorted({word for reference in references for word in reference.words})
+    return let(let(whole_text(), lambda text: _measures(text, fitting, common_words)), with_verdicts)
 
 
 def judge_quality(

@@ -34,11 +34,12 @@ def base_measures(text):
 def class_counts(text):
     def class_of(char):
         kind = unicodedata.category(char)
-        tests = [char in " \t\n\v\f\r", kind in ("Ll", "Lo", "Lm") or kind[0] == "M", kind in ("Lu", "Lt"), kind[0] == "N"]
-        return [*tests, char in ".,;:!?'\"¡¿…。、，()" or kind in ("Pd", "Pi", "Pf"), True].index(True)
+        tests = [char in " \t\n\v\f\r", kind in ("Ll", "Lo", "Lm") or kind[0] == "M", char in "#*$%&|<>"]
+        tests += [kind in ("Lu", "Lt"), kind[0] == "N", char in ".,;:!?'\"¡¿…。、，()" or kind in ("Pd", "Pi", "Pf")]
+        return [*tests, True].index(True)
 
     counts = Counter(map(class_of, text))
-    return [counts[number] for number in range(6)]
+    return [counts[number] for number in range(7)]
 
 
 def distance(counts, shares):
@@ -57,11 +58,11 @@ def test_measures_of_odd_texts(spark):
     dice = random.Random(1)
     texts = [*ODD_TEXTS, "a a a a", "a b c a b c d", "x\nx\n \n \nx\r\ny\n\n", "The the THE of", "no " * 100_000]
     texts += [" ".join(dice.choices("abc\n", k=dice.randrange(80))) for _ in range(40)]
-    reference = LanguageReference("en", [0.2, 0.7, 0.05, 0.0, 0.04, 0.01], ["the", "a", "end,"], [0.2, 0.1, 0.1, 0.6])
+    reference = LanguageReference("en", [0.2, 0.6, 0.1, 0.05, 0.0, 0.04, 0.01], ["the", "a", "end,"], [0.2, 0.1, 0.1, 0.6])
     result = judge_quality(labelled_corpus(spark, [(text, "en") for text in texts]), [reference])
     assert_same_rows(result.select(*BASE_COLUMNS), [(at, *base_measures(text)) for at, text in enumerate(texts)])
     for doc_id, by_chars, by_words in rows_of(result, "doc_id", "char_distance", "word_distance"):
-        text, words = texts[doc_id], words_of((texts[doc_id] or "").lower())
+        text, words = texts[doc_id], words_of(texts[doc_id])
         common = [words.count(word) for word in reference.words]
         assert by_chars == (pytest.approx(distance(class_counts(text), reference.class_shares)) if text else None)
         histogram = [*common, len(words) - sum(common)]
@@ -69,11 +70,11 @@ def test_measures_of_odd_texts(spark):
 
 
 def test_references_count_every_text_and_break_ties_by_spelling(spark):
-    rows = [("B b a a lengthy", "xx"), ("c 1!", "xx"), (None, "xx"), ("too few", "yy"), ("unlabelled " * 9, None)]
+    rows = [("b b a a Lengthy", "xx"), ("c 1!", "xx"), (None, "xx"), ("too few", "yy"), ("unlabelled " * 9, None)]
     (reference,) = learn_references(labelled_corpus(spark, rows), common_words=3, min_words=3)
     assert (reference.lang, reference.words) == ("xx", ["a", "b", "1!"])
     assert reference.word_shares == pytest.approx([2 / 7, 2 / 7, 1 / 7, 2 / 7])
-    assert reference.class_shares == pytest.approx([count / 19 for count in (5, 11, 1, 1, 1, 0)])
+    assert reference.class_shares == pytest.approx([count / 19 for count in (5, 11, 0, 1, 1, 1, 0)])
 
 
 def test_divergent_documents_go_unless_they_are_too_short_to_judge_or_have_no_reference(spark):
