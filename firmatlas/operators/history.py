@@ -1,14 +1,16 @@
 """Reading the monthly dumps as a history.
 
-Records are first reduced to one per site, or company, and month by aggregation. The windows that
-follow therefore hold at most one row per calendar month, however many records a company has.
+Comparing months takes one scan and one shuffle of the records, by site. A site's repeats are thinned out before
+that shuffle and reduced to one a month after it, so the windows hold at most a row per calendar month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmatlas.functions.measures import changed_fields, percent
@@ -18,11 +20,13 @@ from firmatlas.operators.ranking import last_per_key
 from firmatlas.operators.selection import has_activity, is_selected
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import SITE_KEY
+from firmatlas.workspace import materialize, observed
 
 MONTH = "mes_competencia"
 ARRIVAL_ORDER = ("loaded_at", "record_id")
 TRACKED_FIELDS = ("situacao_cadastral", "cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb")
 PERIOD_FIELDS = ("situacao_cadastral", "cnae_principal", "uf", "cod_mun_rfb")
+REPEATS_PER_BATCH = 8
 
 
 def _timeline() -> WindowSpec:
@@ -46,6 +50,38 @@ def corrected_snapshots(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS
     return last_per_key(_dated_site_records(clean, fields), [*SITE_KEY, MONTH], ARRIVAL_ORDER)
 
 
+def _thin_out_repeats(records: DataFrame) -> DataFrame:
+    """Reduce each batch in which a site and month come often to the last arrivals. Other batches pass unchanged.
+
+    Spark reduces before a shuffle only by that shuffle's own key, which here lacks the month.
+    """
+    key, order = [*SITE_KEY, MONTH], [(name, "ascending") for name in ARRIVAL_ORDER]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeats = pa.table(batch).group_by(key, use_threads=False).aggregate([([], "count_all")])["count_all"]
+            if repeats.to_numpy().max(initial=0) > REPEATS_PER_BATCH:
+                batch = batch.sort_by(order, null_placement="at_start")
+                numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+                last = numbered.group_by(key, use_threads=False).aggregate([("_row", "max")])["_row_max"]
+                batch = batch.take(last.to_numpy())
+            yield batch
+
+    return records.mapInArrow(thin_out, records.schema)
+
+
+def site_snapshots(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
+    """:func:`corrected_snapshots`, partitioned so that windows over a site's months need no further shuffle."""
+    by_site = _thin_out_repeats(_dated_site_records(clean, fields)).repartition(*SITE_KEY)
+    latest_first = Window.partitionBy(*SITE_KEY, MONTH).orderBy(*map(F.desc, ARRIVAL_ORDER))
+    return by_site.withColumn("_arrival", F.row_number().over(latest_first)).where("_arrival = 1").drop("_arrival")
+
+
+def _with_months_seen(snapshots: DataFrame) -> tuple[DataFrame, Observation]:
+    """Have the next write of the snapshots, or of windows over them, note the index of every month."""
+    return observed(snapshots, months=F.collect_set(month_index(MONTH)))
+
+
 def current_records(clean: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """One record per site: the last to arrive for its latest month."""
     return last_per_key(_dated_site_records(clean, fields), SITE_KEY, [MONTH, *ARRIVAL_ORDER])
@@ -58,10 +94,13 @@ def current_selected_sites(clean: DataFrame, fields: Sequence[str], rules: Rules
 
 
 def snapshot_changes(clean: DataFrame) -> DataFrame:
-    """The sites added, dropped or changed between each month and the one before, if both were delivered."""
-    delivered = _dated_site_records(clean).agg(F.collect_set(month_index(MONTH))).scalar()
+    """The sites added, dropped or changed between each month and the one before, if both were delivered.
+
+    Which months were delivered is learned while the differences are stored, and is applied to those.
+    """
+    snapshots, seen = _with_months_seen(site_snapshots(clean))
     index, record = month_index(MONTH), F.struct("record_id", *TRACKED_FIELDS)
-    steps = corrected_snapshots(clean).select(
+    steps = snapshots.select(
         *SITE_KEY,
         index.alias("index"),
         F.when(_follows_previous_month(), F.lag(record).over(_timeline())).alias("old"),
@@ -70,49 +109,48 @@ def snapshot_changes(clean: DataFrame) -> DataFrame:
     )
     # A row is compared with the month before it. If the site then stops, the next month lacks it.
     index, old, new = F.col("index"), F.col("old"), F.col("new")
-    arrival = F.when(F.array_contains(delivered, index - 1), F.struct(index, old, new))
+    arrival = F.struct(index, old, new)
     departure = F.struct((index + 1).alias("index"), new.alias("old"), F.lit(None).alias("new"))
-    departure = F.when(~F.col("continues") & F.array_contains(delivered, index + 1), departure)
+    departure = F.when(~F.col("continues"), departure)
     pairs = steps.select(*SITE_KEY, F.array(arrival, departure).alias("pairs")).select(*SITE_KEY, F.inline("pairs"))
 
     differences = F.when(old.isNotNull() & new.isNotNull(), changed_fields(old, new, TRACKED_FIELDS))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(differences.isNotNull(), "changed")
-    return pairs.where(index.isNotNull() & kind.isNotNull()).select(
+    changes = pairs.where(index.isNotNull() & kind.isNotNull()).select(
         *SITE_KEY,
         month_at(index).alias(MONTH),
         kind.alias("change_kind"),
         differences.alias("changed_fields"),
         old["record_id"].alias("old_record_id"),
         new["record_id"].alias("new_record_id"),
+        index,
     )
+    changes = materialize(changes, "changes")
+    delivered = set(seen.get["months"])
+    return changes.where(index.isin([month for month in delivered if month - 1 in delivered])).drop("index")
 
 
 def site_periods(clean: DataFrame) -> DataFrame:
     """Runs of consecutive months in which a site's status, primary activity and place stayed the same."""
-    latest_month = _dated_site_records(clean).agg(F.max(month_index(MONTH))).scalar()
+    snapshots, seen = _with_months_seen(site_snapshots(clean, PERIOD_FIELDS))
     state = F.struct(*PERIOD_FIELDS)
     continues = _follows_previous_month() & F.lag(state).over(_timeline()).eqNullSafe(state)
     run_start = F.max(F.when(~F.col("continues"), F.col(MONTH))).over(_timeline())
-    return (
-        corrected_snapshots(clean, PERIOD_FIELDS)
-        .withColumn("continues", continues)
+    periods = (
+        snapshots.withColumn("continues", continues)
         .withColumn("valid_from", run_start)
         .withColumn("goes_on", F.lead("continues", default=False).over(_timeline()))
         .where(~F.col("goes_on"))
-        .select(
-            *SITE_KEY,
-            "valid_from",
-            F.col(MONTH).alias("valid_to"),
-            *PERIOD_FIELDS,
-            (month_index(MONTH) == latest_month).alias("is_current"),
-        )
+        .select(*SITE_KEY, "valid_from", F.col(MONTH).alias("valid_to"), *PERIOD_FIELDS)
     )
+    periods = materialize(periods, "periods")
+    return periods.withColumn("is_current", month_index("valid_to") == max(seen.get["months"], default=None))
 
 
 def status_transitions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month, the status that sites with a listed activity a month earlier moved from and to."""
     flagged = clean.withColumn("listed", has_activity(rules))
-    pairs = corrected_snapshots(flagged, ["situacao_cadastral", "listed"]).select(
+    pairs = site_snapshots(flagged, ["situacao_cadastral", "listed"]).select(
         MONTH,
         F.lag("situacao_cadastral").over(_timeline()).alias("from_status"),
         F.col("situacao_cadastral").alias("to_status"),
@@ -125,7 +163,7 @@ def status_transitions(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def relocation_flows(clean: DataFrame, crosswalk: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Moves of selected sites between official municipalities. Unresolved or inactive months are passed over."""
-    snapshots = corrected_snapshots(clean.withColumn("selected", is_selected(rules)), [*PLACE_KEY, "selected"])
+    snapshots = site_snapshots(clean.withColumn("selected", is_selected(rules)), [*PLACE_KEY, "selected"])
     gold = enrich_geography(snapshots.where("selected"), crosswalk)
     located = gold.select(*SITE_KEY, MONTH, F.col("codigo_ibge_7").alias("to_code")).where("to_code IS NOT NULL")
     moves = located.withColumn("from_code", F.lag("to_code").over(_timeline())).where("from_code <> to_code")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmatlas import storage, workspace
+from firmatlas.operators import history as timelines
 from firmatlas.operators.skew import HOT_KEY_SETTING, aggregate_groups
 from firmatlas.queries import analytics, diagnosis, history, records, summaries
 from firmatlas.queries.warehouse import Warehouse
@@ -61,6 +62,37 @@ def test_plans_stay_in_compiled_code_and_join_only_on_keys(spark, odd, plan_of,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) < LARGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize(
+    "query",
+    [history.snapshot_changes, history.establishment_history, history.status_transitions, history.relocation_flows],
+    ids=lambda query: query.__name__,
+)
+def test_histories_scan_and_shuffle_the_records_once(spark, odd, plan_of, set_conf, monkeypatch, query):
+    set_conf("spark.sql.adaptive.enabled", False)
+    stored = []
+
+    def noting(df, label):
+        stored.append(df)
+        return workspace.materialize(df, label)
+
+    monkeypatch.setattr(timelines, "materialize", noting)
+    steps = [query(spark, odd.folder), *stored]
+    plans, code = ("".join(plan_of(step, mode) for step in steps) for mode in ("simple", "codegen"))
+    assert plans.count("establishments.parquet") == plans.count("Exchange hashpartitioning(cnpj_basico") == 1
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
+
+
+def test_the_repeats_of_one_site_do_not_reach_the_shuffle(spark):
+    number = F.col("id")
+    records = spark.range(0, 60_000, 1, 3).select(
+        F.when(number % 3 == 0, "hot").otherwise(number.cast("string")).alias("cnpj_basico"),
+        *(F.lit("0001").alias("cnpj_ordem"), F.lit("2025-01").alias("mes_competencia")),
+        *(F.timestamp_seconds(number % 1000).alias("loaded_at"), number.alias("record_id")),
+    )
+    assert timelines._thin_out_repeats(records).count() <= 40_000 + 6
+    assert_same_rows(timelines.site_snapshots(records, ()), timelines.corrected_snapshots(records, ()))
+
+
 def test_a_lookup_over_the_size_limit_is_shuffled_with_the_same_result(spark, odd, plan_of, set_conf):
     set_conf(workspace.MAX_BROADCAST_SETTING, 100)
     final = Warehouse(spark, odd.folder).final()
