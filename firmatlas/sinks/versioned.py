@@ -5,53 +5,82 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmatlas import storage
-from firmatlas.sources.tables import empty_table
+from firmatlas.sources.tables import empty_table, read_parquet
 
 WHOLE, ADDED = "whole", "added"
-MAX_STEPS = 500
-STEP_FOLDER = re.compile(rf"(?P<version>[0-9]{{10}})_(?P<kind>{WHOLE}|{ADDED})")
+MAX_STEPS = 32
+STEPS_PER_MERGE = 8
+SUPERSEDED_IN_PLACE = 32
+STEP_FOLDER = re.compile(rf"(?P<version>[0-9]{{10}})_(?P<kind>{WHOLE}|{ADDED}|since_(?P<since>[0-9]+))")
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Each step is a new folder that holds the whole table or rows added to it.
+    """Each step is a new folder that holds the whole table, rows added to it, or all rows added since some step.
 
     A step counts once Spark has marked its folder as complete. A job that stops midway therefore
-    leaves the earlier table readable, and a streaming batch that is replayed is applied once.
+    leaves the earlier table readable, and a streaming batch that is replayed is applied once. However long
+    the history, the table consists of few steps, and old superseded ones move to ``_previous``.
 
     ``combine`` reduces rows that share a key to one. It must give the same result however the rows
-    are grouped into steps. Without it, added rows simply accumulate.
+    are grouped into steps. Without it, added rows simply accumulate. A filter on the ``partition_by``
+    columns opens only the matching folders of each step.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     combine: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: tuple[str, ...] = ()
+
+    def _all_steps(self) -> Iterator[re.Match]:
+        return filter(None, map(STEP_FOLDER.fullmatch, reversed(storage.children(self.spark, self.path))))
 
     def _current_steps(self) -> Iterator[re.Match]:
         """The complete steps that make up the table, newest first."""
-        for step in filter(None, map(STEP_FOLDER.fullmatch, reversed(storage.children(self.spark, self.path)))):
-            if storage.exists(self.spark, f"{self.path}/{step[0]}/_SUCCESS"):
+        covered_from = float("inf")
+        for step in self._all_steps():
+            if int(step["version"]) < covered_from and storage.exists(self.spark, f"{self.path}/{step[0]}/_SUCCESS"):
                 yield step
-                if step["kind"] == WHOLE:
-                    return
+                covered_from = 0 if step["kind"] == WHOLE else int(step["since"] or step["version"])
+
+    def _rows_in(self, folder: str) -> DataFrame:
+        return read_parquet(self.spark, folder, self.schema).select(*self.schema.names)
 
     def _rows_of(self, steps: list[re.Match]) -> DataFrame:
-        if not steps:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{step[0]}" for step in steps))
+        parts = [self._rows_in(f"{self.path}/{step[0]}") for step in steps]
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}_{kind}"
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.partitionBy(*self.partition_by) if self.partition_by else writer
         storage.replace_folder(self.spark, self._folder(version, kind), writer.parquet)
+        if kind != ADDED:
+            self._retire_old_steps()
+
+    def _retire_old_steps(self) -> None:
+        """Keep the folder short to list. The steps superseded last stay, for readers that are still at work."""
+        current = {step[0] for step in self._current_steps()}
+        for name in [step[0] for step in self._all_steps() if step[0] not in current][SUPERSEDED_IN_PLACE:]:
+            storage.keep_as_previous(self.spark, self.path, name)
+
+    def _compact_before(self, version: int) -> None:
+        """Join the last 8 steps at every 8th version, the last 64 at every 64th, and so on."""
+        span = 1
+        while version and version % (span * STEPS_PER_MERGE) == 0:
+            span *= STEPS_PER_MERGE
+        steps = [step for step in self._current_steps() if int(step["version"]) >= version - span]
+        if len(steps) > 1:
+            self._commit(self._rows_of(steps).hint("rebalance"), version - 1, f"since_{version - span}")
 
     def version(self) -> int:
         """The number of the last complete step, or -1 for a table that has none."""
@@ -64,8 +93,8 @@ class VersionedTable:
         return self.combine(rows).select(*self.schema.names) if self.combine and len(steps) > 1 else rows
 
     def added_by(self, version: int) -> DataFrame:
-        """The rows that one step added to a table without ``combine``."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(version, ADDED))
+        """The rows that the latest step, ``version``, added to a table without ``combine``."""
+        return self._rows_in(self._folder(version, ADDED))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from :meth:`read`."""
@@ -74,17 +103,22 @@ class VersionedTable:
     def merge(self, rows: DataFrame, version: int) -> None:
         """Bring in ``rows`` as step ``version``, unless that step has been applied already.
 
-        Usually only the new rows are written. The table is rewritten once its additions have grown
-        as large as its last whole copy, or too many to open cheaply, so rewrites stay rare.
+        Usually only the new rows are written. With ``combine``, the table is rewritten once its additions have
+        grown as large as its last whole copy, and before that they are joined whenever they get many. Without,
+        steps are joined in tiers, so a row is rewritten logarithmically often.
         """
         if version <= self.version():
             return
         if self.combine is None:
             self._commit(rows, version, ADDED)
+            self._compact_before(version + 1)
             return
         steps = list(self._current_steps())
         sizes = [storage.size_bytes(self.spark, f"{self.path}/{step[0]}") for step in steps]
-        if 0 < len(steps) < MAX_STEPS and sum(sizes[:-1]) < sizes[-1]:
+        if not steps or sum(sizes[:-1]) >= sizes[-1]:
+            self._commit(self.combine(rows.unionByName(self._rows_of(steps))), version, WHOLE)
+        elif len(steps) < MAX_STEPS:
             self._commit(self.combine(rows), version, ADDED)
         else:
-            self._commit(self.combine(rows.unionByName(self._rows_of(steps))), version, WHOLE)
+            additions = self.combine(rows.unionByName(self._rows_of(steps[:-1])))
+            self._commit(additions, version, f"since_{int(steps[-1]['version']) + 1}")

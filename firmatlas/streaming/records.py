@@ -76,7 +76,7 @@ def count_by_state(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
     """Keep the selected records and the exact distinct companies per month and state.
 
     The companies counted so far lie in a table, not in executor memory, and a batch reads only the
-    part of it that spans the batch's own months.
+    folders of its own months.
     """
     spark, cell, month = records.sparkSession, ("mes_competencia", "uf"), F.col("mes_competencia")
     rows = select_silver(clean_records(records), rules).select(*cell, "cnpj_basico")
@@ -86,16 +86,16 @@ def count_by_state(records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
 
     count_schema = text_schema(*cell, "row_count", "company_count", row_count=LongType(), company_count=LongType())
     counts = VersionedTable(spark, f"{folder}/counts", count_schema, add_up)
-    counted = VersionedTable(spark, f"{folder}/counted_companies", rows.schema)
+    counted = VersionedTable(spark, f"{folder}/counted_companies", rows.schema, partition_by=cell[:1])
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         arrived = batch.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
-        arrived, span = observed(arrived, first=F.min(month), last=F.max(month))
+        arrived, seen = observed(arrived, months=F.collect_set(month), undated=F.count_if(month.isNull()))
         with storage.temporary_folder(spark, folder) as work:
             arrived = write_parquet(arrived, f"{work}/arrived")
-            known = counted.read().where(month.between(span.get["first"], span.get["last"]) | month.isNull())
+            known = counted.read().where(month.isin(seen.get["months"]) | (month.isNull() & (seen.get["undated"] > 0)))
             same = [arrived[name].eqNullSafe(known[name]) for name in rows.columns]
-            counted.merge(arrived.join(known, same, "left_anti").sortWithinPartitions(month), batch_no)
+            counted.merge(arrived.join(known, same, "left_anti"), batch_no)
             new_rows = arrived.select(*cell, "row_count", F.lit(0).alias("company_count"))
             counts.merge(new_rows.union(counted.added_by(batch_no).select(*cell, F.lit(0), F.lit(1))), batch_no)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmatlas.plans.stages import store_samples
 from firmatlas.schemas import PUBLISHED_SCHEMA
 from firmatlas.sinks import tables as sinks
+from firmatlas.sinks import versioned
 from firmatlas.sinks.versioned import VersionedTable
 from firmatlas.sources.tables import read_month_tree
 from tests.support.dumps import file_states
@@ -119,3 +120,15 @@ def test_small_merges_do_not_rewrite_a_large_table_and_replays_count_once(spark,
     kinds = [step.name.split("_")[1] for step in sorted(tmp_path.iterdir())]
     assert kinds == ["whole", "added", "added", "added", "whole"]
     assert_same_rows(counts.read().groupBy("n").count(), [(5, 1), (3, 1), (2, 1998), (1, 2000)])
+
+
+@pytest.mark.parametrize("combine", [None, lambda rows: rows.distinct()], ids=["appending", "combining"])
+def test_a_table_stays_in_few_steps_however_many_batches_came(spark, tmp_path, monkeypatch, combine):
+    for name, value in {"STEPS_PER_MERGE": 3, "MAX_STEPS": 6, "SUPERSEDED_IN_PLACE": 4}.items():
+        monkeypatch.setattr(versioned, name, value)
+    numbers = VersionedTable(spark, f"{tmp_path}/numbers", spark.range(1).schema, combine)
+    numbers.merge(spark.range(-5000, 1, 1, 1), 0)
+    for version in range(1, 50):
+        numbers.merge(spark.range(version, version + 1, 1, 1), version)
+        assert len(list(numbers._current_steps())) <= 7 and len(list((tmp_path / "numbers").iterdir())) <= 11
+    assert_same_rows(numbers.read(), spark.range(-5000, 50))

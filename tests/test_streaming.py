@@ -72,6 +72,16 @@ def test_counts_are_exact_after_a_stop_inside_a_batch(spark, landing, deliver, t
     assert_same_rows(job.read(), [("2025-01", "SP", 3, 2), (None, None, 2, 1)])
 
 
+def test_a_batch_reads_the_counted_companies_of_its_own_months_only(spark, landing, deliver, tmp_path):
+    job = streams.count_by_state(streams.read_record_stream(spark, landing), f"{tmp_path}/job")
+    deliver(job, record("2025-01"), record("2025-02"), record("2025-03"), record(None))
+    # February and the undated companies are deliberately corrupted, so that opening them would fail.
+    stored = (tmp_path / "job" / "counted_companies").rglob("part-*")
+    assert len([path.write_bytes(b"corrupted") for path in stored if not path.parent.name.endswith(("01", "03"))]) == 2
+    counts = deliver(job, record("2025-01"), record("2025-03", cnpj_basico="2")).drop("uf")
+    assert_same_rows(counts, [("2025-01", 2, 1), ("2025-02", 1, 1), ("2025-03", 2, 2), (None, 1, 1)])
+
+
 def test_archives_are_ingested_once_across_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
     sound = archive(member([fields(), fields(situacao_cadastral="08")]), b"narrow\n")
     landing = write_tree(tmp_path / "landing", {"2025-01/a.zip": sound, "empty.zip": b"", "b.zip.tmp": sound})
