@@ -49,6 +49,8 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables under sf0.01", pytrace=False)
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
