@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import search_key
 from firmatlas.operators.geography import PLACE_KEY, normalize_official
 from firmatlas.operators.ranking import first_per_key, top_per_group
-from firmatlas.workspace import broadcast_if_small, checkpoint, parallelism
+from firmatlas.workspace import broadcast_if_small, checkpoint, observed, parallelism
 
 PROBLEM = (*PLACE_KEY, "registry_name")
 SUGGESTION = ("cd_mun", "nm_mun", "uf_ibge")
@@ -29,18 +29,20 @@ def suggest_exact(problems: DataFrame, official: DataFrame) -> DataFrame:
 def suggest_fuzzy(problems: DataFrame, official: DataFrame, prefix: int = 8) -> DataFrame:
     """Per problem, every municipality of any state whose name contains the start of the problem's.
 
-    Official names are cut into their fragments of up to ``prefix`` characters, which turns the
+    Official names are cut into their fragments of the lengths that are sought, which turns the
     substring search into an equi-join. A problem without a hit keeps one row with null suggestions.
     """
-    key_length = F.length("search_key")
+    probes = problems.withColumn("fragment", F.substring(search_key("registry_name"), 1, prefix))
+    sought, seen = observed(probes.select("fragment"), sizes=F.collect_set(F.length("fragment")))
+    sought, key_length = broadcast_if_small(sought), F.length("search_key")
     fragments = (
         normalize_official(official)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), key_length)))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(key_length - F.col("start") + 1, F.lit(prefix)))))
+        .withColumn("size", F.explode(F.array_remove(F.lit(list(seen.get["sizes"])).cast("array<int>"), 0)))
+        .where(F.col("size") <= key_length)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), key_length - F.col("size") + 1)))
         .select(F.substr("search_key", "start", "size").alias("fragment"), *SUGGESTION)
     )
-    probes = problems.withColumn("fragment", F.substring(search_key("registry_name"), 1, prefix))
-    hits = fragments.join(broadcast_if_small(probes.select("fragment")), "fragment", "left_semi").distinct()
+    hits = fragments.join(sought, "fragment", "left_semi").distinct()
     return probes.join(hits, "fragment", "left").select(*PROBLEM, *SUGGESTION)
 
 
