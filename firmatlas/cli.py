@@ -9,23 +9,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from firmatlas.functions.months import MONTH_PATTERN
+from firmatlas import storage
+from firmatlas.functions.months import MONTH_PATTERN, months_of
 from firmatlas.operators.extract_audit import MIN_ROWS
 from firmatlas.operators.geography import Geography, count_places
 from firmatlas.operators.quality import APPROVED
 from firmatlas.plans.backfill import Backfill
 from firmatlas.plans.ingest import ingest_archives, load_records
-from firmatlas.plans.investigation import audit_extracts, diagnose_export, investigate_unresolved
+from firmatlas.plans.investigation import audit_extracts, diagnose_export, investigate_unresolved, trace_month_orphans
 from firmatlas.plans.release import Release
-from firmatlas.plans.repair import approve_clear_matches, approve_listed, repair_geography
+from firmatlas.plans.repair import repair_geography
+from firmatlas.plans.stages import store_checked
 from firmatlas.queries.catalog import all_queries
 from firmatlas.rules import DEFAULT_RULES, Rules
-from firmatlas.schemas import RECORD_SCHEMA
 from firmatlas.session import build_session
 from firmatlas.sinks.tables import write_parquet
 from firmatlas.sources import lists
 from firmatlas.sources.archives import dated_tree, discover_archives
-from firmatlas.sources.tables import read_csv, read_parquet
+from firmatlas.sources.tables import read_parquet, read_records
 from firmatlas.streaming.archives import ArchiveIngest
 from firmatlas.workspace import temporary_scratch
 
@@ -43,6 +44,8 @@ def _rules(args: Arguments) -> Rules:
 
 
 def _geography(spark: SparkSession, args: Arguments) -> Geography:
+    if args.exceptions and not storage.exists(spark, args.exceptions):
+        raise FileNotFoundError(f"there is no exception list at {args.exceptions}")
     return Geography(
         lists.read_municipalities(spark, args.municipalities),
         lists.read_official_geography(spark, args.official),
@@ -84,10 +87,22 @@ def investigate(spark: SparkSession, args: Arguments) -> None:
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
-    """Propose exceptions for unmatched municipalities and write the extended list."""
-    places = count_places(ingest_archives(discover_archives(spark, dated_tree(args.source)), _rules(args)).silver)
-    approve = approve_listed(read_csv(spark, args.approved)) if args.approved else approve_clear_matches()
-    repair_geography(places, _geography(spark, args), approve, args.output)
+    """Suggest municipalities for unmatched names, and add the accepted decisions to the exception list."""
+    geography = _geography(spark, args)
+    decisions = lists.read_decisions(spark, args.decisions) if args.decisions else None
+    silver = ingest_archives(discover_archives(spark, dated_tree(args.source)), _rules(args)).silver
+    repair_geography(silver, geography, args.output, decisions)
+
+
+def orphans(spark: SparkSession, args: Arguments) -> None:
+    """Trace a month's missing geography in a stored enriched table to codes that the registry's list lacks."""
+    municipalities = lists.read_municipalities(spark, args.municipalities)
+    trace_month_orphans([args.source, *args.otherwise], municipalities, args.month, args.output)
+
+
+def quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Split a company table into the rows that keep its null and format rules and those that do not."""
+    store_checked(read_parquet(spark, args.source), months_of(args.year), args.output)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -103,7 +118,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Publish a table of raw records month by month, resuming after a stop, and merge the months."""
     job = Backfill(spark, args.output)
-    job.run(read_parquet(spark, args.source, RECORD_SCHEMA), _geography(spark, args).crosswalk, _rules(args))
+    job.run(read_records(spark, args.source), _geography(spark, args).crosswalk, _rules(args))
     job.merge()
 
 
@@ -159,7 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     acceptance.add_argument("--fallback", required=True, help="where to write if the output folder fails")
     acceptance.add_argument("--allow-abroad", action="store_true", help="do not demand geography of sites abroad")
     add(investigate, geography, rules)
-    add(repair, geography, rules).add_argument("--approved", help="a CSV of the cod_mun_rfb and cd_mun to accept")
+    add(repair, geography, rules).add_argument("--decisions", help="a person's verdicts, as CSV or .parquet")
+    tracing = add(orphans, month)
+    tracing.add_argument("--municipalities", required=True, help="the registry's list, as Latin-1 CSV or .parquet")
+    tracing.add_argument("--otherwise", nargs="+", default=[], metavar="PATH", help="tables to try if source is absent")
+    add(quarantine, year)
     add(load)
     add(ingest, rules)
     add(backfill, geography, rules)

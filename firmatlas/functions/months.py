@@ -41,6 +41,12 @@ def month_from_path(path: Column | str) -> Column:
     return F.substring(found.try_cast("date").cast("string"), 1, 7)
 
 
+def shows_period(path: Column | str, year: int | None, month: int | None) -> Column:
+    """Whether a path shows that year and month number. ``None`` stands for any, and for no month at all."""
+    shown = month_from_path(path)
+    return (F.lit(year is None) | (year_of(shown) == year)) & (F.lit(month is None) | (month_number(shown) == month))
+
+
 def conform_month(value: Column | str, year: int) -> Column:
     """``3`` and ``03`` become that month of ``year``; a valid ``YYYY-MM`` stays; the rest is null."""
     text = as_column(value).cast("string")

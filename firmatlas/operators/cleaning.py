@@ -48,13 +48,14 @@ def normalize_names(df: DataFrame, column: str) -> DataFrame:
 
 
 def period_from_path(df: DataFrame, path_column: str) -> DataFrame:
-    """Add ``mes_competencia``, the month of the dump that a record came in."""
-    return df.withColumn("mes_competencia", month_from_path(path_column))
+    """Add ``mes_competencia``, the month of the dump that a record came in, unless the table is stored by it."""
+    return df if "mes_competencia" in df.columns else df.withColumn("mes_competencia", month_from_path(path_column))
 
 
 def count_by_month(records: DataFrame, path_column: str = "source_path") -> DataFrame:
     """``row_count`` per month of raw records. Counting per path first leaves few paths to search for a month."""
-    paths = period_from_path(records.groupBy(path_column).agg(F.count("*").alias("row_count")), path_column)
+    origin = "mes_competencia" if "mes_competencia" in records.columns else path_column
+    paths = period_from_path(records.groupBy(origin).agg(F.count("*").alias("row_count")), path_column)
     return paths.groupBy("mes_competencia").agg(F.sum("row_count").alias("row_count"))
 
 

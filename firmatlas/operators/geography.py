@@ -137,6 +137,13 @@ class Geography:
         """Computed on first use, and broadcast into joins if its measured size allows."""
         return broadcast_if_small(build_crosswalk(self.municipalities, self.official, self.exceptions))
 
+    @property
+    def exception_list(self) -> DataFrame:
+        """The exceptions; without any, an empty table."""
+        if self.exceptions is None:
+            return empty_table(self.municipalities.sparkSession, EXCEPTION_SCHEMA)
+        return self.exceptions
+
     def with_exceptions(self, exceptions: DataFrame | None) -> Geography:
         """The same lists under other exceptions, or none."""
         return replace(self, exceptions=exceptions)

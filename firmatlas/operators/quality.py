@@ -21,6 +21,10 @@ from firmatlas.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, text_schema
 from firmatlas.sources.tables import constant_table
 
 ACTIVITY_CODE_WIDTH = 7
+CHECKLIST = (
+    *("key_present", "key_format", "key_unique", "primary_format", "activity_listed"),
+    *("state_valid", "name_present", "code_format", "month_valid"),
+)
 
 # The rows that a release may leave without any geography.
 NULL_BUDGET = 184
@@ -86,32 +90,43 @@ def _not_among(column: str, allowed: Sequence[str]) -> Column:
     return F.col(column).isNull() | ~F.col(column).isin(*allowed)
 
 
-def check_constraints(
-    df: DataFrame,
+def row_faults(months: Sequence[str], key_width: int = COMPANY_KEY_WIDTH) -> dict[str, Column]:
+    """For each null and format rule of the published table, whether a row breaks it. ``months`` are the valid ones."""
+    return {
+        "key_format": ~is_blank("cnpj_completo") & ~is_digits("cnpj_completo", key_width),
+        "primary_format": ~is_digits("cnae_principal", ACTIVITY_CODE_WIDTH),
+        "state_valid": _not_among("uf", STATES),
+        "name_present": is_blank("nome_municipio"),
+        "code_format": ~is_blank("codigo_ibge_7") & ~is_digits("codigo_ibge_7", OFFICIAL_CODE_WIDTH),
+        "month_valid": _not_among("mes_competencia", months),
+    }
+
+
+def count_violations(
     months: Sequence[str],
     rules: Rules = DEFAULT_RULES,
     key_width: int = COMPANY_KEY_WIDTH,
     unique_within: Sequence[str] = (),
-) -> DataFrame:
-    """The violations of each rule of the release checklist.
-
-    ``months`` are those that the table may hold. Keys must be unique overall, or within the values of
-    the ``unique_within`` columns.
-    """
+) -> list[Column]:
+    """An aggregate for each rule of the checklist. Keys must be unique overall, or ``unique_within`` some columns."""
     key, no_key = F.col("cnpj_completo"), is_blank("cnpj_completo")
     violations = {
         "key_present": F.count_if(no_key),
-        "key_format": F.count_if(~no_key & ~is_digits(key, key_width)),
         "key_unique": F.count_if(~no_key) - F.count_distinct(F.when(~no_key, F.struct(key, *unique_within))),
-        "primary_format": F.count_if(~is_digits("cnae_principal", ACTIVITY_CODE_WIDTH)),
         "activity_listed": F.count_if(~has_listed_activity(rules.activity_codes)),
-        "state_valid": F.count_if(_not_among("uf", STATES)),
-        "name_present": F.count_if(is_blank("nome_municipio")),
-        "code_format": F.count_if(~is_blank("codigo_ibge_7") & ~is_digits("codigo_ibge_7", OFFICIAL_CODE_WIDTH)),
-        "month_valid": F.count_if(_not_among("mes_competencia", months)),
+        **{rule: F.count_if(broken) for rule, broken in row_faults(months, key_width).items()},
     }
-    counts = df.agg(*(count.alias(rule) for rule, count in violations.items()))
-    return counts.unpivot([], list(violations), "rule", "violations").withColumn("passed", F.col("violations") == 0)
+    return [violations[rule].alias(rule) for rule in CHECKLIST]
+
+
+def constraints_from_counts(counts: DataFrame) -> DataFrame:
+    """Turn the one row of :func:`count_violations` into a row per rule."""
+    return counts.unpivot([], list(CHECKLIST), "rule", "violations").withColumn("passed", F.col("violations") == 0)
+
+
+def check_constraints(df: DataFrame, months: Sequence[str], rules: Rules = DEFAULT_RULES, **key: object) -> DataFrame:
+    """The violations of each rule of the release checklist. ``key`` is passed to :func:`count_violations`."""
+    return constraints_from_counts(df.agg(*count_violations(months, rules, **key)))
 
 
 def _unlisted_rows() -> Column:
@@ -138,11 +153,20 @@ def check_coverage(df: DataFrame, budget: int = NULL_BUDGET) -> DataFrame:
     )
 
 
+def count_gaps() -> list[Column]:
+    """Aggregates for all rows, those abroad, and the others that have no official code."""
+    return count_rows(abroad_rows=is_abroad(), gap_rows=is_gap())
+
+
+def gaps_from_counts(counts: DataFrame) -> DataFrame:
+    """The one row of :func:`count_gaps`, with the share of gaps and a warning if there are any."""
+    share = percent("gap_rows", F.col("total_rows") - F.col("abroad_rows")).alias("gap_pct")
+    return counts.select("total_rows", "abroad_rows", "gap_rows", share, (F.col("gap_rows") > 0).alias("warning"))
+
+
 def check_join_gaps(df: DataFrame) -> DataFrame:
     """The rows that lack an official code although they are not abroad, where none exists."""
-    counts = df.agg(*count_rows(abroad_rows=is_abroad(), gap_rows=is_gap()))
-    at_home = F.col("total_rows") - F.col("abroad_rows")
-    return counts.withColumns({"gap_pct": percent("gap_rows", at_home), "warning": F.col("gap_rows") > 0})
+    return gaps_from_counts(df.agg(*count_gaps()))
 
 
 def check_volume(df: DataFrame, low: int, high: int | None = None) -> DataFrame:

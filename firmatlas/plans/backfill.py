@@ -65,13 +65,18 @@ class Backfill:
     def run(
         self, records: DataFrame, crosswalk: DataFrame, rules: Rules = DEFAULT_RULES, until: str | None = None
     ) -> list[str]:
-        """Complete the raw records' open months, oldest first, optionally up to ``until``. Returns those still open."""
-        month, settled = F.col(MONTH), {None, *self.completed_months()}
-        bronze_rows = {name: rows for name, rows in count_by_month(records).collect() if name not in settled}
+        """Complete the raw records' open months, oldest first, optionally up to ``until``. Returns those still open.
+
+        If the records are stored by month, no completed month is opened.
+        """
+        month, done, by_month = F.col(MONTH), self.completed_months(), MONTH in records.columns
+        sizes = count_by_month(records.where(~month.isin(done)) if by_month else records)
+        bronze_rows = {name: rows for name, rows in sizes.collect() if name and name not in done}
         due = sorted(name for name in bronze_rows if until is None or name <= until)
         if due:
             run_no = (self.ledger().agg(F.max("run_no")).first()[0] or 0) + 1
-            silver = self._split_by_month(select_silver(clean_records(records), rules).where(month.isin(due)))
+            silver = select_silver(clean_records(records), rules).select(*LOAD_ORDER, *SILVER_COLUMNS)
+            silver = silver if by_month else self._split_by_month(silver.where(month.isin(due)))
             for name in due:
                 counts = self._write_month(silver.where(month == name), crosswalk, name)
                 entry = {MONTH: name, "run_no": run_no, "bronze_rows": bronze_rows[name], **counts}
@@ -92,8 +97,8 @@ class Backfill:
         return self.ledger().join(shares, MONTH, "left").fillna({"merged_rows": 0})
 
     def _split_by_month(self, silver: DataFrame) -> DataFrame:
-        """Store Silver in month folders. The raw records are then scanned once per run, not once per month."""
-        silver, path = silver.select(*LOAD_ORDER, *SILVER_COLUMNS), scratch_folder(self.spark, "silver_months")
+        """Store Silver in month folders. A flat table is then scanned once per run, not once per month."""
+        path = scratch_folder(self.spark, "silver_months")
         silver.write.partitionBy(MONTH).parquet(path)
         return read_parquet(self.spark, path, silver.schema)
 

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import storage
-from firmatlas.operators.cleaning import clean_records, clean_text
+from firmatlas.operators.cleaning import clean_records, clean_text, period_from_path
 from firmatlas.operators.selection import has_key, is_active, select_silver, warn_nothing_kept
 from firmatlas.rules import DEFAULT_RULES, Rules
 from firmatlas.schemas import RECORD_SCHEMA, SELECTION_FIELDS
 from firmatlas.sinks.tables import write_parquet
 from firmatlas.sources.archives import REGISTRY_DUMP, ArchiveScan, discover_archives
 from firmatlas.sources.files import Tree
-from firmatlas.sources.tables import read_parquet
+from firmatlas.sources.tables import DELIVERY_FOLDER, read_parquet, read_records
 from firmatlas.sources.zip_members import LOADED, DumpFormat
-from firmatlas.workspace import materialize, observed
+from firmatlas.workspace import materialize, observed, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,19 @@ def ingest_archives(
     return Ingested(silver, scan.skipped(), stage_counts)
 
 
+def _write_by_month(records: DataFrame, path: str) -> DataFrame:
+    dated = period_from_path(records, "source_path")
+    dated.write.partitionBy("mes_competencia").parquet(path)
+    return read_parquet(records.sparkSession, path, dated.schema)
+
+
+def in_month_folders(records: DataFrame) -> DataFrame:
+    """Raw records of which one month can be read alone. A flat table is split once, for all jobs that follow."""
+    if "mes_competencia" in records.columns:
+        return records
+    return _write_by_month(records, scratch_folder(records.sparkSession, "bronze_months"))
+
+
 def load_records(
     spark: SparkSession,
     raw_root: Tree,
@@ -72,23 +85,23 @@ def load_records(
 ) -> DataFrame:
     """Add the archives that a Bronze table does not hold yet to it, uncleaned, and return the whole table.
 
-    The histories, models and streams read this table. Each load joins it as one ``load=N`` folder once
-    it is complete, so running again, also after a stop, neither repeats nor loses an archive. Archives
-    are known by their path below the root, so all loads must share one root.
+    The histories, models and streams read this table. Each load joins it as one ``delivery=N`` folder, split by
+    month, once it is complete. So running again, also after a stop, neither repeats nor loses an archive.
+    Archives are known by their path below the root, so all loads must share one root.
     """
     loads = [name for name in storage.children(spark, table_path) if not name.startswith(("_", "."))]
-    if not all(name.startswith("load=") for name in loads):
+    if not all(name.startswith(DELIVERY_FOLDER) for name in loads):
         raise FileExistsError(f"{table_path} holds something other than earlier loads")
-    stored = read_parquet(spark, storage.create_folder(spark, table_path), RECORD_SCHEMA)
+    stored = read_records(spark, storage.create_folder(spark, table_path))
     loaded_paths = stored.select(F.col("source_path").alias("file_path")).distinct()
     scan = ArchiveScan(discover_archives(spark, raw_root).join(loaded_paths, "file_path", "left_anti"), dump)
     records = scan.identified_records(after_id=stored.agg(F.max("record_id")).first()[0] or 0).withColumns(
         {"source_path": F.col("file_path"), "loaded_at": F.lit(loaded_at or datetime.now(timezone.utc))}
     )
     incoming = storage.incoming_path(table_path)
-    records.select(*RECORD_SCHEMA.names).write.parquet(incoming)
-    storage.move(spark, incoming, f"{table_path}/load={len(loads) + 1}")
-    return read_parquet(spark, table_path, RECORD_SCHEMA).select(*RECORD_SCHEMA.names)
+    _write_by_month(records.select(*RECORD_SCHEMA.names), incoming)
+    storage.move(spark, incoming, f"{table_path}/{DELIVERY_FOLDER}{len(loads) + 1}")
+    return read_records(spark, table_path)
 
 
 def report_archives(spark: SparkSession, raw_root: Tree, output: str, dump: DumpFormat = REGISTRY_DUMP) -> DataFrame:

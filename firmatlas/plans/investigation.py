@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas import storage
+from firmatlas.functions.codes import registry_code
+from firmatlas.functions.measures import total
+from firmatlas.functions.months import split_month
 from firmatlas.operators import diagnosis, extract_audit
-from firmatlas.operators.geography import Geography, count_places, enrich_geography
+from firmatlas.operators.geography import PLACE_KEY, Geography, count_places, enrich_geography
 from firmatlas.operators.profiling import blank_conditions, blank_overlap, blanks_by_group, count_rows, key_profile
+from firmatlas.operators.publishing import filter_period
 from firmatlas.operators.ranking import top_rows
 from firmatlas.plans.ingest import ingest_archives
 from firmatlas.rules import DEFAULT_RULES, Rules
-from firmatlas.schemas import ARCHIVE_ORIGIN
+from firmatlas.schemas import ARCHIVE_ORIGIN, text_schema
 from firmatlas.sinks.tables import write_reports
 from firmatlas.sources.archives import discover_archives
 from firmatlas.sources.extracts import scan_extracts
 from firmatlas.sources.files import Tree, list_files
-from firmatlas.sources.tables import read_parquet
-from firmatlas.workspace import checkpoint, materialize
+from firmatlas.sources.tables import describe_table, empty_table, read_parquet
+from firmatlas.workspace import checkpoint, materialize, observed
+
+log = logging.getLogger(__name__)
 
 
 def investigate_unresolved(
@@ -58,6 +68,49 @@ def diagnose_export(spark: SparkSession, export_path: str, output: str, examples
     return write_reports(reports, output)
 
 
+def _places_of_month(spark: SparkSession, candidates: Sequence[str], year: int, month: int) -> DataFrame:
+    """The code and state of the month's rows in the first table that exists; none if there is nothing to trace."""
+    path = next((path for path in candidates if storage.exists(spark, path)), None)
+    nothing = empty_table(spark, text_schema(*PLACE_KEY))
+    if path is None:
+        log.warning("none of these tables exists: %s", ", ".join(candidates))
+        return nothing
+    stored = read_parquet(spark, path)
+    log.info("opened %s, with the columns %s", path, ", ".join(stored.columns))
+    columns = {name.lower() for name in stored.columns}
+    if "cod_mun_rfb" not in columns:
+        log.warning("%s has no column cod_mun_rfb, so its missing geography cannot be traced", path)
+        return nothing
+    rows = filter_period(stored, year, month) if "mes_competencia" in columns else stored
+    state = F.col("uf") if "uf" in columns else F.lit(None)
+    return rows.select(F.col("cod_mun_rfb").cast("string"), F.coalesce(state, F.lit(""))).toDF(*PLACE_KEY)
+
+
+def trace_month_orphans(
+    candidates: Sequence[str], municipalities: DataFrame, month: str, output: str, k: int = 50
+) -> dict[str, DataFrame]:
+    """Trace a month's missing geography to codes that the registry's list lacks, from a stored enriched table.
+
+    The first of the ``candidates`` that exists is read; all of it if it has no month column. The reports are
+    ``table``, its columns; ``code_lengths``, the month's rows with short and empty codes; and the top ``orphans``.
+    """
+    spark = municipalities.sparkSession
+    rows = _places_of_month(spark, candidates, *split_month(month))
+    places, in_month = observed(
+        count_places(rows.withColumn("cod_mun_rfb", registry_code("cod_mun_rfb"))), month_rows=total("row_count")
+    )
+    orphans = diagnosis.orphan_codes(checkpoint(places), municipalities)
+    orphans, orphaned = observed(orphans, orphan_rows=total("row_count"))
+    worst = top_rows(checkpoint(orphans), [F.desc("row_count"), *PLACE_KEY], k)
+    totals = {name: F.lit(count).cast("bigint") for name, count in {**in_month.get, **orphaned.get}.items()}
+    reports = {
+        "table": describe_table(spark, dict(zip(candidates, candidates))),
+        "code_lengths": key_profile(rows),
+        "orphans": worst.withColumns(totals),
+    }
+    return write_reports(reports, output)
+
+
 def audit_extracts(
     spark: SparkSession,
     root: str,

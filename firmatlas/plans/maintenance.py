@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.months import is_late
 from firmatlas.operators.exceptions import BEFORE, enrich_again
 from firmatlas.operators.history import corrected_snapshots
-from firmatlas.operators.publishing import KEY, silver_to_final, upsert
+from firmatlas.operators.publishing import silver_to_final, upsert
 from firmatlas.operators.quality import require_schema
 from firmatlas.operators.selection import select_silver
 from firmatlas.rules import DEFAULT_RULES, Rules
@@ -31,17 +31,19 @@ def publish_on_time(clean: DataFrame, crosswalk: DataFrame, root: str, rules: Ru
 def replace_month(
     clean: DataFrame, crosswalk: DataFrame, root: str, month: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rebuild one month with its late records and corrections, replace it, and return the whole table."""
+    """Rebuild one month with its late records and corrections, replace it, and return the whole table.
+
+    If the records are stored by month, no other month is opened.
+    """
     corrected = select_silver(corrected_snapshots(clean.where(F.col("mes_competencia") == month)), rules)
     return write_months(require_schema(silver_to_final(corrected, crosswalk)), root, months=[month])
 
 
 def upsert_release(table: VersionedTable, new_rows: DataFrame) -> DataFrame:
     """Merge a release into a stored one by company, and return the stored result with each row's ``action``."""
-    new_rows = materialize(require_schema(new_rows, table.schema), "new_release")
-    merged = upsert(table.read(), new_rows)
+    merged = materialize(upsert(table.read(), require_schema(new_rows, table.schema)), "merged_release")
     table.replace(merged.drop("action"))
-    return table.read().join(merged.select(KEY, "action"), KEY)
+    return merged
 
 
 def apply_exceptions(spark: SparkSession, gold_path: str, crosswalk: DataFrame, audit_path: str) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import COMPANY_KEY_WIDTH, FULL_KEY_WIDTH
+from firmatlas.functions.measures import total
 from firmatlas.functions.months import months_of, split_month
-from firmatlas.operators.dedup import funnel_from_counts
+from firmatlas.operators.dedup import COMPANY, COMPANY_AND_MONTH, dedup_first, funnel_from_counts
 from firmatlas.operators.geography import Geography, enrich_geography
 from firmatlas.operators.publishing import (
     FULL_KEY_FIELDS,
@@ -20,22 +21,30 @@ from firmatlas.operators.publishing import (
     invalid_site_keys,
     key_by_site,
     project_published,
-    silver_to_final,
 )
-from firmatlas.operators.quality import acceptance_gate, check_constraints, check_join_gaps, require_schema
+from firmatlas.operators.quality import (
+    CHECKLIST,
+    acceptance_gate,
+    constraints_from_counts,
+    count_gaps,
+    count_violations,
+    gaps_from_counts,
+    require_schema,
+)
+from firmatlas.operators.run_report import count_fates, exception_use, run_report
 from firmatlas.operators.summaries import distributions, summary_by_city
 from firmatlas.plans.ingest import Ingested, ingest_archives
 from firmatlas.rules import DEFAULT_RULES, Rules
-from firmatlas.schemas import ARCHIVE_ORIGIN
+from firmatlas.schemas import ARCHIVE_ORIGIN, SILVER_COLUMNS
 from firmatlas.sinks.tables import Delivery, write_months, write_parquet, write_reports, write_with_fallback
 from firmatlas.sources.archives import REGISTRY_DUMP, discover_archives
 from firmatlas.sources.files import Tree
 from firmatlas.sources.zip_members import DumpFormat
-from firmatlas.workspace import run_together
+from firmatlas.workspace import checkpoint, materialize, observed, run_together
 
 log = logging.getLogger(__name__)
 
-COMPANIES = "companies"
+COMPANIES, RUN_REPORT = "companies", "run_report"
 
 
 @dataclass(frozen=True)
@@ -57,19 +66,37 @@ class Release:
     per_site: bool = False
 
     def annual(self, year: int, output: str) -> DataFrame:
-        """One row per company of a year, with the summary by city and a 100-row sample as Parquet."""
-        ingested = self._ingest(year)
-        companies = write_parquet(self._published(ingested), f"{output}/{COMPANIES}")
-        extras = {"summary_by_city": summary_by_city(companies), "sample": first_companies(companies)}
-        self._report(companies, ingested, months_of(year), extras, output)
+        """One row per company of a year, with the summary by city and a 100-row sample as Parquet.
+
+        ``run_report`` and ``exceptions`` tell how many records, and published rows, each stage and exception had.
+        """
+        ingested, crosswalk = self._ingest(year), self.geography.crosswalk
+        survivors = materialize(self._survivors(ingested), "survivors")
+        rows, gold = self._published(survivors)
+        fates = count_fates(self._keyed(ingested), survivors)
+        publish = partial(write_parquet, rows, f"{output}/{COMPANIES}")
+        companies, fates = run_together(self.spark, publish, partial(checkpoint, fates))
+        use, read = exception_use(fates, self.geography.exception_list, crosswalk), ingested.stage_counts
+        extras = {
+            "summary_by_city": summary_by_city(companies),
+            "sample": first_companies(companies),
+            "exceptions": use,
+            RUN_REPORT: run_report(fates, use, crosswalk, read["bronze"], read["silver"]),
+        }
+        self._report(companies, ingested, gold, months_of(year), lambda: extras, output)
         return companies
 
     def monthly(self, month: str, output: str) -> DataFrame:
         """One row per company of a month ``YYYY-MM``, with distributions and a 100-row sample as CSV."""
         ingested = self._ingest(*split_month(month))
-        companies = write_parquet(self._published(ingested), f"{output}/{COMPANIES}")
-        extras = {f"summary_{name}": table for name, table in distributions(companies).items()}
-        self._report(companies, ingested, [month], {**extras, "sample.csv": first_companies(companies)}, output)
+        rows, gold = self._published(self._survivors(ingested))
+        companies = write_parquet(rows, f"{output}/{COMPANIES}")
+
+        def extras() -> dict[str, DataFrame]:
+            summaries = {f"summary_{name}": table for name, table in distributions(companies).items()}
+            return {**summaries, "sample.csv": first_companies(companies)}
+
+        self._report(companies, ingested, gold, [month], extras, output)
         return companies
 
     def partitioned(self, year: int, output: str, month: int | None = None) -> DataFrame:
@@ -79,10 +106,12 @@ class Release:
         its dumps may just have been put away, unless it is the ``month`` asked for.
         """
         ingested, months = self._ingest(year, month), months_of(year, month)
-        rows = self._published(ingested, per_month=True)
+        rows, gold = self._published(self._survivors(ingested, COMPANY_AND_MONTH))
+        # Stored first, as the shuffle into month folders would let a retried task count its Gold rows twice.
+        rows = materialize(rows, "company_months")
         tree = write_months(rows, f"{output}/{COMPANIES}", months=() if month is None else months)
         rebuilt = tree.where(F.format_string("%04d-%02d", "ano", "mes").isin(months))
-        self._report(rebuilt, ingested, months, {}, output, unique_within=["mes_competencia"])
+        self._report(rebuilt, ingested, gold, months, dict, output, unique_within=["mes_competencia"])
         return tree
 
     def acceptance(self, month: str, primary: str, fallback: str, **leniency: bool) -> tuple[Delivery, DataFrame]:
@@ -104,35 +133,52 @@ class Release:
     def _keyed(self, ingested: Ingested) -> DataFrame:
         return key_by_site(ingested.silver) if self.per_site else ingested.silver
 
-    def _published(self, ingested: Ingested, per_month: bool = False) -> DataFrame:
-        rows = silver_to_final(self._keyed(ingested), self.geography.crosswalk, ARCHIVE_ORIGIN, per_month=per_month)
-        return require_schema(rows)
+    def _survivors(self, ingested: Ingested, keys: Sequence[str] = COMPANY) -> DataFrame:
+        """The first record of each key, with the number of ``records`` that it stands for."""
+        silver = self._keyed(ingested).select(*SILVER_COLUMNS, *ARCHIVE_ORIGIN)
+        return dedup_first(silver, keys, ARCHIVE_ORIGIN, count_as="records")
+
+    def _published(self, survivors: DataFrame) -> tuple[DataFrame, Observation]:
+        """The rows to publish, and the count of enriched records, which is known once those are written."""
+        enriched, gold = observed(enrich_geography(survivors, self.geography.crosswalk), gold=total("records"))
+        return require_schema(project_published(enriched)), gold
 
     def _report(
         self,
         companies: DataFrame,
         ingested: Ingested,
+        gold: Observation,
         months: Sequence[str],
-        extras: dict[str, DataFrame],
+        extras: Callable[[], dict[str, DataFrame]],
         output: str,
         unique_within: Sequence[str] = (),
     ) -> None:
-        earlier_stages = [F.lit(rows).cast("bigint").alias(stage) for stage, rows in ingested.stage_counts.items()]
         key_width = FULL_KEY_WIDTH if self.per_site else COMPANY_KEY_WIDTH
-        reports = {
-            "skipped": ingested.skipped,
-            "stage_counts": funnel_from_counts(companies.agg(*earlier_stages, F.count("*").alias("final"))),
-            "constraints": check_constraints(companies, months, self.rules, key_width, unique_within),
-            "join_gaps": check_join_gaps(companies),
-            **extras,
-        }
+        left_out = {"skipped": ingested.skipped}
         if self.per_site:
-            reports["invalid_keys"] = invalid_site_keys(ingested.silver)
-        _warn_of_findings(write_reports(reports, output), output)
+            left_out["invalid_keys"] = invalid_site_keys(ingested.silver)
+
+        def check() -> None:
+            counts = companies.agg(*count_violations(months, self.rules, key_width, unique_within), *count_gaps())
+            _write_findings({**ingested.stage_counts, **gold.get}, counts.first().asDict(), self.spark, output)
+
+        run_together(self.spark, check, lambda: write_reports({**left_out, **extras()}, output))
+
+
+def _write_findings(stages: dict[str, int], counts: dict[str, int], spark: SparkSession, output: str) -> None:
+    """Write the three reports that follow from one aggregate over the published table, and warn of what they show."""
 
+    def as_row(figures: dict[str, int]) -> DataFrame:
+        return spark.range(0, 1, 1, 1).selectExpr(*(f"{count}L AS {name}" for name, count in figures.items()))
 
-def _warn_of_findings(reports: dict[str, DataFrame], output: str) -> None:
-    violations = reports["constraints"].select(F.format_string("violations of %s", "rule"), "violations")
-    gaps = reports["join_gaps"].select(F.lit("rows that are not abroad but have no official code"), "gap_rows")
-    for finding, count in violations.union(gaps).where(F.col("violations") > 0).collect():
-        log.warning("%s: %d (see the reports in %s)", finding, count, output)
+    reports = {
+        "stage_counts": funnel_from_counts(as_row({**stages, "final": counts["total_rows"]})),
+        "constraints": constraints_from_counts(as_row(counts)),
+        "join_gaps": gaps_from_counts(as_row(counts)),
+    }
+    write_reports(reports, output)
+    findings = {f"violations of {rule}": counts[rule] for rule in CHECKLIST}
+    findings["rows that are not abroad but have no official code"] = counts["gap_rows"]
+    for finding, count in findings.items():
+        if count:
+            log.warning("%s: %d (see the reports in %s)", finding, count, output)

@@ -1,114 +1,160 @@
-"""Closing geography gaps: diagnose, propose, approve, enrich again, until nothing more is approved."""
+"""Closing geography gaps by a person's decisions: diagnose, suggest, apply what was accepted, enrich again."""
 
 from __future__ import annotations
 
-import itertools
 import logging
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from firmatlas.functions.codes import official_code, official_code_text, registry_code
-from firmatlas.operators.diagnosis import unresolved_places
-from firmatlas.operators.geography import PLACE_KEY, Geography, enrich_geography, is_abroad
-from firmatlas.operators.ranking import first_per_key
+from firmatlas.functions.codes import official_code, registry_code
+from firmatlas.functions.measures import total
+from firmatlas.operators.diagnosis import NO_NAME_MATCH, unresolved_places
+from firmatlas.operators.geography import PLACE_KEY, Geography, count_places, enrich_geography, is_abroad
 from firmatlas.operators.suggestions import nearest_names, suggest_by_words
+from firmatlas.plans.stages import store_gold
 from firmatlas.rules import ABROAD_CODE
-from firmatlas.schemas import EXCEPTION_SCHEMA
-from firmatlas.sinks.tables import write_reports
-from firmatlas.sources.tables import empty_table
-from firmatlas.workspace import checkpoint, materialize, observed
+from firmatlas.schemas import DECISION_SCHEMA, EXCEPTION_SCHEMA
+from firmatlas.sinks.tables import write_csv, write_reports
+from firmatlas.sources.tables import constant_table, empty_table
+from firmatlas.workspace import checkpoint, observed, run_together
 
 log = logging.getLogger(__name__)
 
-# Takes the table of :func:`propose_matches` and returns the rows to accept.
-Approval = Callable[[DataFrame], DataFrame]
+APPLIED, ALREADY_RESOLVED = "applied", "already_resolved"
+PROGRESS_SCHEMA = "review_round int, recovered_rows bigint, open_rows bigint, abroad_rows bigint"
 
 
 class Repair(NamedTuple):
-    """The extended exception list, the fate of every place that was unresolved, and the open proposals."""
+    """The stored results of :func:`repair_geography`."""
 
     exceptions: DataFrame
     outcome: DataFrame
-    proposals: DataFrame
+    open_problems: DataFrame
+    audit_trail: DataFrame
+    progress: DataFrame
+    gold: DataFrame
 
 
-def propose_matches(places: DataFrame, geography: Geography) -> DataFrame:
-    """Unclaimed official municipalities for each code of which no row resolves.
+def _is_coded() -> Column:
+    return F.col("codigo_ibge_7").isNotNull()
 
-    ``match_kind`` is ``spelling`` for the three nearest names and ``words`` for names that only add or
-    leave off outer words. A candidate is ``unrivalled`` if no other of its kind is as good. An exception
-    overrides a code's name match in every state, so a code that resolves somewhere gets no proposal.
-    """
-    crosswalk, coded = geography.crosswalk, F.col("codigo_ibge_7").isNotNull()
-    resolving = enrich_geography(places, crosswalk).where(coded).select("cod_mun_rfb")
-    problems = unresolved_places(places, crosswalk).where(~is_abroad() & (F.col("cod_mun_rfb") != ABROAD_CODE))
-    problems = checkpoint(problems.join(resolving, "cod_mun_rfb", "left_anti"))
-    claimed = crosswalk.where(coded).select(official_code_text("codigo_ibge_7").alias("cd_mun"))
-    usable = geography.official.where(official_code("cd_mun").isNotNull())
-    unclaimed = checkpoint(usable.join(claimed, "cd_mun", "left_anti"))
-
-    place = Window.partitionBy(*PLACE_KEY)
-    kinds = {
-        "spelling": (nearest_names(problems, unclaimed).drop("position"), place.orderBy("distance")),
-        "words": (suggest_by_words(problems, unclaimed), place),
-    }
-    by_spelling, by_words = (
-        candidates.withColumns({"match_kind": F.lit(kind), "unrivalled": F.count("*").over(rivals) == 1})
-        for kind, (candidates, rivals) in kinds.items()
-    )
-    return by_spelling.unionByName(by_words)
 
+def propose_matches(problems: DataFrame, official: DataFrame) -> DataFrame:
+    """Municipalities for a person to consider, for the problems whose code matches none in any state.
 
-def approve_clear_matches(max_changed_share: float = 0.2) -> Approval:
-    """Accept an unrivalled candidate that differs only in outer words, or in at most that share of its letters."""
-    close = F.col("distance") <= F.length("registry_name") * max_changed_share
-    return lambda proposals: proposals.where(F.col("unrivalled") & (close | (F.col("match_kind") == "words")))
-
+    ``match_kind`` is ``spelling`` for the three nearest names and ``words`` for names that only add or leave off
+    outer words. A code that matches elsewhere gets none: more likely its records carry the wrong state, and
+    an exception would override the match.
+    """
+    unmatched = problems.where((F.col("causa") == NO_NAME_MATCH) & (F.col("cod_mun_rfb") != ABROAD_CODE))
+    kinds = {"spelling": nearest_names(unmatched, official), "words": suggest_by_words(unmatched, official)}
+    columns = (*PLACE_KEY, "cd_mun", "nm_mun", "distance")
+    by_spelling, by_words = (found.select(*columns, F.lit(kind).alias("match_kind")) for kind, found in kinds.items())
+    return by_spelling.union(by_words)
+
+
+def _diagnose(places: DataFrame, crosswalk: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The places without an official code, with their cause, and their ``open_rows`` and ``abroad_rows``."""
+    uncoded = enrich_geography(places, crosswalk).where(~_is_coded()).select(*places.columns)
+    rows = {"open_rows": total("row_count", where=~is_abroad()), "abroad_rows": total("row_count", where=is_abroad())}
+    problems, seen = observed(unresolved_places(uncoded, crosswalk), **rows)
+    return checkpoint(problems), seen.get
+
+
+def _with_targets(decisions: DataFrame, places: DataFrame, geography: Geography) -> DataFrame:
+    """The decisions with the state and name of their municipality, and whether it ``reaches_rows`` with a code."""
+    targets = geography.official.select("cd_mun", F.upper("nm_uf_sigla").alias("uf"), "nm_mun")
+    # An exception without a usable code falls back on that of the name match.
+    by_name = geography.with_exceptions(None).crosswalk.groupBy("cod_mun_rfb").agg(F.min("codigo_ibge_7").alias("named"))
+    used = places.join(by_name, "cod_mun_rfb").where(F.col("cod_mun_rfb") != ABROAD_CODE)
+    reaches_rows = F.col("row_count").isNotNull() & F.coalesce(official_code("cd_mun"), "named").isNotNull()
+    return (
+        decisions.select(*DECISION_SCHEMA.names)
+        .withColumn("cod_mun_rfb", registry_code("cod_mun_rfb"))
+        .join(targets, "cd_mun", "left")
+        .join(used, list(PLACE_KEY), "left")
+        .select(*DECISION_SCHEMA.names, "uf", "nm_mun", reaches_rows.alias("reaches_rows"))
+    )
 
-def approve_listed(decisions: DataFrame) -> Approval:
-    """Accept the proposals that someone has listed as ``(cod_mun_rfb, cd_mun)``."""
-    listed = decisions.select(registry_code("cod_mun_rfb").alias("cod_mun_rfb"), F.col("cd_mun").cast("string"))
-    return lambda proposals: proposals.join(listed, listed.columns, "left_semi")
 
+def judge_decisions(decisions: DataFrame, places: DataFrame, geography: Geography) -> DataFrame:
+    """Every decision with its ``effect``: ``applied``, or the reason why not.
 
-def _as_exceptions(approved: DataFrame) -> DataFrame:
-    """At most one exception per registry code and per official municipality; the closest spelling wins."""
-    best = ["distance", -F.col("row_count"), "cod_mun_rfb", "cd_mun"]
-    matches = first_per_key(first_per_key(approved, ["cod_mun_rfb"], best), ["cd_mun"], best)
-    return matches.select("cod_mun_rfb", "uf", "cd_mun", "uf", "nm_mun").toDF(*EXCEPTION_SCHEMA.names)
+    A decision applies if it is accepted, no row of its code has an official code yet, and some row would gain one.
+    Codes do not affect each other, so it is the earliest such decision of each code that applies.
+    """
+    resolved = enrich_geography(places, geography.crosswalk).groupBy("cod_mun_rfb")
+    resolved = resolved.agg(F.bool_or(_is_coded()).alias("resolved"))
+    obstacle = (
+        F.when(F.col("accepted").isNull(), "undecided")
+        .when(~F.col("accepted"), "rejected")
+        .when(F.col("uf").isNull(), "unknown_municipality")
+        .when(F.col("resolved"), ALREADY_RESOLVED)
+        .when(~F.col("reaches_rows"), "no_row_would_gain")
+    )
+    turn = F.row_number().over(Window.partitionBy("cod_mun_rfb", obstacle).orderBy("review_round", "decision_id"))
+    effect = F.coalesce(obstacle, F.when(turn == 1, APPLIED).otherwise(ALREADY_RESOLVED))
+    judged = _with_targets(decisions, places, geography).join(resolved, "cod_mun_rfb", "left")
+    return judged.select(*DECISION_SCHEMA.names, "uf", "nm_mun", effect.alias("effect"))
+
+
+def _outcome(initial: DataFrame, remaining: DataFrame, applied: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    repaired = enrich_geography(initial.drop("causa").join(applied, list(PLACE_KEY)), crosswalk)
+    fate = F.when(_is_coded(), "repaired").when(is_abroad(), "abroad").otherwise("open")
+    return repaired.unionByName(remaining, allowMissingColumns=True).select(
+        *(*PLACE_KEY, F.col("row_count").alias("affected_rows"), fate.alias("fate")),
+        *("codigo_ibge_7", "decision_id", "review_round", "causa"),
+    )
 
 
-def repair_geography(places: DataFrame, geography: Geography, approve: Approval, output: str) -> Repair:
-    """Extend the exception list with approved matches, pass after pass, and write the results to ``output``.
+def repair_geography(
+    silver: DataFrame, geography: Geography, output: str, decisions: DataFrame | None = None
+) -> Repair:
+    """Extend the exception list by the accepted ``decisions``, one review after another, and store the results.
 
-    Each accepted match takes a municipality out of the pool, which can settle a tie in the next pass.
-    Every pass uses up at least one code, so the loop ends. It works on the counts per code and state
-    and never returns to the records. Unknown codes and wrong states are faults of the records, which no
-    exception can cure; they stay ``open``. The list that was passed in is not changed.
+    Suggestions alone repair nothing, and no record loses or changes its official code. Before each review, the open
+    problems are written with causes and suggestions to ``before_review_N.csv``. The reviews work on counts per code
+    and state; the records are read once for those and once for ``gold``. The list that was passed in is not changed.
     """
-    places = checkpoint(places)
-    given = empty_table(places.sparkSession, EXCEPTION_SCHEMA) if geography.exceptions is None else geography.exceptions
-    current, exceptions = geography, given.withColumn("pass_no", F.lit(None).cast("int"))
-    for pass_no in itertools.count(1):
-        proposals = checkpoint(propose_matches(places, current))
-        accepted, seen = observed(_as_exceptions(approve(proposals)), matches=F.count("*"))
-        accepted = materialize(accepted.withColumn("pass_no", F.lit(pass_no)), "accepted")
-        log.info("pass %d accepted %d matches", pass_no, seen.get["matches"])
-        if not seen.get["matches"]:
-            break
-        exceptions = exceptions.unionByName(accepted, allowMissingColumns=True)
-        current = geography.with_exceptions(exceptions)
-
-    passes = exceptions.where("pass_no IS NOT NULL").select("cod_mun_rfb", F.col("uf_rfb").alias("uf"), "pass_no")
-    fate = F.when(F.col("codigo_ibge_7").isNotNull(), "repaired").when(is_abroad(), "abroad").otherwise("open")
-    outcome = (
-        enrich_geography(unresolved_places(places, geography.crosswalk), current.crosswalk)
-        .join(passes, list(PLACE_KEY), "left")
-        .select(*PLACE_KEY, "registry_name", "causa", "row_count", fate.alias("outcome"), "pass_no", "codigo_ibge_7")
+    spark, places = silver.sparkSession, checkpoint(count_places(silver))
+    decisions = empty_table(spark, DECISION_SCHEMA) if decisions is None else decisions
+    initial, rows = _diagnose(places, geography.crosswalk)
+    trail, proposals = run_together(
+        spark,
+        lambda: checkpoint(judge_decisions(decisions, places, geography)),
+        lambda: checkpoint(propose_matches(initial, geography.official)),
     )
-    # The exception list is kept by hand, so it is written as one file.
-    tables = {"exceptions.csv": exceptions.drop("pass_no").coalesce(1), "outcome": outcome, "proposals.csv": proposals}
-    return Repair(*write_reports(tables, output).values())
+    applied = trail.where(F.col("effect") == APPLIED)
+
+    def with_suggestions(problems: DataFrame) -> DataFrame:
+        offered = proposals.withColumn("causa", F.lit(NO_NAME_MATCH))
+        return problems.join(offered, [*PLACE_KEY, "causa"], "left")
+
+    def after_review(number: int) -> tuple[Geography, DataFrame, dict[str, int]]:
+        added = applied.where(F.col("review_round") <= number).select("cod_mun_rfb", "uf", "cd_mun", "uf", "nm_mun")
+        extended = geography.with_exceptions(geography.exception_list.select(*EXCEPTION_SCHEMA.names).union(added))
+        return extended, *_diagnose(places, extended.crosswalk)
+
+    current, problems, progress = geography, initial, []
+    for (number,) in sorted(trail.select("review_round").distinct().collect()):
+        hand_out = partial(write_csv, with_suggestions(problems), f"{output}/before_review_{number}.csv")
+        _, (current, problems, left) = run_together(spark, hand_out, partial(after_review, number))
+        progress.append((number, sum(rows.values()) - sum(left.values()), left["open_rows"], left["abroad_rows"]))
+        log.info("review %d recovered %d rows; %d stay open and %d are abroad", *progress[-1])
+        rows = left
+
+    tables = {
+        # The exception list is kept by hand, so it is written as one file.
+        "exceptions.csv": current.exception_list.coalesce(1),
+        "outcome": _outcome(initial, problems, applied, current.crosswalk),
+        "open_problems.csv": with_suggestions(problems),
+        "audit_trail": trail,
+        "progress": constant_table(spark, progress, StructType.fromDDL(PROGRESS_SCHEMA)),
+    }
+    enrich = partial(store_gold, silver, current.crosswalk, f"{output}/gold")
+    reports, gold = run_together(spark, partial(write_reports, tables, output), enrich)
+    return Repair(*reports.values(), gold)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from firmatlas.functions.measures import total
 from firmatlas.operators.dedup import dedup_first
@@ -18,8 +20,10 @@ from firmatlas.operators.publishing import (
     project_published,
     silver_to_final,
 )
-from firmatlas.operators.quality import require_schema
+from firmatlas.operators.quality import require_schema, row_faults
+from firmatlas.schemas import text_schema
 from firmatlas.sinks.tables import write_figures, write_parquet, write_reports
+from firmatlas.sources.tables import constant_table
 from firmatlas.workspace import checkpoint, materialize, observed
 
 log = logging.getLogger(__name__)
@@ -45,6 +49,26 @@ def store_final(gold: DataFrame, path: str) -> DataFrame:
     return stored
 
 
+def store_checked(final: DataFrame, months: Sequence[str], output: str) -> dict[str, DataFrame]:
+    """Write the rows that keep the null and format rules to ``published``, and all others to ``quarantine``.
+
+    Nothing is repaired. A quarantined row names its ``broken_rules``, and ``rule_counts`` has the rows per rule.
+    """
+    faults = row_faults(months)
+    broken = F.concat_ws(",", *(F.when(fault, rule) for rule, fault in faults.items()))
+    checked, seen = observed(require_schema(final), **{rule: F.count_if(fault) for rule, fault in faults.items()})
+    checked = materialize(checked.withColumn("broken_rules", broken), "checked")
+    count_schema = text_schema("rule", "row_count", row_count=LongType())
+    tables = {
+        "published": checked.where("broken_rules = ''").drop("broken_rules"),
+        "quarantine": checked.where("broken_rules <> ''"),
+        "rule_counts": constant_table(final.sparkSession, list(seen.get.items()), count_schema),
+    }
+    if any(seen.get.values()):
+        log.warning("rows quarantined in %s, by broken rule: %s", output, seen.get)
+    return write_reports(tables, output)
+
+
 def store_sites(silver: DataFrame, crosswalk: DataFrame, output: str) -> DataFrame:
     """Write ``sites``, one published row per 14-digit number, and ``invalid_keys``, the records that have none."""
     silver, seen = observed(silver, invalid=F.count_if(~has_valid_site_key()))

@@ -24,7 +24,7 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives loaded into a stored table of raw records, with ids that rise in the order of the dumps."""
     raw_root = Warehouse(spark, data_dir).restore("raw_files")
-    return load_records(spark, raw_root, scratch_folder(spark, "bronze")).drop("loaded_at")
+    return load_records(spark, raw_root, scratch_folder(spark, "bronze")).drop("loaded_at", "mes_competencia")
 
 
 def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmatlas.functions.months import month_name
 from firmatlas.operators import diagnosis
 from firmatlas.operators.suggestions import nearest_names, suggest_exceptions
-from firmatlas.plans.investigation import investigate_unresolved
-from firmatlas.plans.repair import approve_clear_matches, repair_geography
-from firmatlas.queries.warehouse import Warehouse
+from firmatlas.plans.investigation import investigate_unresolved, trace_month_orphans
+from firmatlas.plans.repair import repair_geography
+from firmatlas.plans.stages import store_gold
+from firmatlas.queries.warehouse import YEAR, Warehouse
 from firmatlas.schemas import SILVER_COLUMNS
-from firmatlas.workspace import checkpoint, scratch_folder
+from firmatlas.workspace import checkpoint, materialize, scratch_folder
 
 
 def unresolved_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,17 @@ def nearest_official_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviewed_repair_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every unresolved code and state once the clear matches are accepted as exceptions."""
+def stored_month_orphans(spark: SparkSession, data_dir: str, month: str = month_name(YEAR, 1)) -> DataFrame:
+    """The 50 unknown municipality codes with most rows in one month, read from Gold after it was stored."""
+    tables, output = Warehouse(spark, data_dir), scratch_folder(spark, "month_orphans")
+    store_gold(tables.silver().select("record_id", *SILVER_COLUMNS), tables.crosswalk, f"{output}/gold")
+    candidates = [f"{output}/gold_{month}", f"{output}/gold"]
+    return trace_month_orphans(candidates, tables.table("municipalities"), month, f"{output}/reports")["orphans"]
+
+
+def reviewed_repair_loop(spark: SparkSession, data_dir: str, decisions: DataFrame | None = None) -> DataFrame:
+    """The fate of every code and state without an official code under a person's decisions, by default the folder's."""
     tables, output = Warehouse(spark, data_dir), scratch_folder(spark, "repair")
-    return repair_geography(tables.places(), tables.geography, approve_clear_matches(), output).outcome
+    decisions = tables.optional_table("geo_decisions") if decisions is None else decisions
+    silver = materialize(tables.silver().select("record_id", *SILVER_COLUMNS), "silver")
+    return repair_geography(silver, tables.geography, output, decisions).outcome

@@ -3,58 +3,83 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmatlas.functions.months import month_name, split_month
-from firmatlas.operators.cleaning import union_batches
+from firmatlas.functions.months import month_name, months_of, split_month
+from firmatlas.operators.cleaning import clean_records, union_batches
 from firmatlas.operators.publishing import KEY, compare_releases, conform_export, silver_to_final
 from firmatlas.operators.ranking import head_tail, stratified_sample
 from firmatlas.plans import maintenance
-from firmatlas.plans.release import Release
-from firmatlas.plans.stages import store_samples
-from firmatlas.queries.warehouse import PRIOR_YEAR, YEAR, Warehouse
+from firmatlas.plans.ingest import in_month_folders
+from firmatlas.plans.release import RUN_REPORT, Release
+from firmatlas.plans.stages import store_checked, store_samples
+from firmatlas.queries.warehouse import PRIOR_YEAR, YEAR, Warehouse, stack
 from firmatlas.schemas import PUBLISHED_SCHEMA
 from firmatlas.sinks.tables import publish_and_query, write_months
 from firmatlas.sinks.versioned import VersionedTable
-from firmatlas.sources.tables import read_month_tree
-from firmatlas.workspace import scratch_folder
+from firmatlas.sources.tables import read_month_tree, read_parquet
+from firmatlas.workspace import run_together, scratch_folder
 
 TRIAL_MONTH = month_name(YEAR, 1)
 RERUN_MONTH = month_name(YEAR, 3)
+BULK_MONTH = month_name(YEAR, 5)
 PUBLISHED_NAME = f"gold_{YEAR}"
 ONE_STATE_STATEMENT = f"SELECT * FROM {PUBLISHED_NAME} WHERE uf = 'SP'"
 
 
-def _release(spark: SparkSession, data_dir: str) -> Release:
+def _release(spark: SparkSession, data_dir: str, *period: int, files: str = "raw_files") -> Release:
+    """A release over the files of a year, or of a year and month."""
     tables = Warehouse(spark, data_dir)
-    return Release(spark, tables.restore("raw_files"), tables.geography)
+    root, _ = run_together(spark, lambda: tables.restore(files, *period), lambda: tables.crosswalk)
+    return Release(spark, root, tables.geography)
 
 
 def annual_release(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """A year's zipped dumps turned into one validated, stored row per active logistics company."""
-    return _release(spark, data_dir).annual(year, scratch_folder(spark, "annual"))
+    return _release(spark, data_dir, year).annual(year, scratch_folder(spark, "annual"))
+
+
+def release_run_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The audit report of a year's release: records per stage, geography gaps and the use of each exception."""
+    output = scratch_folder(spark, "annual")
+    _release(spark, data_dir, year).annual(year, output)
+    return read_parquet(spark, f"{output}/{RUN_REPORT}")
 
 
 def monthly_release(spark: SparkSession, data_dir: str, month: str = TRIAL_MONTH) -> DataFrame:
     """One month's zipped dumps turned into one stored row per company, as a trial before the year."""
-    return _release(spark, data_dir).monthly(month, scratch_folder(spark, "monthly"))
+    return _release(spark, data_dir, *split_month(month)).monthly(month, scratch_folder(spark, "monthly"))
+
+
+def bulk_delivery_release(spark: SparkSession, data_dir: str, month: str = BULK_MONTH) -> DataFrame:
+    """One stored row per company of a delivery that came as a few large archives, which all tasks help to parse."""
+    release = _release(spark, data_dir, *split_month(month), files="bulk_files")
+    return release.monthly(month, scratch_folder(spark, "bulk"))
+
+
+def release_quarantine(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Every company as stored: published if it keeps the table's null and format rules, else quarantined."""
+    stored = store_checked(Warehouse(spark, data_dir).final(), months_of(year), scratch_folder(spark, "checked"))
+    parts = {"published": stored["published"].withColumn("broken_rules", F.lit(None)), "quarantine": stored["quarantine"]}
+    return stack("destination", parts).select(*PUBLISHED_SCHEMA.names, "destination", "broken_rules")
 
 
 def partitioned_release(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """A year's zipped dumps turned into one row per company and month, stored in year and month folders."""
-    return _release(spark, data_dir).partitioned(year, scratch_folder(spark, "partitioned"))
+    return _release(spark, data_dir, year).partitioned(year, scratch_folder(spark, "partitioned"))
 
 
 def month_acceptance_run(spark: SparkSession, data_dir: str, month: str = TRIAL_MONTH) -> DataFrame:
     """The verdict on whether a month, built and written without deduplication, is fit for release."""
-    output = scratch_folder(spark, "acceptance")
-    _, verdict = _release(spark, data_dir).acceptance(month, f"{output}/primary", f"{output}/fallback")
+    release, output = _release(spark, data_dir, *split_month(month)), scratch_folder(spark, "acceptance")
+    _, verdict = release.acceptance(month, f"{output}/primary", f"{output}/fallback")
     return verdict
 
 
 def month_replacement(spark: SparkSession, data_dir: str, month: str = RERUN_MONTH) -> DataFrame:
     """The monthly table of on-time records, after one month was rerun with its late and corrected ones."""
     tables, root = Warehouse(spark, data_dir), scratch_folder(spark, "months")
-    clean = tables.clean()
+    clean = clean_records(in_month_folders(tables.records()))
     maintenance.publish_on_time(clean, tables.crosswalk, root)
     return maintenance.replace_month(clean, tables.crosswalk, root, month).drop("ano", "mes")
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import schemas
+from firmatlas.functions.months import shows_period
 from firmatlas.operators.cleaning import clean_records
 from firmatlas.operators.geography import Geography, count_places, enrich_geography
 from firmatlas.operators.publishing import silver_to_final
 from firmatlas.operators.selection import select_silver
 from firmatlas.sources.files import restore_files
-from firmatlas.sources.tables import read_parquet
+from firmatlas.sources.tables import read_parquet, read_records
 from firmatlas.storage import exists
 from firmatlas.workspace import scratch_folder
 
@@ -26,10 +27,12 @@ PRIOR_YEAR = 2024
 TABLE_SCHEMAS = {
     "establishments": schemas.RECORD_SCHEMA,
     "raw_files": schemas.FILE_TABLE_SCHEMA,
+    "bulk_files": schemas.FILE_TABLE_SCHEMA,
     "audit_files": schemas.FILE_TABLE_SCHEMA,
     "municipalities": schemas.MUNICIPALITY_SCHEMA,
     "official_areas": schemas.OFFICIAL_SCHEMA,
     "geo_exceptions": schemas.EXCEPTION_SCHEMA,
+    "geo_decisions": schemas.DECISION_SCHEMA,
     "prior_export": schemas.EXPORT_SCHEMA,
 }
 
@@ -53,14 +56,19 @@ class Warehouse:
         schema = TABLE_SCHEMAS[name]
         return read_parquet(self.spark, self.path(name), schema).selectExpr(*schema.names)
 
-    def restore(self, name: str) -> str:
-        """Lay a table of files out as a folder tree, and return its root."""
-        return restore_files(self.table(name), scratch_folder(self.spark, name))
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A table that a folder need not have."""
+        return self.table(name) if exists(self.spark, self.path(name)) else None
+
+    def restore(self, name: str, year: int | None = None, month: int | None = None) -> str:
+        """Lay a table of files out as a folder tree, optionally only those of a year or month, and return its root."""
+        files = self.table(name).where(shows_period("file_path", year, month))
+        return restore_files(files, scratch_folder(self.spark, name))
 
     @cached_property
     def geography(self) -> Geography:
         """The geographic lists. The exceptions are optional."""
-        exceptions = self.table("geo_exceptions") if exists(self.spark, self.path("geo_exceptions")) else None
+        exceptions = self.optional_table("geo_exceptions")
         return Geography(self.table("municipalities"), self.table("official_areas"), exceptions)
 
     @property
@@ -69,10 +77,10 @@ class Warehouse:
         return self.geography.crosswalk
 
     def records(self, *extra: str) -> DataFrame:
-        """Bronze: the raw records."""
+        """Bronze: the raw records, with their month if they are stored by month."""
         wanted = {*schemas.SITE_KEY, *schemas.SELECTION_FIELDS, *extra}
-        fields = [name for name in schemas.REGISTRY_FIELDS if name in wanted]
-        return self.table("establishments").select("record_id", "source_path", "loaded_at", *fields)
+        unwanted = (name for name in schemas.REGISTRY_FIELDS if name not in wanted)
+        return read_records(self.spark, self.path("establishments")).drop(*unwanted)
 
     def clean(self, *extra: str) -> DataFrame:
         """The records cleaned, with their month."""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -87,6 +88,12 @@ FILE_TABLE_SCHEMA = text_schema("file_path", "content", content=BinaryType())
 MUNICIPALITY_SCHEMA = text_schema("cod_mun_rfb", "nome_mun_rfb")
 OFFICIAL_SCHEMA = text_schema("cd_mun", "nm_mun", "nm_uf_sigla", "ar_mun_2025", ar_mun_2025=DoubleType())
 EXCEPTION_SCHEMA = text_schema("cod_mun_rfb", "uf_rfb", "codigo_ibge_7", "uf_ibge", "nome_municipio_ibge")
+DECISION_SCHEMA = text_schema(
+    *("decision_id", "review_round", "cod_mun_rfb", "cd_mun", "accepted"),
+    decision_id=LongType(),
+    review_round=IntegerType(),
+    accepted=BooleanType(),
+)
 
 PUBLISHED_COLUMNS = (
     "cnpj_completo",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from firmatlas.functions.measures import total
-from firmatlas.functions.months import month_from_path, month_number, year_of
+from firmatlas.functions.months import month_from_path, shows_period
 from firmatlas.operators.ranking import with_total_before
 from firmatlas.schemas import ARCHIVE_ORIGIN, text_schema
 from firmatlas.sources import zip_members
@@ -50,14 +50,16 @@ def discover_archives(spark: SparkSession, root: Tree, year: int | None = None,
     """The ``.zip`` files below a root, optionally of one year or month. No file is opened.
 
     The month is read from the path below the root, so the result does not depend on where the root lies.
+    An ``ano=/mes=`` folder settles the month of all it holds, so those of other months are not listed.
     """
-    archives = list_files(spark, root).where(F.col("file_path").endswith(".zip"))
-    archives = archives.withColumn("mes_competencia", month_from_path("file_path"))
-    if year is not None:
-        archives = archives.where(year_of("mes_competencia") == year)
-    if month is not None:
-        archives = archives.where(month_number("mes_competencia") == month)
-    return archives
+
+    def may_hold_period(folder: str) -> bool:
+        dated = re.search("ano=([0-9]{4})/mes=([0-9]{1,2})/", f"{folder}/")
+        return not dated or (year in (None, int(dated[1])) and month in (None, int(dated[2])))
+
+    files = list_files(spark, root, None if year is None and month is None else may_hold_period)
+    archives = files.where(F.col("file_path").endswith(".zip") & shows_period("file_path", year, month))
+    return archives.withColumn("mes_competencia", month_from_path("file_path"))
 
 
 class ArchiveScan:

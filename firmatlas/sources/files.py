@@ -8,16 +8,18 @@ Spark's ``binaryFile`` source does not suit registry dumps: it holds a whole fil
 from __future__ import annotations
 
 import io
+import itertools
 import math
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType
 
 from firmatlas import storage
@@ -28,8 +30,9 @@ from firmatlas.workspace import checkpoint, observed, parallelism
 Batches = Iterator[pa.RecordBatch]
 
 LISTING_SCHEMA = text_schema("root", "file_path", "size_bytes", size_bytes=LongType())
+LISTING_ARROW_SCHEMA = to_arrow_schema(LISTING_SCHEMA)
 MAX_WALKED_FOLDERS = 100
-MAX_WALKED_ENTRIES = 1000
+FILES_PER_BATCH = 10_000
 BYTES_PER_TASK = 256 * 1024 * 1024
 OPEN_COST_BYTES = 256 * 1024
 READ_BUFFER_BYTES = 256 * 1024
@@ -128,38 +131,59 @@ def rows_of(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _split_tree(root: str, top: str, wanted: int) -> list[tuple[str, bool]]:
-    """Cut a tree into up to about ``wanted`` pieces ``(folder, recursive)`` that hold each file once.
+def _walk(
+    access: FileAccess, root: str, frontier: list[str], enters: Callable[[str], bool], until: Callable[[int], bool]
+) -> Iterator[dict]:
+    """The files of folder after folder, breadth first, ``until`` enough were opened. The rest stay in ``frontier``."""
+    opened = 0
+    while frontier and not until(opened):
+        for path, info in access.entries(root, frontier.pop(0), recursive=False):
+            if info.is_file:
+                yield {"root": root, "file_path": path, "size_bytes": info.size}
+            elif info.type == arrow_fs.FileType.Directory and enters(path):
+                frontier.append(path)
+        opened += 1
 
-    Only the top of the tree is walked for this. The walk ends as soon as folders turn out to be large.
+
+def _in_batches(rows: Iterator[dict]) -> Batches:
+    while some := list(itertools.islice(rows, FILES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, LISTING_ARROW_SCHEMA)
+
+
+def list_files(spark: SparkSession, tree: Tree, enters: Callable[[str], bool] | None = None) -> DataFrame:
+    """Every file of a tree, empty and hidden ones included, outside the folders for which ``enters`` is false.
+
+    One task walks the top of the tree until it has met enough sub-folders, which all tasks then list.
     """
-    access, opened, frontier, entries_seen = FileAccess(), [], [top], 0
-    while 0 < len(frontier) < wanted and len(opened) < MAX_WALKED_FOLDERS and entries_seen < MAX_WALKED_ENTRIES:
-        opened.append(frontier.pop(0))
-        inside = list(access.entries(root, opened[-1], recursive=False))
-        entries_seen += len(inside)
-        frontier.extend(path for path, info in inside if info.type == arrow_fs.FileType.Directory)
-    return [(folder, False) for folder in opened] + [(folder, True) for folder in frontier]
-
-
-def _list_pieces(batches: Batches) -> Batches:
-    access = FileAccess()
-    for piece in rows_of(batches):
-        found = access.entries(piece["root"], piece["folder"], piece["recursive"])
-        files = [
-            {"root": piece["root"], "file_path": path, "size_bytes": info.size} for path, info in found if info.is_file
-        ]
-        if files:
-            yield pa.RecordBatch.from_pylist(files)
-
-
-def list_files(spark: SparkSession, tree: Tree) -> DataFrame:
-    """Every file of a tree, empty and hidden ones included. Tasks list the sub-folders in parallel."""
     root, top = (tree, "") if isinstance(tree, str) else tree
-    root = storage.qualified_uri(spark, root)
-    pieces = [(root, *piece) for piece in _split_tree(root, top, parallelism(spark))]
-    folders = spark.createDataFrame(pieces, "root string, folder string, recursive boolean")
-    return folders.mapInArrow(_list_pieces, LISTING_SCHEMA)
+    if not storage.exists(spark, posixpath.join(root, top)):
+        raise FileNotFoundError(posixpath.join(root, top))
+    root, tasks = storage.qualified_uri(spark, root), parallelism(spark)
+
+    def top_of_tree(starts: Batches) -> Iterator[dict]:
+        """Files, followed by the folders that are left to list, which have no size."""
+
+        def is_enough(opened: int) -> bool:
+            return len(frontier) >= tasks or opened >= MAX_WALKED_FOLDERS
+
+        frontier = [start["folder"] for start in rows_of(starts)]
+        yield from _walk(FileAccess(), root, frontier, enters or (lambda _: True), is_enough)
+        yield from ({"root": root, "file_path": folder} for folder in frontier)
+
+    def files_of(entries: Batches) -> Iterator[dict]:
+        access = FileAccess()
+        for entry in rows_of(entries):
+            if entry["size_bytes"] is not None:
+                yield entry
+            elif enters:
+                yield from _walk(access, root, [entry["file_path"]], enters, until=lambda _: False)
+            else:
+                below = access.entries(root, entry["file_path"], recursive=True)
+                yield from (entry | {"file_path": path, "size_bytes": info.size} for path, info in below if info.is_file)
+
+    start = spark.range(0, 1, 1, 1).select(F.lit(top).alias("folder"))
+    entries = start.mapInArrow(lambda starts: _in_batches(top_of_tree(starts)), LISTING_SCHEMA)
+    return entries.repartition(tasks, "file_path").mapInArrow(lambda some: _in_batches(files_of(some)), LISTING_SCHEMA)
 
 
 class Workload(NamedTuple):

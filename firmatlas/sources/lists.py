@@ -1,4 +1,4 @@
-"""The files of the three geographic lists: registry municipalities, the official sheet and manual exceptions."""
+"""The files of the geographic lists: registry municipalities, the official sheet, exceptions and decisions."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas import storage
-from firmatlas.schemas import EXCEPTION_SCHEMA, MUNICIPALITY_SCHEMA, OFFICIAL_SCHEMA
+from firmatlas.schemas import DECISION_SCHEMA, EXCEPTION_SCHEMA, MUNICIPALITY_SCHEMA, OFFICIAL_SCHEMA
 from firmatlas.sources.tables import empty_table, read_csv
 
 log = logging.getLogger(__name__)
@@ -48,3 +48,11 @@ def read_exceptions(spark: SparkSession, path: str | None) -> DataFrame:
         log.warning("no exception list at %s; matching by name only", path)
         return empty_table(spark, EXCEPTION_SCHEMA)
     return _read_by_name(spark, path, EXCEPTION_SCHEMA)
+
+
+def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """A person's verdicts on official municipalities for registry codes, from CSV with a header or from Parquet."""
+    decisions = _read_by_name(spark, path, DECISION_SCHEMA)
+    if not decisions.where("decision_id IS NULL OR review_round IS NULL").isEmpty():
+        raise ValueError(f"every decision in {path} needs a decision_id and a review_round")
+    return decisions

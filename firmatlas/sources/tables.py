@@ -11,7 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
 from firmatlas import storage
-from firmatlas.schemas import text_schema
+from firmatlas.schemas import RECORD_SCHEMA, text_schema
+
+# Each load of a Bronze table is a numbered folder of this name, with a folder for every month inside.
+DELIVERY_FOLDER = "delivery="
 
 # Standard CSV: inner quotes are doubled, and spaces around values count.
 CSV_DIALECT = {
@@ -39,6 +42,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Open a table of raw records. One that is stored by month also has ``mes_competencia``, which prunes folders."""
+    by_month = storage.exists(spark, f"{path}/{DELIVERY_FOLDER}1")
+    schema = StructType(list(RECORD_SCHEMA)).add("mes_competencia", "string") if by_month else RECORD_SCHEMA
+    return read_parquet(spark, path, schema).selectExpr(*schema.names)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options: object) -> DataFrame:
     """Open CSV files whose quoted fields may hold line breaks. Without a schema every column is text."""
     return spark.read.options(**{**CSV_DIALECT, "multiLine": True, **options}).csv(path, schema=schema)

@@ -14,8 +14,8 @@ from tests.support import brute_force
 
 
 class Dataset:
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
+    def __init__(self, folder: str, dumps: str = "raw_files") -> None:
+        self.folder, self.dumps = folder, dumps
         self.duck = duckdb.connect()
         for name in TABLE_SCHEMAS:
             self.duck.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
@@ -33,7 +33,7 @@ class Dataset:
     @cached_property
     def archives(self) -> tuple[list[tuple], list[tuple]]:
         """The records and the member report of the raw files."""
-        return brute_force.read_archives(self.files("raw_files"))
+        return brute_force.read_archives(self.files(self.dumps))
 
     def unpacked(self, months_like: str | None = None) -> Dataset:
         """The same tables with the archives' records, in dump order, in place of the establishments."""

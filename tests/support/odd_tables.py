@@ -198,6 +198,15 @@ def _audit_files(dice: random.Random) -> dict[str, bytes]:
     }
 
 
+def _decisions(dice: random.Random) -> list[tuple]:
+    codes = [code for code, _ in MUNICIPALITIES] + ["7", " 10", "8888"]
+    targets = [row[0] for row in OFFICIAL_AREAS] + [None, "3500010.0"]
+    return [
+        (number, dice.choice([1, 3]), dice.choice(codes), dice.choice(targets), dice.choice([True, True, False, None]))
+        for number in range(120)
+    ]
+
+
 def write_tables(folder: Path, tables: Mapping[str, list]) -> str:
     """Write every table of a data folder; those not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -213,6 +222,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "raw_files": list(_raw_files(dice).items()),
         "prior_export": _prior_export(dice),
         "audit_files": list(_audit_files(dice).items()),
+        "geo_decisions": _decisions(dice),
+        "bulk_files": [("2025-05/a.zip", archive(member([fields(), fields(cnpj_basico="2")] * 50)))],
         "municipalities": MUNICIPALITIES,
         "official_areas": OFFICIAL_AREAS,
         "geo_exceptions": EXCEPTIONS,

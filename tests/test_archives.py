@@ -69,6 +69,23 @@ def test_discovery_by_period_ignores_the_month_of_the_root(spark, tmp_path):
         assert {row.file_path for row in discover_archives(spark, root + "/", *period).collect()} == set(expected)
 
 
+@pytest.mark.parametrize("regions", [1, 20])
+def test_folders_of_other_months_are_not_listed(spark, tmp_path, monkeypatch, regions):
+    wanted = ["ano=2025/mes=1/a.zip", "ano=2025/mes=01/x/2024-05.zip", "ano=2024/late_2025-01.zip", "2025-01/a.zip"]
+    others = ["ano=2025/mes=10/2025-01.zip", "ano=2024/mes=1/a.zip"]
+    names = [f"{region}/{name}" for name in wanted + others for region in range(regions)]
+    entries = files.FileAccess.entries
+
+    def refusing_other_months(access, root, folder, recursive):
+        if recursive or folder.endswith(("mes=10", "ano=2024/mes=1")):
+            raise PermissionError(folder)
+        return entries(access, root, folder, recursive)
+
+    monkeypatch.setattr(files.FileAccess, "entries", refusing_other_months)
+    found = discover_archives(spark, write_tree(tmp_path, dict.fromkeys(names, b"")), 2025, 1)
+    assert_same_rows(found.select("file_path"), [(name,) for name in names[: len(wanted) * regions]])
+
+
 @pytest.mark.parametrize(
     ("path", "tree"),
     [

@@ -10,6 +10,7 @@ INPUTS = {
     "raw/2025-01/a.zip": archive(member([fields(), fields(cnpj_basico="00000002", cnae_principal="4781400")])),
     "municipalities.csv": '"0001";"SÃO BENTU"\n'.encode("latin-1"),
     "official.csv": "CD_MUN,NM_MUN,NM_UF_SIGLA,AR_MUN_2025\n3500001,São Bento,SP,10.5\n".encode(),
+    "decisions.csv": b"decision_id,review_round,cod_mun_rfb,cd_mun,accepted\n1,1,1,3500001,true\n",
 }
 
 
@@ -27,14 +28,24 @@ def run(spark, tmp_path):
 def test_a_month_fails_acceptance_until_its_geography_is_repaired(run, tmp_path):
     month = ["--month", "2025-01", "--fallback", f"{tmp_path}/spare"]
     assert run("accept", "raw", "trial", *month) == CHECK_FAILED
-    assert run("repair", "raw", "repair") == 0
+    assert run("repair", "raw", "repair", "--decisions", f"{tmp_path}/decisions.csv") == 0
     assert run("accept", "raw", "trial", *month, "--exceptions", f"{tmp_path}/repair/exceptions.csv") == 0
+    stored = ["--otherwise", f"{tmp_path}/repair/gold", "--municipalities", f"{tmp_path}/municipalities.csv"]
+    assert run("orphans", "absent", "orphans", *month[:2], *stored, lists=False) == 0
+
+
+def test_a_mistyped_exception_list_stops_a_release(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="exceptoins.csv"):
+        run("annual", "raw", "out", "--year", "2025", "--exceptions", f"{tmp_path}/exceptoins.csv")
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_release_for_other_activities_and_its_checks(spark, run, tmp_path):
     assert run("monthly", "raw/2025-01", "out", "--month", "2025-01", "--activities", "4781400") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/companies"), "cnpj_completo") == [("00000002",)]
     assert run("diagnose", "out/companies", "diagnosis", lists=False) == 0
+    assert run("quarantine", "out/companies", "checked", "--year", "2025", lists=False) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/checked/quarantine"), "broken_rules") == [("name_present",)]
     assert run("audit", "out/sample.csv", "audit", lists=False) == CHECK_FAILED
     assert spark.read.parquet(f"{tmp_path}/audit/audit").count() == 7
 

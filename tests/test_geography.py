@@ -4,14 +4,10 @@ import random
 
 from firmatlas.operators import diagnosis, suggestions
 from firmatlas.operators.geography import enrich_geography
-from firmatlas.plans.repair import approve_clear_matches, approve_listed, repair_geography
-from firmatlas.queries.diagnosis import reviewed_repair_loop
-from firmatlas.queries.warehouse import Warehouse
 from firmatlas.schemas import EXCEPTION_SCHEMA, OFFICIAL_SCHEMA
 from firmatlas.sources import lists
 from tests.support.rows import assert_same_rows, geography, rows_of, table
 
-PLACES = "cod_mun_rfb string, uf string, row_count bigint"
 PROBLEMS = "cod_mun_rfb string, uf string, registry_name string"
 
 
@@ -90,46 +86,3 @@ def test_pruning_by_length_loses_no_nearest_name(spark):
         expected += [(code, position, *match) for position, match in enumerate(ranked[:3], start=1)]
     found = suggestions.nearest_names(table(spark, PROBLEMS, problems), table(spark, OFFICIAL_SCHEMA, official))
     assert_same_rows(found.select("cod_mun_rfb", "position", "distance", "cd_mun"), expected)
-
-
-def test_repair_settles_a_tie_in_a_later_pass_and_leaves_faulty_records_open(spark, tmp_path):
-    registry = [("1", "SANTA IZABELA"), ("2", "SANTA IXABEL"), ("3", "EMBU"), ("4", "ITU"), ("5", "OUTRO NOME")]
-    names = ["Santa Izabel", "Santa Isabel", "Embu das Artes", "Itu", "Renomeada"]
-    given = geography(spark, registry, [(f"350000{n}", name, "SP", 1.0) for n, name in enumerate(names, start=1)])
-    places = [(f"000{n}", "SP", 1) for n in range(1, 7)] + [("0004", "RJ", 1), ("9707", "EX", 1)]
-
-    repair = repair_geography(table(spark, PLACES, places), given, approve_clear_matches(), str(tmp_path))
-    assert_same_rows(
-        repair.outcome.select("cod_mun_rfb", "outcome", "pass_no", "codigo_ibge_7"),
-        [
-            ("0001", "repaired", 1, 3500001),
-            ("0002", "repaired", 2, 3500002),
-            ("0003", "repaired", 1, 3500003),
-            *((code, "open", None, None) for code in ("0004", "0005", "0006")),
-            ("9707", "abroad", None, None),
-        ],
-    )
-    assert lists.read_exceptions(spark, f"{tmp_path}/exceptions.csv").count() == 3
-
-
-def test_repair_applies_only_what_was_approved(spark, small_geography, tmp_path):
-    places = table(spark, PLACES, [("0003", "RJ", 1), ("0004", "MG", 1)])
-    approve = approve_listed(table(spark, "cod_mun_rfb string, cd_mun string", [("4", "3100004")]))
-    repair = repair_geography(places, small_geography.with_exceptions(None), approve, str(tmp_path))
-    assert rows_of(repair.exceptions) == [("0004", "MG", "3100004", "MG", "Pingo-d'Água")]
-    assert rows_of(repair.proposals, "cod_mun_rfb", "nm_mun") == [("0003", "Paraty")]
-
-
-def test_repair_rediscovers_held_out_exceptions(spark, sample, tmp_path):
-    known = {row[:2]: row[2] for row in sample.expected("padded_exceptions", "cod_mun_rfb, uf_ibge, codigo_ibge_7")}
-    places = table(spark, PLACES, [(*place, 1) for place in known])
-    without = Warehouse(spark, sample.folder).geography.with_exceptions(None)
-    outcome = repair_geography(places, without, approve_clear_matches(), str(tmp_path)).outcome.collect()
-    right = [row.codigo_ibge_7 == known[row.cod_mun_rfb, row.uf] for row in outcome if row.outcome == "repaired"]
-    assert len(right) >= 0.7 * len(outcome) and sum(right) >= 0.98 * len(right)
-
-
-def test_repair_accounts_for_every_unresolved_row(spark, data):
-    outcome = rows_of(reviewed_repair_loop(spark, data.folder), "cod_mun_rfb", "uf", "causa", "row_count")
-    expected = data.expected("unresolved_causes", "cod_mun_rfb, uf, causa")
-    assert_same_rows([row[:3] for row in outcome for _ in range(row[3])], expected)

@@ -2,14 +2,16 @@
 
 import pytest
 
+from firmatlas.operators.cleaning import clean_records
 from firmatlas.operators.quality import SchemaMismatchError
 from firmatlas.plans import maintenance
 from firmatlas.plans.backfill import Backfill
+from firmatlas.plans.ingest import load_records
 from firmatlas.plans.stages import store_gold
 from firmatlas.queries.warehouse import Warehouse
 from firmatlas.schemas import EXPORT_SCHEMA, PUBLISHED_SCHEMA
 from firmatlas.sinks.versioned import VersionedTable
-from tests.support.dumps import file_states
+from tests.support.dumps import archive, fields, file_states, member, write_tree
 from tests.support.rows import assert_same_rows, cleaned, record, rows_of, table
 
 
@@ -72,3 +74,16 @@ def test_a_resumed_backfill_keeps_finished_months_and_ignores_unfinished_output(
 
     everything = file_states(tmp_path)
     assert backfill.run(tables.records(), tables.crosswalk) == [] and file_states(tmp_path) == everything
+
+
+def test_reruns_over_a_loaded_table_open_no_other_month(spark, small_geography, tmp_path):
+    dumps = {f"{month}/a.zip": archive(member([fields()])) for month in ("2025-01", "ano=2025/mes=2", "undated")}
+    records = load_records(spark, write_tree(tmp_path / "raw", dumps), f"{tmp_path}/bronze")
+    backfill, crosswalk = Backfill(spark, f"{tmp_path}/year"), small_geography.crosswalk
+    assert backfill.run(records, crosswalk, until="2025-01") == ["2025-02"]
+
+    # All other months are deliberately corrupted, so that opening one would fail.
+    others = [path for path in (tmp_path / "bronze").rglob("part-*") if path.parent.name != "mes_competencia=2025-02"]
+    assert len([path.write_bytes(b"corrupted") for path in others]) == 2
+    assert backfill.run(records, crosswalk) == [] and backfill.completed_months() == ["2025-01", "2025-02"]
+    assert maintenance.replace_month(clean_records(records), crosswalk, f"{tmp_path}/tree", "2025-02").count() == 1

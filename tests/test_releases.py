@@ -1,6 +1,7 @@
 """The jobs that start from zipped dumps, against SQL over the same records unpacked in memory."""
 
 import csv
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators.geography import Geography
 from firmatlas.operators.quality import SchemaMismatchError
-from firmatlas.plans.investigation import investigate_unresolved
+from firmatlas.plans.investigation import investigate_unresolved, trace_month_orphans
 from firmatlas.plans.release import Release
+from firmatlas.plans.stages import store_checked
 from firmatlas.queries import diagnosis, releases
+from firmatlas.queries.warehouse import Warehouse
 from firmatlas.rules import LOGISTICS_CODES
-from firmatlas.schemas import PUBLISHED_COLUMNS
+from firmatlas.schemas import EXPORT_SCHEMA, PUBLISHED_COLUMNS, PUBLISHED_SCHEMA
 from firmatlas.sources import zip_members
-from firmatlas.sources.files import Subfolder
+from firmatlas.sources.files import Subfolder, list_files
+from tests.support.dataset import Dataset
 from tests.support.dumps import archive, fields, file_states, member, write_tree
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows, rows_of, table
 
 JANUARY = [
     fields(cnpj_basico="00000002", cnae_secundario="4781400, 5320201"),
@@ -49,6 +53,40 @@ def test_monthly_release(spark, data):
     assert_same_rows(releases.monthly_release(spark, data.folder), data.unpacked("2025-01").expected("gold_to_final"))
 
 
+def test_a_monthly_release_restores_only_its_own_files(spark, odd):
+    restored = rows_of(list_files(spark, Warehouse(spark, odd.folder).restore("raw_files", 2025, 1)), "file_path")
+    january = odd.unpacked("2025-01").fetch("SELECT DISTINCT source_path FROM establishments")
+    other_months = set(odd.unpacked().fetch("SELECT source_path FROM establishments")) - set(january)
+    assert january and other_months and set(january) <= set(restored) and other_months.isdisjoint(restored)
+
+
+def test_bulk_delivery_release(spark, data):
+    expected = Dataset(data.folder, dumps="bulk_files").unpacked("2025-05").expected("gold_to_final")
+    assert_same_rows(releases.bulk_delivery_release(spark, data.folder), expected)
+
+
+def test_release_run_report(spark, data):
+    year = data.unpacked("2025-%")
+    columns = "mes_competencia, record_id, cnpj_basico, cod_mun_rfb, uf, codigo_ibge_7"
+    gold = sorted(year.expected("silver_to_gold", columns))
+    published = set({row[2]: row for row in reversed(gold)}.values())
+    crosswalk = set(data.expected("municipality_crosswalk", "cod_mun_rfb, uf_ibge", "uf_ibge IS NOT NULL"))
+
+    def counts(rows):
+        return len(rows), len(published.intersection(rows))
+
+    stages = {"silver": gold, "gold": gold, "abroad": [row for row in gold if row[4] == "EX"]}
+    stages["gap"] = [row for row in gold if row[4] != "EX" and row[5] is None]
+    expected = [("stage", "bronze", None, *year.fetch("SELECT count(*) FROM establishments")[0], len(published))]
+    expected += [("stage", item, None, *counts(rows)) for item, rows in stages.items()]
+    for code, listed_state, target, state, _ in data.fetch("FROM geo_exceptions"):
+        rows = [row for row in gold if row[3:5] in crosswalk and code.strip() and row[3] == code.strip().zfill(4)]
+        rows = [row for row in rows if state is None or row[4] == state.upper()]
+        rows = [row for row in rows if not re.fullmatch(r"\d{7}", target or "") or row[5] == int(target)]
+        expected.append(("exception", code, listed_state, *counts(rows)))
+    assert_same_rows(releases.release_run_report(spark, data.folder), expected)
+
+
 def test_partitioned_release(spark, data):
     expected = data.unpacked("2025-%").expected("company_months")
     assert_same_rows(releases.partitioned_release(spark, data.folder), expected)
@@ -81,13 +119,16 @@ def test_annual_outputs_and_rerun(spark, release, tmp_path, caplog):
         return spark.read.parquet(str(out / name))
 
     assert list((out / "companies").glob("*.snappy.parquet"))
-    stages = {"bronze": 9, "active": 8, "keyed": 7, "silver": 6, "final": 4}
+    stages = {"bronze": 9, "active": 8, "keyed": 7, "silver": 6, "gold": 6, "final": 4}
     assert dict(rows_of(stored("stage_counts"), "stage", "row_count")) == stages
     assert_same_rows(stored("skipped").select("status"), [("narrow",), ("damaged",)])
     violations = stored("constraints").where("NOT passed")
     assert dict(rows_of(violations, "rule", "violations")) == {"key_format": 1, "name_present": 1}
     assert rows_of(stored("join_gaps"), "abroad_rows", "gap_rows") == [(1, 1)]
     assert sum(row.company_count for row in stored("summary_by_city").collect()) == 4
+    assert rows_of(stored("exceptions")) == [("3", "RJ", "3300003", "RJ", "Paraty", 1, 0)]
+    report = {"bronze": (9, 4), "silver": (6, 4), "gold": (6, 4), "abroad": (1, 1), "gap": (1, 1), "3": (1, 0)}
+    assert {row.item: (row.row_count, row.published_rows) for row in stored("run_report").collect()} == report
     assert rows_of(stored("sample")) == sorted(first)
     assert "skipped as damaged: 1" in caplog.text and "violations of key_format: 1" in caplog.text
 
@@ -173,3 +214,35 @@ def test_investigation_reports(spark, release, small_geography, tmp_path):
     assert rows_of(reports["code_lengths"], "short_codes", "min_length", "max_length") == [(4, 1, 4)]
     assert_same_rows(reports["top_codes"].select("causa"), [("sem_match_ibge",), ("uf_especial_exterior",)])
     assert_same_rows(reports["top_names"].select("registry_name"), [("PINGO D'AGUA",), ("EXTERIOR",)])
+
+
+def test_quarantine_names_every_broken_rule_and_refuses_other_types(spark, tmp_path):
+    sound = ("00000001", "5211701", None, "EX", "EXTERIOR", None, "2025-01")
+    faulty = [("2", None, None, "XX", " ", 13, "2024-12"), ("00000003", *sound[1:6], None)]
+    stored = store_checked(table(spark, PUBLISHED_SCHEMA, [sound, *faulty]), ["2025-01"], f"{tmp_path}/out")
+    rules = ["key_format", "primary_format", "state_valid", "name_present", "code_format", "month_valid"]
+    assert rows_of(stored["published"]) == [sound]
+    assert_same_rows(stored["quarantine"], [(*faulty[0], ",".join(rules)), (*faulty[1], "month_valid")])
+    assert_same_rows(stored["rule_counts"], zip(rules, [1, 1, 1, 1, 1, 2]))
+    with pytest.raises(SchemaMismatchError):
+        store_checked(table(spark, EXPORT_SCHEMA, []), ["2025-01"], f"{tmp_path}/text")
+    assert not (tmp_path / "text").exists()
+
+
+def test_orphans_are_traced_in_whichever_table_exists(spark, small_geography, tmp_path, caplog):
+    rows = [("77", None, "1"), ("0077", "", "01"), ("", "SP", "2025-01"), ("1", "SP", "1"), ("0088", "SP", "2025-02")]
+    gold = table(spark, "cod_mun_rfb string, uf string, mes_competencia string", rows)
+    for name, stored in {"all": gold, "undated": gold.drop("mes_competencia"), "uncoded": gold.select("uf")}.items():
+        stored.write.parquet(f"{tmp_path}/{name}")
+
+    def trace(*names):
+        candidates = [f"{tmp_path}/{name}" for name in names]
+        return trace_month_orphans(candidates, small_geography.municipalities, "2025-01", f"{tmp_path}/out")
+
+    reports = trace("absent", "all", "undated")
+    assert_same_rows(reports["orphans"], [(1, "0077", "", 2, 4, 3), (2, None, "SP", 1, 4, 3)])
+    assert rows_of(reports["code_lengths"], "total_rows", "short_codes", "empty_codes") == [(4, 3, 1)]
+    assert_same_rows(reports["table"].select("dataset", "column_name"), [(f"{tmp_path}/all", c) for c in gold.columns])
+    assert rows_of(trace("undated")["orphans"], "month_rows", "orphan_rows") == [(5, 4)] * 3
+    assert trace("uncoded")["orphans"].isEmpty() and "has no column cod_mun_rfb" in caplog.text
+    assert trace("absent")["orphans"].isEmpty() and "none of these tables exists" in caplog.text
