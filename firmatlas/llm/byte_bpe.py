@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -63,38 +63,38 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 
 
 def _fold_merges(hex_word: Column, rank_map: Column) -> Column:
-    """The fold's state is the word's ``parts`` and, for each gap around them, the rank of joining across it."""
+    """The fold's state is the ``cuts`` around the word's parts and, for each, the rank of what its removal joins."""
 
     def rank(part: Column) -> Column:
-        return F.try_element_at(rank_map[(F.crc32(part) % F.size(rank_map)).cast("int")], part)
+        return rank_map[(F.crc32(part) % F.size(rank_map)).cast("int")][part]
 
-    def state(parts: Column, gaps: Column) -> Column:
-        return F.struct(parts.alias("parts"), gaps.alias("gaps"))
+    def rank_between(start: Column, stop: Column) -> Column:
+        return rank(F.substring(hex_word, start, stop - start))
 
-    def single_bytes(parts: Column) -> Column:
-        gaps = F.sequence(F.lit(0), F.size(parts))
-        pairs = F.transform(gaps, lambda gap: F.concat(F.get(parts, gap - 1), F.get(parts, gap)))
-        return state(parts, F.transform(pairs, rank))
-
-    def replace(values: Column, first: Column, count: int, new: Column) -> Column:
-        return F.concat(F.slice(values, 1, first), new, F.slice(values, first + count + 1, F.size(values)))
+    def state(cuts: Column, known_rank: Callable[[Column, Column], Column]) -> Column:
+        ranks = F.transform(cuts, lambda _, at: known_rank(at, rank_between(F.get(cuts, at - 1), F.get(cuts, at + 1))))
+        return F.array(cuts, ranks)
 
     def merge_best(current: Column, _: Column) -> Column:
-        parts, gaps = current["parts"], current["gaps"]
+        cuts, ranks = current[0], current[1]
+
+        def merge(best: Column) -> Column:
+            def kept_or_new(at: Column, new: Column) -> Column:
+                return F.when(at > best, ranks[at + 1]).when(at < best - 1, ranks[at]).otherwise(new)
+
+            merged = let(F.array_remove(cuts, cuts[best]), lambda fewer: state(fewer, kept_or_new))
+            return F.when(best.isNull(), current).otherwise(merged)
 
-        def merge(left: Column) -> Column:
-            joined = F.concat(parts[left], parts[left + 1])
-            around = F.array(F.concat(F.get(parts, left - 1), joined), F.concat(joined, F.get(parts, left + 2)))
-            merged = state(replace(parts, left, 2, F.array(joined)), replace(gaps, left, 3, F.transform(around, rank)))
-            return F.when(left.isNull(), current).otherwise(merged)
+        return let((F.array_position(ranks, F.array_min(ranks)) - 1).cast("int"), merge)
 
-        return let((F.array_position(gaps, F.array_min(gaps)) - 2).cast("int"), merge)
+    def ids(final: Column) -> Column:
+        return F.transform(F.array_remove(final[0], 1), lambda stop, at: rank_between(final[0][at], stop))
 
-    def fold(parts: Column) -> Column:
-        return F.aggregate(parts, single_bytes(parts), merge_best, lambda final: F.transform(final["parts"], rank))
+    def fold(cuts: Column) -> Column:
+        return F.aggregate(cuts, state(cuts, lambda _, new: new), merge_best, ids)
 
-    whole = rank(hex_word)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(let(F.regexp_extract_all(hex_word, F.lit(".."), 0), fold))
+    whole, around_each_byte = rank(hex_word), F.sequence(F.lit(1), F.octet_length(hex_word) + 1, F.lit(2))
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(let(around_each_byte, fold))
 
 
 def word_ids(word: Column, vocabulary: Vocabulary) -> Column:
@@ -157,7 +157,7 @@ def _encode_recurring_words(texts: DataFrame, vocabulary: Vocabulary, max_words:
         recurring = scratch.store(recurring, "words")
         sizes = dict(sorted(recurring.groupBy("octave").count().collect(), reverse=True))
         fitting = [octave for octave, total in zip(sizes, accumulate(sizes.values())) if total <= max_words]
-        chosen = recurring.where(F.col("octave").isin(fitting)).repartition(2 * parallelism(texts.sparkSession), "word")
+        chosen = recurring.where(F.col("octave").isin(fitting)).repartition(2 * parallelism(texts.sparkSession))
         table = chosen.select("word", word_ids(F.col("word"), vocabulary).alias("ids")).toArrow()
     return Lexicon(table["word"].combine_chunks().cast(pa.string()), table["ids"].combine_chunks().cast(IDS_TYPE))
 
