@@ -75,6 +75,8 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) ->
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for start, stop in runs(before // max_bytes):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow would hold on to its peak all that time.
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -14,25 +14,31 @@ from firmatlas import storage
 from firmatlas.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_SETTING, Groups
 from firmatlas.workspace import broadcast_if_small, scratch_folder, shared_root
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Drop a write's shuffle files as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 # Small row groups bound the memory of readers and writers when rows hold whole texts.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block as it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Keep the disk and memory of the writes in this block low. The session gets its own settings back afterwards."""
+    changed = {key: own for key, value in LEAN_SETTINGS.items() if (own := spark.conf.get(key)) != value}
+    for key in changed:
+        spark.conf.set(key, LEAN_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for key, own in changed.items():
+            spark.conf.set(key, own)
 
 
 def store_at(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new path and read it from there."""
-    with releasing_shuffles(df.sparkSession):
+    with lean_writes(df.sparkSession):
         df.write.options(**PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

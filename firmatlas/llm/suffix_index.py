@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from firmatlas import storage
 from firmatlas.llm.arrays import binary_array, flat_bytes, merge_ranges, run_heads
 from firmatlas.llm.expressions import text_bytes
-from firmatlas.llm.scratch import PARQUET_OPTIONS, releasing_shuffles, store_at
+from firmatlas.llm.scratch import PARQUET_OPTIONS, lean_writes, store_at
 from firmatlas.llm.suffix_sampling import Sampling
 
 PLACE = ("doc_id", "start", "stop")
@@ -120,7 +120,7 @@ class SuffixIndex:
         """Spark shards only tables of its catalog. The table is external, so dropping the entry keeps the files."""
         name = f"level_{uuid.uuid4().hex}"
         writer = suffixes.write.format("parquet").options(**PARQUET_OPTIONS, path=self._uri(name))
-        with releasing_shuffles(self.spark):
+        with lean_writes(self.spark):
             writer.bucketBy(self.shards, "prefix").sortBy("prefix").saveAsTable(name)
         self.spark.sql(f"DROP TABLE {name}")
         return name
