@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -19,15 +19,14 @@ def type_drift(records: DataFrame, fields: Sequence[str] = REGISTRY_FIELDS) -> D
     A field in ``conflict`` would get different types in different files, which then cannot be joined.
     ``zeros_at_risk`` counts the values that would lose a leading zero by being read as numbers.
     """
-    value, numeric = F.col("value"), F.col("numeric")
-    members = (
-        records.select("file_path", "member_no", F.posexplode(F.array(*fields)).alias("position", "value"))
-        .groupBy("file_path", "member_no", "position")
-        .agg(
-            F.bool_and(value.rlike(r"\A[0-9]+\z")).alias("numeric"),
-            F.count_if(value.startswith("0") & (value != "0")).alias("zeros"),
-        )
-    )
+
+    def profile(value: Column) -> Column:
+        zeros = F.count_if(value.startswith("0") & (value != "0"))
+        return F.struct(F.bool_and(value.rlike(r"\A[0-9]+\z")).alias("numeric"), zeros.alias("zeros"))
+
+    profiles = records.groupBy("file_path", "member_no").agg(F.array(*map(profile, map(F.col, fields))).alias("all"))
+    members = profiles.select(F.posexplode("all").alias("position", "field")).select("position", "field.*")
+    numeric = F.col("numeric")
     counts = members.groupBy("position").agg(
         F.count_if(numeric.isNull()).alias("null_members"),
         F.count_if(numeric).alias("integer_members"),
