@@ -69,7 +69,8 @@ def _with_targets(decisions: DataFrame, places: DataFrame, geography: Geography)
     """The decisions with the state and name of their municipality, and whether it ``reaches_rows`` with a code."""
     targets = geography.official.select("cd_mun", F.upper("nm_uf_sigla").alias("uf"), "nm_mun")
     # An exception without a usable code falls back on that of the name match.
-    by_name = geography.with_exceptions(None).crosswalk.groupBy("cod_mun_rfb").agg(F.min("codigo_ibge_7").alias("named"))
+    by_name = geography.with_exceptions(None).crosswalk
+    by_name = by_name.groupBy("cod_mun_rfb").agg(F.min("codigo_ibge_7").alias("named"))
     used = places.join(by_name, "cod_mun_rfb").where(F.col("cod_mun_rfb") != ABROAD_CODE)
     reaches_rows = F.col("row_count").isNotNull() & F.coalesce(official_code("cd_mun"), "named").isNotNull()
     return (

@@ -6,18 +6,25 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import queries
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of this package that takes ``(spark, data_dir)``, module by module."""
-    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a module that take ``(spark, data_dir)``."""
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package, module by module."""
+    names = (module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
+    return {name: query for module in map(importlib.import_module, names) for name, query in queries_of(module).items()}

@@ -60,7 +60,8 @@ def bulk_delivery_release(spark: SparkSession, data_dir: str, month: str = BULK_
 def release_quarantine(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Every company as stored: published if it keeps the table's null and format rules, else quarantined."""
     stored = store_checked(Warehouse(spark, data_dir).final(), months_of(year), scratch_folder(spark, "checked"))
-    parts = {"published": stored["published"].withColumn("broken_rules", F.lit(None)), "quarantine": stored["quarantine"]}
+    published = stored["published"].withColumn("broken_rules", F.lit(None))
+    parts = {"published": published, "quarantine": stored["quarantine"]}
     return stack("destination", parts).select(*PUBLISHED_SCHEMA.names, "destination", "broken_rules")
 
 

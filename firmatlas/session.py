@@ -1,6 +1,6 @@
 """A Spark session with the settings these jobs run best under.
 
-The library does not depend on any of them and never changes the settings of a session it is handed.
+The library does not depend on any of them and leaves a session it is handed with the settings it had.
 """
 
 from __future__ import annotations

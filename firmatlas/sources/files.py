@@ -131,6 +131,10 @@ def rows_of(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _listed(root: str, path: str, info: arrow_fs.FileInfo) -> dict:
+    return {"root": root, "file_path": path, "size_bytes": info.size}
+
+
 def _walk(
     access: FileAccess, root: str, frontier: list[str], enters: Callable[[str], bool], until: Callable[[int], bool]
 ) -> Iterator[dict]:
@@ -139,7 +143,7 @@ def _walk(
     while frontier and not until(opened):
         for path, info in access.entries(root, frontier.pop(0), recursive=False):
             if info.is_file:
-                yield {"root": root, "file_path": path, "size_bytes": info.size}
+                yield _listed(root, path, info)
             elif info.type == arrow_fs.FileType.Directory and enters(path):
                 frontier.append(path)
         opened += 1
@@ -179,7 +183,7 @@ def list_files(spark: SparkSession, tree: Tree, enters: Callable[[str], bool] |
                 yield from _walk(access, root, [entry["file_path"]], enters, until=lambda _: False)
             else:
                 below = access.entries(root, entry["file_path"], recursive=True)
-                yield from (entry | {"file_path": path, "size_bytes": info.size} for path, info in below if info.is_file)
+                yield from (_listed(root, path, info) for path, info in below if info.is_file)
 
     start = spark.range(0, 1, 1, 1).select(F.lit(top).alias("folder"))
     entries = start.mapInArrow(lambda starts: _in_batches(top_of_tree(starts)), LISTING_SCHEMA)

@@ -83,7 +83,8 @@ def test_a_file_read_in_ranges_gives_the_same_numbered_rows(spark, odd, tmp_path
 
 def test_a_huge_field_and_a_stray_quote_add_no_rows(spark, tmp_path):
     header, lines = b"CNPJ_BASICO,AREA_KM2\n", (b"x" * 999 + b"\n") * 20_000
-    files = {"huge.csv": header + b'1,"' + lines + b'"\n2,3\n', "stray.csv": header + b'5" pipe,1\n' + b'2,"a\nb"\n' * 999}
+    files = {"huge.csv": header + b'1,"' + lines + b'"\n2,3\n'}
+    files["stray.csv"] = header + b'5" pipe,1\n' + b'2,"a\nb"\n' * 999
     rows = scan_extracts(list_files(spark, write_tree(tmp_path, files)), range_bytes=100).where("row_no > 0")
     assert_same_rows(rows.groupBy("file_path").count(), [("huge.csv", 2), ("stray.csv", 1000)])
 

@@ -49,7 +49,8 @@ def test_the_outcome_is_that_of_trying_each_decision_in_turn(spark, data):
 
 
 def test_suggestions_repair_nothing_and_a_match_in_another_state_is_left_alone(spark, tmp_path):
-    names = [("3500001", "Santa Rita", "SP"), ("3300002", "Santa Rita do Rio Negro", "RJ"), ("3500003", "Embu Mirim", "SP")]
+    names = [("3500001", "Santa Rita", "SP"), ("3300002", "Santa Rita do Rio Negro", "RJ")]
+    names += [("3500003", "Embu Mirim", "SP")]
     given = geography(spark, [("1", "SANTA RITA"), ("2", "EMBU")], [(*name, 1.0) for name in names])
     repair = repair_geography(table(spark, PLACES, [("0001", "RJ"), ("0002", "SP")]), given, str(tmp_path))
 

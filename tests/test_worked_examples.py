@@ -94,7 +94,12 @@ def test_monthly_entries_exits(spark):
     clean = cleaned(spark, *(record(month, cnpj_basico=company) for company, own in months.items() for month in own))
     assert_same_rows(
         history.monthly_entries_exits(select_silver(clean)),
-        [("2024-12", 2, 2, 0, 0, 0), ("2025-01", 1, 0, 1, 0, 1), ("2025-02", 0, 0, 0, 0, 1), ("2025-03", 2, 1, 0, 1, 0)],
+        [
+            ("2024-12", 2, 2, 0, 0, 0),
+            ("2025-01", 1, 0, 1, 0, 1),
+            ("2025-02", 0, 0, 0, 0, 1),
+            ("2025-03", 2, 1, 0, 1, 0),
+        ],
     )
 
 
