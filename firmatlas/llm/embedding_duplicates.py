@@ -103,7 +103,7 @@ class _Shard:
 
 
 def _search_shard(asking: _Shard, indexed: _Shard) -> pa.RecordBatch:
-    """For each vector ``a`` of either shard with partners in the other: their number, and a member ``b`` of its class."""
+    """For each vector ``a`` with partners in the other shard: their number, and a member ``b`` of its class."""
     beam, recall = indexed.audited_beam(asking.vectors)
     ids, copies = np.append(asking.ids, indexed.ids), np.append(asking.copies, indexed.copies)
     roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)

@@ -110,8 +110,8 @@ class Graph:
         offers = np.full((len(chosen), DEGREE), self.size, np.int32)
         offers[rows, (np.arange(len(rows)) - firsts[rows]) % DEGREE] = sources[order]
         for start in range(0, len(chosen), self._searches_per_step):
-            some = slice(start, start + self._searches_per_step)
-            layer[chosen[some]] = self._diverse(chosen[some], np.hstack([layer[chosen[some]], offers[some]]), MAX_DEGREE)
+            some, offered = (values[start : start + self._searches_per_step] for values in (chosen, offers))
+            layer[some] = self._diverse(some, np.hstack([layer[some], offered]), MAX_DEGREE)
 
     def _insert(self, batch: np.ndarray) -> None:
         nearest = np.zeros((len(batch), 1), np.int32)

@@ -112,7 +112,7 @@ class LanguageProfiles:
 
 
 def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
-    """Bundle the whole ``text`` of every row with a ``lang``. The sums are integers, so partitioning changes nothing."""
+    """Bundle the whole ``text`` of every row with a ``lang``. Integer sums make partitioning irrelevant."""
     if dimensions < 256 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and at least 256")
 

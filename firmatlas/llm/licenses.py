@@ -76,7 +76,7 @@ def _segments(shingles: Column) -> Column:
 
 
 def _windows(shingles: Column, vocabulary: list[str]) -> Column:
-    """Each distinct ``window`` of a document, with the template shingles ``found`` anywhere in that document.
+    """A document's ``windows``, and the template shingles ``found`` anywhere in it.
 
     A window without any template shingle cannot share a MinHash value with a template, so it is not hashed.
     """
@@ -84,15 +84,9 @@ def _windows(shingles: Column, vocabulary: list[str]) -> Column:
     def around(hits: Column) -> Column:
         strides = F.transform(hits, lambda at: at - at % STRIDE)
         starts = F.flatten(F.transform(strides, lambda start: F.array(F.greatest(start - STRIDE, F.lit(0)), start)))
-        windows = F.array_distinct(F.transform(F.array_distinct(starts), joined_window))
+        windows = F.transform(F.array_distinct(starts), lambda start: F.slice(shingles, start + 1, WINDOW))
         found = F.array_distinct(F.transform(hits, lambda at: shingles[at]))
-        return let(found, lambda known: F.transform(windows, lambda window: described(window, known)))
-
-    def joined_window(start: Column) -> Column:
-        return F.array_join(F.slice(shingles, start + 1, WINDOW), ",")
-
-    def described(window: Column, found: Column) -> Column:
-        return F.struct(F.split(window, ",").alias("window"), found.alias("found"))
+        return F.struct(windows.alias("windows"), found.alias("found"))
 
     return let(F.array_compact(F.transform(shingles, lambda shingle, at: F.when(shingle.isin(vocabulary), at))), around)
 
@@ -122,7 +116,8 @@ def find_licenses(
 
     segments = templates.select("template", F.explode(let(F.col("shingles"), _segments)).alias("segment"))
     index = segments.select("template", F.explode(banding.keys(F.col("segment"))).alias("key")).distinct()
-    windows = docs.select("doc_id", F.inline(let(_shingles(whole_text()), lambda own: _windows(own, vocabulary))))
+    scanned = let(_shingles(whole_text()), lambda own: _windows(own, vocabulary))
+    windows = docs.select("doc_id", F.inline(F.array(scanned))).withColumn("window", F.explode("windows"))
     probes = windows.select("doc_id", "found", F.explode(banding.keys(F.col("window"))).alias("key"))
     candidates = probes.join(broadcast_if_small(index), "key").select("doc_id", "template", "found").distinct()
 

@@ -31,6 +31,7 @@ SPANS_TYPE = "array<struct<start:int,stop:int>>"
 STRETCHES_SCHEMA = "doc_id long, start int, lead int, copies long, text binary"
 STRETCHES_PER_CORE = 2048
 ROW_SPACING = 1 << 32
+CONTINUATION_BYTES = (b"\x80", b"\xbf")
 
 
 def _flat_ranges(ranges: pa.ListArray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,7 @@ def _stretches(docs: DataFrame, suspects: DataFrame, sampling: Sampling) -> Data
 
 
 def _grow_cores(stretches: DataFrame, growth: int, min_bytes: int) -> DataFrame:
-    """Split stretches in the windows that reach ``growth`` bytes left of the core, and those that reach as far right."""
+    """Split off the windows that reach ``growth`` bytes left of the core. The others reach as far right of it."""
     lead, windows = F.col("lead"), F.octet_length("text") - (min_bytes - 1)
     leftward = F.least(F.greatest(lead - growth + 1, F.lit(0)), windows)
 
@@ -222,7 +223,8 @@ def _remainder(spans: Column, whole_characters: bool) -> Column:
             if not whole_characters:
                 return at
             nearby = (at + distance * step for distance in range(4))
-            return F.coalesce(*(F.when(~F.substring(data, to + 1, 1).between(b"\x80", b"\xbf"), to) for to in nearby), at)
+            starts = (F.when(~F.substring(data, to + 1, 1).between(*CONTINUATION_BYTES), to) for to in nearby)
+            return F.coalesce(*starts, at)
 
         def piece(start: Column, stop: Column) -> Column:
             return F.substring(data, boundary(start, 1) + 1, boundary(stop, -1) - boundary(start, 1)).cast("string")
@@ -234,7 +236,7 @@ def _remainder(spans: Column, whole_characters: bool) -> Column:
 
 
 def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``n_bytes``, its ``spans`` and the ``kept`` bytes. A null text is empty."""
+    """For every row of ``docs``: ``doc_id``, ``n_bytes``, ``spans`` and the ``kept`` bytes. Null text is empty."""
     own = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     kept = _remainder(own, whole_characters=False).cast("binary")
     joined = docs.select("doc_id", "text").join(growing(spans), "doc_id", "left")

@@ -51,7 +51,8 @@ def test_odd_vectors_and_ids(spark):
     alone = list(enumerate(alone[:6] + alone, start=10))
     alike = [(3, [1.0, 1.0]), (3, [1.0, 1.0]), (-2, [1e300, 1e300]), (4, [5e-324, 5e-324])]
     rows = [*alone, *alike, (None, [1.0, 1.0]), (5, [2.0]), (6, [7.0])]
-    expected = [(vec_id, 0, vec_id, True) for vec_id, _ in alone] + [(vec_id, 3, -2, vec_id == -2) for vec_id, _ in alike]
+    expected = [(vec_id, 0, vec_id, True) for vec_id, _ in alone]
+    expected += [(vec_id, 3, -2, vec_id == -2) for vec_id, _ in alike]
     expected += [(None, 0, None, True), (5, 1, 5, True), (6, 1, 5, False)]
     assert_same_rows(embedding_classes(embeddings(spark, rows)).drop("recall"), expected)
 

@@ -43,7 +43,8 @@ def test_bundles_are_sums_of_products_of_rotated_letter_vectors_however_the_work
     def bundle(text):
         padded = f" {text.lower()} "
         trigrams = (chars for chars in zip(padded, padded[1:], padded[2:]) if chars[1].isalpha())
-        return sum((np.roll(letter(a), 128) * np.roll(letter(b), 64) * letter(c) for a, b, c in trigrams), np.zeros(256))
+        bound = (np.roll(letter(a), 128) * np.roll(letter(b), 64) * letter(c) for a, b, c in trigrams)
+        return sum(bound, np.zeros(256))
 
     monkeypatch.setattr(language, "CHARS_PER_STEP", 17)
     monkeypatch.setattr(language, "TRIGRAMS_PER_STEP", 5)
@@ -53,7 +54,8 @@ def test_bundles_are_sums_of_products_of_rotated_letter_vectors_however_the_work
 
 def test_odd_texts_and_ids(spark, profiles):
     assert profiles.languages == ("de", "en", "ru")
-    cases = {"THE NORTH": "en", "погода": "ru", "1 + 2 😀": "und", "": "und", None: "und", "the " + "ich " * 300_000: "de"}
+    cases = {"THE NORTH": "en", "погода": "ru", "1 + 2 😀": "und", "": "und", None: "und"}
+    cases["the " + "ich " * 300_000] = "de"
     ids = [1, 1, None, 2, 3, 4]
     result = identify_languages(corpus(spark, cases, ids), profiles)
     assert_same_rows(result.select("doc_id", "lang_pred"), zip(ids, cases.values()))

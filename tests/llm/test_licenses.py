@@ -32,7 +32,8 @@ def test_exact_and_edited_notices_are_found_at_every_offset(spark, notices):
         for offset in range(9):
             copy = edited(dice, template, min(offset % 4, template.count(" ")))
             texts.append(f"{prose(dice, offset)} {copy.upper()}\n{prose(dice, offset % 3)}")
-    texts += [f"{prose(dice, 100_000)} {NOTICES['ISC'][0]}", "All rights reserved. " * 20_000, "all rights are reserved"]
+    texts += [f"{prose(dice, 100_000)} {NOTICES['ISC'][0]}"]
+    texts += ["All rights reserved. " * 20_000, "all rights are reserved"]
     assert_same_rows(find_licenses(corpus(spark, texts), notices), by_every_template(enumerate(texts), notices))
 
 

@@ -32,7 +32,7 @@ def by_all_pairs(texts, threshold):
         common = len(a & b)
         return common and common >= Fraction(threshold) * (len(a) + len(b) - common)
 
-    classes = smallest_connected(sets, (pair for pair in itertools.combinations(sets, 2) if alike(*map(sets.get, pair))))
+    classes = smallest_connected(sets, ((a, b) for a, b in itertools.combinations(sets, 2) if alike(sets[a], sets[b])))
     return [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in classes.items()]
 
 
@@ -85,9 +85,10 @@ def test_components_by_joins_equal_those_of_one_task(spark):
     dice = random.Random(2)
     links = [(dice.randrange(60), dice.randrange(60, 120)) for _ in range(70)]
     expected = smallest_connected({end for link in links for end in link}, links).items()
+    stored = table(spark, "a long, b long", links)
     with scratch_space(spark) as scratch:
         for links_per_task in (0, 100):
-            assert_same_rows(smallest_reachable(table(spark, "a long, b long", links), scratch, links_per_task), expected)
+            assert_same_rows(smallest_reachable(stored, scratch, links_per_task), expected)
 
 
 def test_minima_and_maxima_estimate_similarity_without_bias_from_half_the_permutations():

@@ -43,7 +43,8 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, sample, documents):
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
 
     sequences = corpus_pipeline.pack_sequences(spark, docs, sample.folder)
-    complete = sequences.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed")).where("packed = doc_tokens")
+    totals = sequences.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed"))
+    complete = totals.where("packed = doc_tokens")
     assert sorted(rows_of(complete, "doc_id")) == sorted(rows_of(docs, "doc_id"))
 
 

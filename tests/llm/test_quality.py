@@ -49,7 +49,9 @@ def distance(counts, shares):
 
 def made_up_prose(dice, words, common=("the", "of", "and", "to", "a")):
     def word():
-        return dice.choice(common) if dice.random() < 0.4 else "".join(dice.choices("etaoinshr", k=dice.randrange(4, 9)))
+        if dice.random() < 0.4:
+            return dice.choice(common)
+        return "".join(dice.choices("etaoinshr", k=dice.randrange(4, 9)))
 
     return " ".join(word() for _ in range(words)).capitalize() + "."
 
@@ -58,7 +60,8 @@ def test_measures_of_odd_texts(spark):
     dice = random.Random(1)
     texts = [*ODD_TEXTS, "a a a a", "a b c a b c d", "x\nx\n \n \nx\r\ny\n\n", "The the THE of", "no " * 100_000]
     texts += [" ".join(dice.choices("abc\n", k=dice.randrange(80))) for _ in range(40)]
-    reference = LanguageReference("en", [0.2, 0.6, 0.1, 0.05, 0.0, 0.04, 0.01], ["the", "a", "end,"], [0.2, 0.1, 0.1, 0.6])
+    class_shares = [0.2, 0.6, 0.1, 0.05, 0.0, 0.04, 0.01]
+    reference = LanguageReference("en", class_shares, ["the", "a", "end,"], [0.2, 0.1, 0.1, 0.6])
     result = judge_quality(labelled_corpus(spark, [(text, "en") for text in texts]), [reference])
     assert_same_rows(result.select(*BASE_COLUMNS), [(at, *base_measures(text)) for at, text in enumerate(texts)])
     for doc_id, by_chars, by_words in rows_of(result, "doc_id", "char_distance", "word_distance"):

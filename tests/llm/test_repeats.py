@@ -6,7 +6,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,7 +40,10 @@ def cut(docs, spans):
 
 def test_sample_corpus(spark, sample):
     rows = by_counting(rows_of(queries.read_documents(spark, sample.folder), "doc_id", "text"), 200)
-    expected = [(key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in rows]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in rows
+    ]
     assert_same_rows(queries.repeated_passages(spark, sample.folder), expected)
 
 
@@ -64,7 +66,8 @@ def test_a_reopened_index_merges_equal_levels_and_crowded_cores_are_split(spark,
     def noise(most):
         return "".join(dice.choices("ab", k=dice.randrange(most)))
 
-    texts = [noise(14) + dice.choice(["a frequent line", "a passage that is long enough to go"]) + noise(14) for _ in range(150)]
+    frequent = ["a frequent line", "a passage that is long enough to go"]
+    texts = [noise(14) + dice.choice(frequent) + noise(14) for _ in range(150)]
     texts += [noise(200) for _ in range(100)]
     dice.shuffle(texts)
     docs, level_counts = corpus(spark, texts), []
@@ -111,4 +114,4 @@ def test_every_window_has_one_suffix_and_equal_windows_choose_alike(texts):
         for at in range(start, stop):
             assert 0 <= offset - at <= SHORT.min_bytes - SHORT.depth
             assert chosen.setdefault(data[at : at + SHORT.min_bytes].tobytes(), offset - at) == offset - at
-    assert windows == [at for start, stop in itertools.pairwise(bounds) for at in range(start, stop - SHORT.min_bytes + 1)]
+    assert windows == list(itertools.chain(*map(range, bounds, bounds[1:] - SHORT.min_bytes + 1)))

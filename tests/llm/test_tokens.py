@@ -98,7 +98,8 @@ def test_sample_round_trip_shuffles_no_text(spark, sample, sample_texts, vocabul
     encoded = [(doc_id, text, encode(text)) for doc_id, text in sample_texts]
     result = queries.byte_bpe_round_trip(spark, sample.folder)
     assert "Exchange " not in plan_of(result)
-    assert_same_rows(result, [(key, len(ids), digest(" ".join(map(str, ids))), digest(text)) for key, text, ids in encoded])
+    expected = [(doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text)) for doc_id, text, ids in encoded]
+    assert_same_rows(result, expected)
 
 
 def assert_pieces_restore(pieces, texts, tokenizer, max_length):
@@ -129,7 +130,8 @@ def test_a_tokenizer_that_merges_across_words_gets_whole_texts(spark, tmp_path):
 
 
 def test_sequence_ids_are_dense_by_bucket_whatever_the_partitioning(spark, texts):
-    pieces = packing.decompose(corpus(spark, texts, odd_ids(texts)), tokenizer_file(queries.PACKING_TOKENIZER), end_id=2)
+    docs = corpus(spark, texts, odd_ids(texts))
+    pieces = packing.decompose(docs, tokenizer_file(queries.PACKING_TOKENIZER), end_id=2)
     columns = ("sequence_id", "bucket", "length", "offset", "doc_id", "start")
     one, other = (sorted(rows_of(packing.bucket_sequences(pieces.repartition(parts)), *columns)) for parts in (1, 5))
     assert one == other and [row[0] for row in one] == list(range(pieces.count()))
@@ -149,4 +151,5 @@ def test_empty_tables(spark, vocabulary):
     nothing = corpus(spark, [])
     assert count_tokens(nothing, tokenizer_file(queries.COUNTING_TOKENIZER)).count() == 0
     assert byte_bpe.encode(nothing, vocabulary).count() == 0
-    assert packing.bucket_sequences(packing.decompose(nothing, tokenizer_file(queries.PACKING_TOKENIZER), 2)).count() == 0
+    pieces = packing.decompose(nothing, tokenizer_file(queries.PACKING_TOKENIZER), end_id=2)
+    assert packing.bucket_sequences(pieces).count() == 0
