@@ -6,12 +6,16 @@ return the columns they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.llm import language, near_duplicates, packing, quality, queries, repeats
 from firmatlas.llm.lexicon import tokenizer_file
 from firmatlas.llm.scratch import store_result
+from firmatlas.session import build_session
+from firmatlas.workspace import temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_result(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Turn a corpus into training sequences, with a folder for each bucket of equally long ones."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder to write")
+    args = parser.parse_args()
+    spark = build_session()
+    with temporary_scratch(spark):
+        run(spark, args.source).write.partitionBy("bucket").parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
