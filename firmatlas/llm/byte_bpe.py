@@ -25,6 +25,7 @@ from firmatlas.llm.arrays import bounded, list_array, python_values
 from firmatlas.llm.expressions import constant, let, whole_text
 from firmatlas.llm.lexicon import IDS_TYPE, Lexicon, cut_fragments, expand
 from firmatlas.llm.scratch import scratch_space
+from firmatlas.llm.sharing import share
 from firmatlas.workspace import parallelism
 
 # The published pattern that splits text into words for byte-level vocabularies of the GPT-2 family.
@@ -190,7 +191,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_shared_words: int = 2_00
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     lexicon = _encode_recurring_words(texts.select("text"), vocabulary, max_shared_words)
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon, vocabulary))
+    shared = share(docs.sparkSession, (lexicon, vocabulary))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_look_up_words(batch, *shared.value) for batch in bounded(batches, BATCH_BYTES))

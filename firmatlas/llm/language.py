@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import bounded, python_values, scramble
 from firmatlas.llm.expressions import whole_text
+from firmatlas.llm.sharing import share
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -141,7 +142,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
 
 def predicted_language(spark: SparkSession, profiles: LanguageProfiles) -> Column:
     """A struct of ``lang_pred`` and ``score``, computed from the ``text`` column alone."""
-    shared = spark.sparkContext.broadcast(profiles)
+    shared = share(spark, profiles)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bundler = _Bundler(shared.value.prototypes.shape[1])

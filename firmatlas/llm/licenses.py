@@ -14,10 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.expressions import let, whole_text
+from firmatlas.llm.expressions import constant, let, whole_text
 from firmatlas.llm.license_templates import NOTICES
-from firmatlas.schemas import text_schema
-from firmatlas.sources.tables import constant_table
 from firmatlas.workspace import broadcast_if_small
 
 SHINGLE_WORDS = 3
@@ -25,6 +23,7 @@ STRIDE = 4
 WINDOW = 2 * STRIDE
 SEGMENT = WINDOW - STRIDE + 1
 HASH_BUDGET = 128
+NOTICES_TYPE = "array<struct<license:string,text:string>>"
 
 
 @dataclass(frozen=True)
@@ -104,8 +103,9 @@ def find_licenses(
     probability ``miss_rate`` at most. Null and empty texts have no licence. Rows that share an id, null or
     not, are reported together, with each licence once.
     """
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    templates = constant_table(docs.sparkSession, rows, text_schema("license", "text")).select(
+    rows = [{"license": name, "text": text} for name, texts in notices.items() for text in texts]
+    listed = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(rows, NOTICES_TYPE)))
+    templates = listed.select(
         F.xxhash64("license", "text").alias("template"), "license", _shingles(whole_text()).alias("shingles")
     )
     shingled = [row.shingles for row in templates.collect()]

@@ -19,6 +19,7 @@ from firmatlas.llm.arrays import binary_array, bounded, offsets_of, python_value
 from firmatlas.llm.expressions import whole_text
 from firmatlas.llm.lexicon import IDS_TYPE, Lexicon, cut_fragments, expand
 from firmatlas.llm.scratch import store_result
+from firmatlas.llm.sharing import share
 from firmatlas.workspace import broadcast_if_small
 
 PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -83,7 +84,7 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_path))
+    encoder = share(docs.sparkSession, _Encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):

@@ -140,7 +140,10 @@ class SuffixIndex:
         return storage.qualified_path(self.spark, f"{self.folder}/{name}")
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch of ``doc_id`` and ``text``, and record its matches with itself and with earlier batches."""
+        """Index a batch of ``doc_id`` and ``text``, and record its matches with itself and with earlier batches.
+
+        A retried task must meet its rows in the same order, as it does when it reads a stored table.
+        """
         name = self._write_level(_suffix_array(docs, self.sampling, self.shards))
         newest = self._read_level(name)
         scans = (_merge_scan(self._read_level(level), newest) for level in self.levels)

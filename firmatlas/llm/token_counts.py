@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from firmatlas.llm.arrays import bounded, python_values
 from firmatlas.llm.expressions import whole_text
 from firmatlas.llm.scratch import scratch_space, store_result
+from firmatlas.llm.sharing import share
 
 SPACE_MARK = "▁"
 BATCH_BYTES = 1 << 20
@@ -114,7 +115,7 @@ def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = 32_768, ov
     """
     if overlap_chars < 2 or chunk_chars < overlap_chars:
         raise ValueError("chunks must overlap by at least two characters, and by no more than their length")
-    model = docs.sparkSession.sparkContext.broadcast(_Model(model_path))
+    model = share(docs.sparkSession, _Model(model_path))
     with scratch_space(docs.sparkSession) as scratch:
         rows = _count_single_chunks(docs, model, chunk_chars + overlap_chars)
         rows = scratch.store(rows.withColumn("row_key", F.monotonically_increasing_id()), "counts")
