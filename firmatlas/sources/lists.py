@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas import storage
-from firmatlas.schemas import DECISION_SCHEMA, EXCEPTION_SCHEMA, MUNICIPALITY_SCHEMA, OFFICIAL_SCHEMA
+from firmatlas.operators.cleaning import project_layout
+from firmatlas.schemas import DECISION_SCHEMA, EXCEPTION_SCHEMA, MUNICIPALITY_SCHEMA, OFFICIAL_SCHEMA, text_schema
 from firmatlas.sources.tables import empty_table, read_csv
 
 log = logging.getLogger(__name__)
 
 # How the registry writes its municipality file.
 MUNICIPALITY_CSV = {"sep": ";", "encoding": "ISO-8859-1", "header": False}
+MUNICIPALITY_LAYOUT = {"cod_mun_rfb": 0, "nome_mun_rfb": 1}
 
 
 def _is_parquet(path: str) -> bool:
@@ -28,11 +31,12 @@ def _read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return table.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
 
 
-def read_municipalities(spark: SparkSession, path: str) -> DataFrame:
-    """The registry's code and name list, from its headerless Latin-1 file or from Parquet."""
+def read_municipalities(spark: SparkSession, path: str, layout: Mapping[str, int] = MUNICIPALITY_LAYOUT) -> DataFrame:
+    """The registry's code and name list, from Parquet or from the ``layout`` of its headerless Latin-1 file."""
     if _is_parquet(path):
         return _read_by_name(spark, path, MUNICIPALITY_SCHEMA)
-    return read_csv(spark, path, MUNICIPALITY_SCHEMA, **MUNICIPALITY_CSV)
+    numbered = text_schema(*(f"field_{position}" for position in range(max(layout.values()) + 1)))
+    return project_layout(read_csv(spark, path, numbered, **MUNICIPALITY_CSV), layout)
 
 
 def read_official_geography(spark: SparkSession, path: str) -> DataFrame:
