@@ -12,7 +12,8 @@ from firmatlas.operators.geography import normalize_official
 from firmatlas.operators.ranking import top_rows
 from firmatlas.operators.skew import aggregate_groups
 from firmatlas.rules import DEFAULT_RULES, Rules
-from firmatlas.workspace import checkpoint, materialize
+from firmatlas.sources.tables import constant_table
+from firmatlas.workspace import checkpoint, materialize, observed
 
 # The distributions that accompany a release, with the column that each one counts by.
 DISTRIBUTIONS = {"activity": "cnae_principal", "state": "uf"}
@@ -29,8 +30,14 @@ def summary_by_city(final: DataFrame) -> DataFrame:
     return count_companies(final, "uf", "nome_municipio", "codigo_ibge_7")
 
 
-def _with_share(groups: DataFrame, counts: DataFrame) -> DataFrame:
-    return groups.withColumn("share_pct", percent("company_count", counts.agg(total("company_count")).scalar()))
+def _cells(final: DataFrame) -> tuple[DataFrame, int]:
+    """The companies per activity and state, computed once, and the number of all companies."""
+    counts, seen = observed(count_companies(final, *DISTRIBUTIONS.values()), companies=total("company_count"))
+    return checkpoint(counts), seen.get["companies"]
+
+
+def _with_share(groups: DataFrame, companies: int) -> DataFrame:
+    return groups.withColumn("share_pct", percent("company_count", F.lit(companies)))
 
 
 def _regroup(counts: DataFrame, column: str) -> DataFrame:
@@ -39,17 +46,15 @@ def _regroup(counts: DataFrame, column: str) -> DataFrame:
 
 def distributions(final: DataFrame) -> dict[str, DataFrame]:
     """Count and share of companies by ``activity``, by ``state`` and ``overall``, from one pass."""
-    counts = checkpoint(count_companies(final, *DISTRIBUTIONS.values()))
+    counts, companies = _cells(final)
     tables = {name: _regroup(counts, column) for name, column in DISTRIBUTIONS.items()}
-    tables["overall"] = counts.agg(
-        F.lit(None).cast("string").alias("group_value"), total("company_count").alias("company_count")
-    )
-    return {name: _with_share(table, counts) for name, table in tables.items()}
+    tables["overall"] = constant_table(final.sparkSession, [(None, companies)], tables["state"].schema.toNullable())
+    return {name: _with_share(table, companies) for name, table in tables.items()}
 
 
 def top_with_others(final: DataFrame, k: int = 4) -> dict[str, DataFrame]:
     """The ``k`` largest groups by ``activity`` and by ``state``. The rest, nulls included, follow in one row."""
-    counts = checkpoint(count_companies(final, *DISTRIBUTIONS.values()))
+    counts, companies = _cells(final)
     tables = {}
     for name, column in DISTRIBUTIONS.items():
         groups = _regroup(counts, column)
@@ -59,7 +64,7 @@ def top_with_others(final: DataFrame, k: int = 4) -> dict[str, DataFrame]:
             F.lit(OTHERS).alias("group_value"),
             total("company_count").alias("company_count"),
         )
-        tables[name] = _with_share(leaders.unionByName(rest.where(F.col("company_count") > 0)), counts)
+        tables[name] = _with_share(leaders.unionByName(rest.where(F.col("company_count") > 0)), companies)
     return tables
 
 
