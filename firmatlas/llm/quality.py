@@ -9,10 +9,11 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.expressions import constant, let, whole_text
+from firmatlas.operators.ranking import top_per_group
 
 # Words are separated by spaces and by these.
 OTHER_WHITE_SPACE = "\t\n\v\f\r"
@@ -144,14 +145,14 @@ def learn_references(docs: DataFrame, common_words: int = 24, min_words: int = 2
         "lang", "word", "if(word = '', at, -1) AS total_no", "if(word = '', totals[at], 1) AS n"
     )
     counts = counts.groupBy("lang", "total_no", "word").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang", "total_no").orderBy(F.desc("n"), "word"))
-    most_rows = MAX_LANGUAGES * (common_words + CLASS_COUNT + 1)
-    rows = counts.withColumn("rank", rank).where(F.col("rank") <= common_words).take(most_rows + 1)
+    per_language = CLASS_COUNT + 1 + common_words
+    most_rows = MAX_LANGUAGES * per_language
+    rows = top_per_group(counts, ["lang"], [F.desc("total_no"), F.desc("n"), "word"], per_language).take(most_rows + 1)
     if len(rows) > most_rows:
         raise ValueError(f"the lang column holds more than {MAX_LANGUAGES} languages")
 
     totals, common = defaultdict(list), defaultdict(dict)
-    for row in sorted(rows, key=lambda row: (row.lang, row.total_no, row.rank)):
+    for row in sorted(rows, key=lambda row: (row.lang, row.total_no, row.position)):
         if row.total_no < 0:
             common[row.lang][row.word] = row.n
         else:
