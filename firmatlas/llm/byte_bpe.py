@@ -109,7 +109,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     pieces = constant([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>")
     # Only strings can be joined in linear time. The casts pass the bytes on as they are, valid UTF-8 or not.
     chosen = F.transform(ids, lambda token: F.get(pieces.cast("array<string>"), token))
-    return F.array_join(chosen, "", "�").cast("binary")
+    return F.array_join(chosen, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -22,9 +22,9 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,10 @@ def _stretches(docs: DataFrame, suspects: DataFrame, sampling: Sampling) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 16 << 20):
             data, bounds = flat_bytes(batch["text"])
-            starts, stops = merge_ranges(*_flat_ranges(batch["suspect"], bounds[:-1]))
+            starts, stops = _flat_ranges(batch["suspect"], bounds[:-1])
+            # A range can overshoot its text if it comes from a longer one with the same id.
+            stops = np.minimum(stops, np.repeat(bounds[1:] - tail, batch["suspect"].value_lengths().to_numpy()))
+            starts, stops = merge_ranges(starts[starts < stops], stops[starts < stops])
             rows = np.searchsorted(bounds, starts, "right") - 1
             passages, edges = b"".join(_slices(data.data, starts, stops + tail)), offsets_of(stops + tail - starts)
             for suffixes in sampling.sample(np.frombuffer(passages, np.uint8), edges):
@@ -206,7 +209,7 @@ def repeated_spans(docs: DataFrame, sampling: Sampling = Sampling(), batches: in
 
     A byte repeats if a window that covers it also starts anywhere else, in the same document or another. Null texts
     and those shorter than a window have no spans. Rows without an id are not looked at. Rows that share an
-    id are separate occurrences, and their spans are reported together.
+    id are separate occurrences but get the same spans; should their texts differ, those that repeat in each.
     """
     with scratch_space(docs.sparkSession) as scratch:
         index = SuffixIndex(docs.sparkSession, scratch.folder, sampling)

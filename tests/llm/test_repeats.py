@@ -91,6 +91,15 @@ def test_a_repeated_row_repeats_and_a_row_without_an_id_stays_whole(spark):
     assert_same_rows(kept, [(7, b""), (None, anonymous.encode())] * 2)
 
 
+def test_different_texts_under_one_id_harm_no_other_document(spark):
+    dice = random.Random(3)
+    texts = ["ab" * 2000, "short", *(prose(dice, 5) + " a common line " + prose(dice, 5) for _ in range(40))]
+    ids = [0, 0, *range(1, 41)]
+    docs = corpus(spark, texts, ids)
+    others = [row for row in cut(docs, repeats.repeated_spans(docs, SHORT, batches=1)) if row[0]]
+    assert_same_rows(others, [row for row in by_counting(zip(ids, texts), SHORT.min_bytes) if row[0]])
+
+
 def test_empty_table(spark):
     assert cut(corpus(spark, []), repeats.repeated_spans(corpus(spark, []))) == []
 
