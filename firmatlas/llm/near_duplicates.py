@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from firmatlas.llm.group_links import BlockSize, link_within_groups
 from firmatlas.llm.minmax_hash import MinMaxHasher, Similarity
 from firmatlas.llm.scratch import Scratch, growing, join_groups, scratch_space, store_result
 
+# From about this many blocks on, counting a bucket's shingles is cheaper than comparing the blocks.
+BLOCKS_PER_CROWD = 64
+
 
 def _sign(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -24,13 +28,39 @@ def _sign(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     return texts.mapInArrow(sign, f"id long, {hasher.SCHEMA}")
 
 
-def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """``group`` and ``id`` of the members of buckets with several. Buckets with the same members are one group."""
+def _outsiders(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of texts with so many shingles that none of the others has that they cannot be like any of them."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            sets = list(similarity.shingle_sets(batch["text"]))
+            sizes = np.array([len(shingles) for shingles in sets])
+            owners = {"id": np.repeat(batch["id"].to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
+            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), **owners})
+
+    holders = texts.mapInArrow(shingle, "shingle long, id long, size long").groupBy("shingle")
+    holders = holders.agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.min("size").alias("size"))
+    own = holders.where("id = last_id").groupBy("id", "size").count()
+    return own.where(F.col("count") > F.ceil((1 - similarity.threshold) * F.col("size"))).select("id")
+
+
+def _shared_buckets(
+    signed: DataFrame, texts: DataFrame, similarity: Similarity, crowd_size: int, scratch: Scratch
+) -> DataFrame:
+    """``group`` and ``id`` of the members of buckets with several. Buckets with the same members are one group.
+
+    What draws a crowd into a bucket is often just shared boilerplate, so crowds lose their outsiders first.
+    """
     entries = signed.select("id", F.explode("bands").alias("bucket"))
     membership = F.xxhash64(F.bit_xor(F.xxhash64("id")), F.min("id")).alias("group")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), membership).where("size > 1")
-    members = join_groups(entries, scratch.store(shared, "buckets"), "bucket").select("group", "id")
-    return scratch.store(members, "bucket_members").distinct()
+    shared = scratch.store(shared, "buckets")
+    members = scratch.store(join_groups(entries, shared, "bucket").drop("bucket"), "bucket_members")
+    in_crowd = F.col("size") > crowd_size
+    if not shared.where(in_crowd).isEmpty():
+        outsiders = _outsiders(texts.join(growing(members.where(in_crowd)), "id", "left_semi"), similarity)
+        members = members.where(~in_crowd).unionByName(members.where(in_crowd).join(outsiders, "id", "left_anti"))
+    return members.select("group", "id").distinct()
 
 
 def near_duplicate_classes(
@@ -55,7 +85,8 @@ def near_duplicate_classes(
         sets = scratch.store(sets, "sets")
         firsts = signed.where(linkable).join(sets.select(F.col("first_id").alias("id")), "id", "left_semi")
 
-        sketches = _shared_buckets(firsts, scratch).join(signed.select("id", F.col("sketch").alias("payload")), "id")
+        members = _shared_buckets(firsts, texts, similarity, BLOCKS_PER_CROWD * blocks.rows, scratch)
+        sketches = members.join(signed.select("id", F.col("sketch").alias("payload")), "id")
         clusters = smallest_reachable(link_within_groups(sketches, hasher.may_be_alike, scratch, blocks), scratch)
         candidates = texts.join(growing(clusters), "id").selectExpr("component_id AS group", "id", "text AS payload")
         classes = smallest_reachable(link_within_groups(candidates, similarity.alike, scratch, blocks), scratch)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmatlas.llm import queries
+from firmatlas.llm import near_duplicates, queries
 from firmatlas.llm.components import smallest_reachable
 from firmatlas.llm.group_links import BlockSize, link_within_groups
 from firmatlas.llm.minmax_hash import MinMaxHasher, Similarity
@@ -64,6 +64,26 @@ def test_crowds_chains_and_odd_texts_in_tiny_blocks(spark, set_conf):
     assert_same_rows(result, by_all_pairs(dict(zip(ids, texts)), "0.8"))
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_thinned_out_but_loses_no_link(spark, monkeypatch):
+    dice = random.Random(4)
+    boilerplate = prose(dice, 84)
+    # With 20 words of its own, a text is exactly at the threshold with the bare boilerplate.
+    texts = [boilerplate, *(f"{boilerplate} {prose(dice, own, 10**9)}" for own in [20, 21, *[23] * 400])]
+    texts += [edited(dice, text, 1) for text in texts[-3:]]
+    largest_groups = []
+
+    def measuring(members, *arguments):
+        largest_groups.append(max(row["count"] for row in members.groupBy("group").count().collect()))
+        return link_within_groups(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "BLOCKS_PER_CROWD", 1)
+    monkeypatch.setattr(near_duplicates, "link_within_groups", measuring)
+    result = near_duplicate_classes(corpus(spark, texts), blocks=BlockSize(rows=20))
+    assert_same_rows(result, by_all_pairs(dict(enumerate(texts)), "0.8"))
+    largest_bucket, largest_cluster = largest_groups
+    assert largest_bucket <= 20 and largest_cluster < len(texts) / 4
+
+
 def test_one_row_of_a_class_stays_and_rows_without_an_id_are_left_alone(spark):
     docs = corpus(spark, ["a b c", "a b c", "A B C", "a b c", "a b c", None], [1, 1, 2, None, None, 3])
     kept = drop_near_duplicates(docs)
