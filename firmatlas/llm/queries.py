@@ -13,6 +13,7 @@ from firmatlas.llm.licenses import find_licenses, licenses_by_document
 from firmatlas.llm.minmax_hash import Similarity
 from firmatlas.llm.near_duplicates import near_duplicate_classes
 from firmatlas.llm.quality import judge_quality, learn_references
+from firmatlas.llm.scratch import spread_over_cores
 from firmatlas.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 4096
@@ -23,8 +24,8 @@ BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, in enough parts for all cores."""
+    return spread_over_cores(spark.read.parquet(f"{folder}/documents.parquet"), "documents")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

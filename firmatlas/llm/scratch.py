@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmatlas import storage
 from firmatlas.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_SETTING, Groups
-from firmatlas.workspace import broadcast_if_small, scratch_folder, shared_root
+from firmatlas.workspace import broadcast_if_small, parallelism, scratch_folder, shared_root
 
 LEAN_SETTINGS = {
     # Drop a write's shuffle files as it ends, not at some later garbage collection.
@@ -48,6 +48,17 @@ def store_result(df: DataFrame, label: str) -> DataFrame:
     return store_at(df, scratch_folder(df.sparkSession, label))
 
 
+def spread_over_cores(table: DataFrame, label: str) -> DataFrame:
+    """The rows of a stored table, dealt to a file for each core if its scan would leave most cores idle.
+
+    Spark cannot split a row group, so a table of a few large ones would put all the work on its texts in a few
+    tasks. Finding that out reads no column, and a table that splits well is returned as it is.
+    """
+    tasks = parallelism(table.sparkSession)
+    busy = table.select(F.spark_partition_id()).distinct().count()
+    return store_result(table.repartition(tasks), label) if 0 < 2 * busy < tasks else table
+
+
 @dataclass(frozen=True)
 class Scratch:
     """A folder of one run of an operator."""

@@ -13,8 +13,8 @@ from firmatlas.llm import packing, queries, sharing
 from firmatlas.llm.lexicon import tokenizer_file
 from firmatlas.llm.near_duplicates import near_duplicate_classes
 from firmatlas.llm.scratch import LEAN_SETTINGS, scratch_space, store_result
-from tests.llm.support import corpus
-from tests.support.rows import assert_same_rows
+from tests.llm.support import ODD_TEXTS, corpus
+from tests.support.rows import assert_same_rows, rows_of
 
 
 def test_a_shared_model_works_where_the_library_is_not_installed(tmp_path):
@@ -35,6 +35,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_results_outlive_a_run(
     assert {key: spark.conf.get(key) for key in LEAN_SETTINGS} == settings
 
 
+def test_a_corpus_of_one_row_group_is_dealt_to_all_cores_and_keeps_every_row(spark, tmp_path):
+    texts = ODD_TEXTS * 30
+    docs = corpus(spark, texts, [(None, 7, number)[number % 3] for number in range(len(texts))])
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    spread = queries.read_documents(spark, str(tmp_path))
+    assert_same_rows(spread, rows_of(docs))
+    assert max(row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()) < len(texts) / 4
+
+
+def test_a_corpus_that_splits_well_is_read_in_place(spark, tmp_path):
+    corpus(spark, ODD_TEXTS * 30).repartition(16).write.parquet(f"{tmp_path}/documents.parquet")
+    files = queries.read_documents(spark, str(tmp_path)).inputFiles()
+    assert len(files) == 16 and all(str(tmp_path) in path for path in files)
+
+
 def test_classes_are_right_when_every_python_task_fails_once(spark, monkeypatch):
     docs = corpus(spark, [" ".join(map(str, range(size))) for size in (90, 90, 95, 9)])
     map_in_arrow = type(docs).mapInArrow
