@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.scratch import Scratch, join_groups
+from firmatlas.llm.scratch import Scratch, growing, join_groups
 from firmatlas.operators.graphs import connected_components
 
 LINKS_PER_TASK = 1_000_000
@@ -27,22 +27,59 @@ def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
-def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()], axis=1) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        yield pa.record_batch({"id": ids, "component_id": ids[lowest_connected(len(ids), nodes[::2], nodes[1::2])]})
+def _label_links(links: list[np.ndarray]) -> pa.RecordBatch:
+    ids, nodes = np.unique(np.concatenate(links).ravel(), return_inverse=True)
+    return pa.record_batch({"id": ids, "component_id": ids[lowest_connected(len(ids), nodes[::2], nodes[1::2])]})
+
+
+def _label_in_tasks(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Each ``id`` with the smallest one that it reaches by the links that a task holds at once."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()], axis=1))
+            count += len(batch)
+            if count > links_per_task:
+                yield _label_links(held)
+                held, count = [], 0
+        if held:
+            yield _label_links(held)
+
+    return links.mapInArrow(label, "id long, component_id long")
+
+
+def _label_by_joins(links: DataFrame, scratch: Scratch) -> DataFrame:
+    labels = scratch.store(connected_components(links), "labels")
+    sizes = labels.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("size"))
+    return join_groups(labels, scratch.store(sizes, "sizes"), "component").selectExpr("node AS id", "component_id")
+
+
+def _merge_fragments(fragments: DataFrame, scratch: Scratch, links_per_task: int) -> DataFrame:
+    """One label for each id, where the tasks gave it several. Such an id is a bridge between their fragments."""
+    nodes = fragments.groupBy("id").agg(F.min("component_id").alias("leader"), F.count("*").alias("size"))
+    nodes = scratch.store(nodes, "nodes")
+    bridges = join_groups(fragments, nodes.where("size > 1"), "id").selectExpr("component_id AS a", "leader AS b")
+    bridges = scratch.store(bridges.where("a <> b").distinct(), "bridges")
+    if bridges.count() <= links_per_task:
+        merged = _label_in_tasks(bridges.coalesce(1), links_per_task)
+    else:
+        merged = _label_by_joins(bridges, scratch)
+    leaders = nodes.groupBy("leader").agg(F.count("*").alias("size"))
+    leaders = leaders.join(growing(merged.withColumnRenamed("id", "leader")), "leader", "left")
+    labelled = join_groups(nodes.drop("size"), scratch.store(leaders, "leaders"), "leader")
+    return labelled.select("id", F.coalesce("component_id", "leader").alias("component_id"))
 
 
 def smallest_reachable(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``id`` in the stored links ``(a, b)``, the smallest id it reaches, as ``component_id``.
 
-    The links are counted first. More than a task can hold are contracted by joins across the cluster.
+    The links are counted first. If there are more than a task can hold, each task connects those that it reads.
+    That settles most classes, as their links are stored together. Only the bridges between what different
+    tasks found are left, to be contracted by joins across the cluster if they are still too many.
     """
     links = links.select("a", "b").where("a <> b")
     if links.count() <= links_per_task:
-        return scratch.store(links.coalesce(1).mapInArrow(_label_links, "id long, component_id long"), "components")
-    labels = scratch.store(connected_components(links), "labels")
-    sizes = labels.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("size"))
-    labelled = join_groups(labels, scratch.store(sizes, "sizes"), "component")
-    return scratch.store(labelled.select(F.col("node").alias("id"), "component_id"), "components")
+        return scratch.store(_label_in_tasks(links.coalesce(1), links_per_task), "components")
+    fragments = scratch.store(_label_in_tasks(links, links_per_task), "fragments")
+    return scratch.store(_merge_fragments(fragments, scratch, links_per_task), "components")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmatlas.llm import near_duplicates, queries
+from firmatlas.llm import components, near_duplicates, queries
 from firmatlas.llm.components import smallest_reachable
 from firmatlas.llm.group_links import BlockSize, link_within_groups
 from firmatlas.llm.minmax_hash import MinMaxHasher, Similarity
@@ -107,10 +107,20 @@ def test_components_by_joins_equal_those_of_one_task(spark):
     expected = smallest_connected({end for link in links for end in link}, links).items()
     stored = table(spark, "a long, b long", links)
     with scratch_space(spark) as scratch:
-        for links_per_task in (0, 100):
+        for links_per_task in (0, 60, 100):
             assert_same_rows(smallest_reachable(stored, scratch, links_per_task), expected)
 
 
+def test_links_that_tasks_settle_need_no_passes_of_joins(spark, set_conf, monkeypatch):
+    set_conf(HOT_KEY_SETTING, 100)
+    monkeypatch.delattr(components, "connected_components")
+    chains = spark.range(0, 2000, 1, 7).where("id % 100 > 0").selectExpr("id AS a", "id - 1 AS b")
+    hub = spark.range(2000, 3000, 1, 3).selectExpr("id AS a", "3000L AS b")
+    expected = [(node, min(node - node % 100, 2000)) for node in range(3001)]
+    with scratch_space(spark) as scratch:
+        assert_same_rows(smallest_reachable(chains.union(hub), scratch, links_per_task=20), expected)
+
+
 def test_minima_and_maxima_estimate_similarity_without_bias_from_half_the_permutations():
     hasher, dice = MinMaxHasher(Similarity(0.8, shingle_words=1)), random.Random(3)
     agreement = []
